@@ -61,3 +61,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder for one run's outputs."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, mapInPandas).
+
+    When the package is not installed on the executors, a zip of it is added to the
+    session like ``--py-files``; done once per application.
+    """
+    import importlib.util
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    spec = importlib.util.find_spec("paddock")
+    if spec is not None and "site-packages" in (spec.origin or ""):
+        _SHIPPED.add(app)
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="paddock-pyfiles-"), "paddock.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
