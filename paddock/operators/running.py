@@ -5,7 +5,8 @@ hot key (a fan or race holding a large share of all rows) becomes one huge task.
 the rows are range-partitioned on (group, order), which splits a hot group across many
 tasks. Each task scans its sorted range with pandas; the values a group carries from
 earlier ranges are resolved from a per-range summary (one row per range, so its size
-is bounded by the partition count, not by the data) and fed into a second scan.
+is bounded by the partition count, not by the data) and fed into a second scan. The
+ranged rows are checkpointed once so that both scans see the same ranges.
 
 Input rows must be unique on (group columns, order column): pre-aggregate first, which
 also shrinks the data before the shuffle.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.session import ship_package
+from paddock.session import ensure_checkpoint_dir, ship_package
 
 PID = "_range_id"
 
@@ -139,7 +140,11 @@ def running_aggregates(
     ship_package(spark)
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col(order_col).asc_nulls_first()]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Range bounds come from a sample, so two executions of the same plan may split the
+    # rows differently; a reliable checkpoint fixes one split for both scans (and cuts
+    # the lineage, so a lost executor re-reads it instead of re-sampling).
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
 
     summary_schema = T.StructType(
         [

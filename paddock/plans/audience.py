@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.timestamps import date_before_time, standard_time
 from paddock.operators.running import running_aggregates
+from paddock.plans import sql as _sql
 from paddock.plans.inputs import cleaned_events, enriched_events
 
 SECONDS = "EngagementMetric_secondswatched"
@@ -214,3 +215,86 @@ def watch_time_percentiles_by_race(spark: SparkSession, source_dir: str) -> Data
         F.col("n").cast("bigint"),
         *[F.col(c).cast("bigint") for c in ["p50", "p90", "p99"]],
     )
+
+
+# DuckDB statements of the same reports, used to check the Spark plans.
+
+_SECS = "EngagementMetric_secondswatched"
+_SUM_SECS = f"coalesce(sum({_SECS}), 0)::BIGINT"
+
+ENGAGEMENT_BY_RACE_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}
+SELECT RaceID, count(*) AS events, count(DISTINCT FanID) AS fans, {_SUM_SECS} AS seconds_watched,
+       count(*) FILTER (WHERE PredictionClicked) AS prediction_clicks,
+       count(*) FILTER (WHERE MerchandisingClicked) AS merch_clicks
+FROM cleaned GROUP BY RaceID"""
+
+ENGAGEMENT_BY_CONTINENT_SQL = f"""WITH {_sql.ENRICHED_EVENTS_CTE}
+SELECT loc_continent AS continent, count(*) AS events, {_SUM_SECS} AS seconds_watched,
+       count(*) FILTER (WHERE MerchandisingClicked) AS merch_clicks
+FROM enriched GROUP BY loc_continent"""
+
+ENGAGEMENT_BY_COUNTRY_SQL = f"""WITH {_sql.ENRICHED_EVENTS_CTE}
+SELECT loc_country AS country, loc_continent AS continent, count(*) AS events,
+       count(DISTINCT FanID) AS fans, {_SUM_SECS} AS seconds_watched
+FROM enriched GROUP BY loc_country, loc_continent"""
+
+DEVICE_MIX_BY_RACE_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}
+SELECT RaceID, DeviceType, count(*) AS events,
+       count(*) / sum(count(*)) OVER (PARTITION BY RaceID) AS share
+FROM cleaned GROUP BY RaceID, DeviceType"""
+
+CLICK_RATES_BY_DEVICE_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}
+SELECT DeviceType, count(*) AS events,
+       CASE WHEN count(PredictionClicked) > 0
+            THEN (count(*) FILTER (WHERE PredictionClicked))::DOUBLE / count(PredictionClicked) END AS prediction_rate,
+       CASE WHEN count(MerchandisingClicked) > 0
+            THEN (count(*) FILTER (WHERE MerchandisingClicked))::DOUBLE / count(MerchandisingClicked) END AS merch_rate
+FROM cleaned GROUP BY DeviceType"""
+
+ENGAGEMENT_ROLLUP_SQL = f"""WITH {_sql.ENRICHED_EVENTS_CTE}
+SELECT CASE grouping(loc_continent, loc_country) WHEN 0 THEN 'country' WHEN 1 THEN 'continent' ELSE 'total' END AS level,
+       loc_continent AS continent, loc_country AS country, count(*) AS events, {_SUM_SECS} AS seconds_watched
+FROM enriched GROUP BY ROLLUP (loc_continent, loc_country)"""
+
+TOP_COUNTRIES_PER_RACE_SQL = f"""WITH {_sql.ENRICHED_EVENTS_CTE},
+pairs AS (SELECT RaceID, loc_country AS country, {_SUM_SECS} AS seconds_watched
+          FROM enriched WHERE matched GROUP BY RaceID, loc_country),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY RaceID ORDER BY seconds_watched DESC, country) AS rank FROM pairs)
+SELECT RaceID, rank::INTEGER AS rank, country, seconds_watched FROM ranked WHERE rank <= 3"""
+
+HOURLY_ENGAGEMENT_BY_RACE_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE},
+timed AS (SELECT *, {_sql.standard_time('Timestamp')} AS t FROM cleaned)
+SELECT RaceID, date_trunc('hour', t) AS hour, count(*) AS events, {_SUM_SECS} AS seconds_watched
+FROM timed WHERE t IS NOT NULL GROUP BY RaceID, date_trunc('hour', t)"""
+
+DAILY_ACTIVE_FANS_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE},
+dated AS (SELECT *, CASE WHEN regexp_matches(Timestamp, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T]')
+                          THEN try_cast(substr(Timestamp, 1, 10) AS DATE) END AS day FROM cleaned)
+SELECT day, count(DISTINCT FanID) AS fans, count(*) AS events
+FROM dated WHERE day IS NOT NULL AND FanID IS NOT NULL GROUP BY day"""
+
+MATCH_RATE_BY_RACE_SQL = f"""WITH {_sql.ENRICHED_EVENTS_CTE}
+SELECT RaceID, count(*) AS events, count(*) FILTER (WHERE matched) AS matched,
+       count(*) - count(*) FILTER (WHERE matched) AS unmatched,
+       (count(*) FILTER (WHERE matched))::DOUBLE / count(*) AS match_rate
+FROM enriched GROUP BY RaceID"""
+
+MERCH_RATE_BY_WATCH_BAND_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE},
+banded AS (SELECT *, CASE WHEN {_SECS} >= 3600 THEN '3600+' WHEN {_SECS} >= 1800 THEN '1800-3599'
+                          WHEN {_SECS} >= 900 THEN '900-1799' WHEN {_SECS} >= 300 THEN '300-899' ELSE '<300' END AS band
+           FROM cleaned WHERE {_SECS} IS NOT NULL)
+SELECT band, count(*) AS events,
+       CASE WHEN count(MerchandisingClicked) > 0
+            THEN (count(*) FILTER (WHERE MerchandisingClicked))::DOUBLE / count(MerchandisingClicked) END AS merch_rate
+FROM banded GROUP BY band"""
+
+WATCH_TIME_PERCENTILES_BY_RACE_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE},
+v AS (SELECT RaceID, {_SECS} AS s,
+             row_number() OVER (PARTITION BY RaceID ORDER BY {_SECS}) AS pos,
+             count(*) OVER (PARTITION BY RaceID) AS n
+      FROM cleaned WHERE {_SECS} IS NOT NULL)
+SELECT RaceID, any_value(n) AS n,
+       max(s) FILTER (WHERE pos = (n * 50 + 99) // 100) AS p50,
+       max(s) FILTER (WHERE pos = (n * 90 + 99) // 100) AS p90,
+       max(s) FILTER (WHERE pos = (n * 99 + 99) // 100) AS p99
+FROM v GROUP BY RaceID"""

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.functions.text import country_key, device_is_excluded, norm_race, strip_ws
 from paddock.functions.timestamps import is_iso_time, is_standard_time
+from paddock.plans import sql as _sql
 from paddock.plans.inputs import cleaned_events, country_lookup, parsed_country_rows
 from paddock.schemas import FAN_EVENT_FIELDS
 from paddock.sources import tables
-from pyspark.sql import types as T
 
 
 def race_id_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,3 +186,71 @@ def country_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
         *[F.col("v").getField(c).alias(c) for c in LOCATION_COLUMNS],
         (F.col("file_name") == F.max("file_name").over(newest)).alias("current"),
     )
+
+
+# DuckDB statements of the same audits, used to check the Spark plans.
+_STANDARD_OK = f"({_sql.standard_time('Timestamp')} IS NOT NULL)"
+_ISO_T = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?"
+_FRACTION = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}"
+_ISO_OK = (
+    f"(NOT {_STANDARD_OK} AND coalesce(regexp_full_match(Timestamp, '{_ISO_T}') OR "
+    f"(regexp_full_match(Timestamp, '{_FRACTION}') AND "
+    f"try_strptime(substr(Timestamp, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL), false))"
+)
+
+RACE_ID_MAPPING_SQL = f"""SELECT RaceID AS raw_race_id, {_sql.norm_race('RaceID')} AS race_norm, count(*) AS rows
+FROM fan_events GROUP BY RaceID"""
+
+TIMESTAMP_VALIDATION_SQL = f"""SELECT {_sql.norm_race('RaceID')} AS race, count(*) AS rows,
+       count(*) FILTER (WHERE coalesce({_STANDARD_OK}, false)) AS standard,
+       count(*) FILTER (WHERE {_ISO_OK}) AS iso,
+       count(*) - count(*) FILTER (WHERE coalesce({_STANDARD_OK}, false)) - count(*) FILTER (WHERE {_ISO_OK}) AS unreadable
+FROM fan_events GROUP BY 1"""
+
+DEVICE_VALUE_AUDIT_SQL = f"""SELECT DeviceType AS device_type, count(*) AS rows, {_sql.excluded('DeviceType')} AS excluded
+FROM fan_events GROUP BY DeviceType"""
+
+EXCLUDED_BY_RACE_SQL = f"""SELECT {_sql.norm_race('RaceID')} AS race, count(*) AS rows,
+       count(*) FILTER (WHERE {_sql.excluded('DeviceType')}) AS excluded,
+       count(*) - count(*) FILTER (WHERE {_sql.excluded('DeviceType')}) AS kept
+FROM fan_events GROUP BY 1"""
+
+REPEATED_EVENT_ROWS_SQL = f"""SELECT {_sql.EVENT_COLUMNS}, count(*) AS copies
+FROM fan_events GROUP BY ALL HAVING count(*) >= 2"""
+
+_BLANK = "(v <> '' AND " + _sql.strip("v") + " = '')"
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, count(*) AS rows, count(*) - count(v) AS nulls,
+       {"count(*) FILTER (WHERE v = '')" if is_text else "0"} AS empty,
+       {f"count(*) FILTER (WHERE {_BLANK})" if is_text else "0"} AS blank,
+       count(DISTINCT v) AS distinct_values
+FROM (SELECT {name}{'' if is_text else '::VARCHAR'} AS v FROM fan_events)"""
+    for name, is_text in [
+        ("FanID", True), ("RaceID", True), ("Timestamp", True), ("ViewerLocationCountry", True),
+        ("DeviceType", True), ("EngagementMetric_secondswatched", False), ("PredictionClicked", False),
+        ("MerchandisingClicked", False),
+    ]
+)
+
+COUNTRY_KEY_AUDIT_SQL = f"""WITH {_sql.LOOKUP_CTE},
+raw AS (SELECT ViewerLocationCountry AS raw_country, count(*) AS rows FROM fan_events GROUP BY ViewerLocationCountry)
+SELECT raw_country, {_sql.country_key('raw_country')} AS country_key, l.country_key IS NOT NULL AS matched,
+       l.Country AS matched_country, rows
+FROM raw LEFT JOIN lookup l ON l.country_key = {_sql.country_key('raw_country')}"""
+
+COUNTRIES_WITHOUT_EVENTS_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}, {_sql.LOOKUP_CTE}
+SELECT country_key, Country, Continent, Currency FROM lookup
+WHERE country_key NOT IN (SELECT DISTINCT {_sql.country_key('ViewerLocationCountry')} FROM cleaned)"""
+
+DIMENSION_KEY_CONFLICTS_SQL = f"""WITH {_sql.COUNTRY_ROWS_CTE},
+keyed AS (SELECT *, {_sql.country_key('Country')} AS country_key FROM country_parsed),
+claimed AS (SELECT *, count(*) OVER (PARTITION BY country_key) AS claims,
+                   row_number() OVER (PARTITION BY country_key ORDER BY file_name DESC, line_no DESC) AS pos FROM keyed)
+SELECT country_key, file_name, line_no, Country, Capital, pos = 1 AS wins FROM claimed WHERE claims >= 2"""
+
+COUNTRY_PROFILE_HISTORY_SQL = f"""WITH {_sql.COUNTRY_ROWS_CTE},
+keyed AS (SELECT *, {_sql.country_key('Country')} AS country_key FROM country_parsed),
+versions AS (SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY country_key, file_name ORDER BY line_no DESC) = 1)
+SELECT country_key, file_name, Country, Capital, Continent, main_official_language, Currency,
+       file_name = max(file_name) OVER (PARTITION BY country_key) AS current
+FROM versions"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.lookup import lookup_unique_keys
+from paddock.plans import sql as _sql
 from paddock.plans.inputs import parsed_country_rows
 from paddock.session import scratch_path
 
@@ -79,3 +80,8 @@ def upsert_country_lookup(spark: SparkSession, source_dir: str, table_dir: str |
     for name in files + files[-1:]:
         merge_into_lookup(spark, table_dir, rows.where(F.col("file_name") == name))
     return read_lookup_table(spark, table_dir)
+
+
+# After merging every profile file, the table equals the lookup built from all of them.
+UPSERT_COUNTRY_LOOKUP_SQL = f"""WITH {_sql.LOOKUP_CTE}
+SELECT * FROM lookup"""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from paddock.functions.timestamps import is_standard_time, standard_time
 from paddock.operators.running import running_aggregates
+from paddock.plans import sql as _sql
 from paddock.plans.audience import SECONDS, seconds_total
 from paddock.plans.inputs import cleaned_events, enriched_events
 from paddock.session import ensure_checkpoint_dir, ship_package
@@ -310,3 +311,80 @@ def fans_in_multiple_countries(spark: SparkSession, source_dir: str) -> DataFram
         )
         .where(F.col("countries") >= 2)
     )
+
+
+# DuckDB statements of the same reports, used to check the Spark plans.
+_SECS = "EngagementMetric_secondswatched"
+_SUM_SECS = f"coalesce(sum({_SECS}), 0)::BIGINT"
+_STANDARD = _sql.standard_time("Timestamp")
+_FAN_ROWS = "SELECT * FROM cleaned WHERE FanID IS NOT NULL"
+_QUALIFIED = "SELECT * FROM cleaned WHERE FanID IS NOT NULL AND RaceID IS NOT NULL AND RaceID <> ''"
+
+FAN_RACE_SUMMARY_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}
+SELECT FanID, RaceID, count(*) AS events, {_SUM_SECS} AS seconds_watched,
+       count(*) FILTER (WHERE MerchandisingClicked) AS merch_clicks,
+       min(CASE WHEN {_STANDARD} IS NOT NULL THEN Timestamp END) AS first_seen,
+       max(CASE WHEN {_STANDARD} IS NOT NULL THEN Timestamp END) AS last_seen
+FROM ({_FAN_ROWS}) GROUP BY FanID, RaceID"""
+
+_TOTALS_CTE = f"""totals AS (SELECT RaceID, FanID, {_SUM_SECS} AS seconds_watched FROM ({_FAN_ROWS}) GROUP BY RaceID, FanID)"""
+
+TOP_FANS_BY_RACE_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}, {_TOTALS_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY RaceID ORDER BY seconds_watched DESC, FanID) AS rank FROM totals)
+SELECT RaceID, rank::INTEGER AS rank, FanID, seconds_watched FROM ranked WHERE rank <= 10"""
+
+FAN_RANK_IN_RACE_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}, {_TOTALS_CTE}
+SELECT RaceID, FanID, seconds_watched,
+       dense_rank() OVER (PARTITION BY RaceID ORDER BY seconds_watched DESC)::INTEGER AS dense_rank,
+       count(*) OVER (PARTITION BY RaceID) AS fans_in_race,
+       CASE WHEN count(*) OVER (PARTITION BY RaceID) > 1
+            THEN (rank() OVER (PARTITION BY RaceID ORDER BY seconds_watched DESC) - 1)::DOUBLE
+                 / (count(*) OVER (PARTITION BY RaceID) - 1)
+            ELSE 0.0 END AS percent_rank
+FROM totals"""
+
+FAN_CUMULATIVE_WATCH_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}
+SELECT FanID, RaceID, Timestamp, {_SECS} AS seconds,
+       coalesce(sum({_SECS}) OVER (PARTITION BY FanID ORDER BY Timestamp
+                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)::BIGINT AS cum_seconds
+FROM ({_FAN_ROWS}) WHERE {_STANDARD} IS NOT NULL"""
+
+FAN_SESSIONS_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE},
+t AS (SELECT FanID, RaceID, {_SECS} AS s, {_STANDARD} AS ts FROM ({_FAN_ROWS}) WHERE {_STANDARD} IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS brk
+      FROM t WINDOW w AS (PARTITION BY FanID ORDER BY ts)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY FanID ORDER BY ts, brk DESC ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT FanID, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
+       coalesce(sum(s), 0)::BIGINT AS seconds_watched, count(DISTINCT RaceID) AS races
+FROM s GROUP BY FanID, sid"""
+
+FIRST_RACE_PER_FAN_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}
+SELECT FanID, min(Timestamp) AS first_seen, substr(min(Timestamp || RaceID), 20) AS first_race,
+       count(DISTINCT RaceID) AS races_watched
+FROM ({_QUALIFIED}) WHERE {_STANDARD} IS NOT NULL GROUP BY FanID"""
+
+REPEAT_FANS_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}
+SELECT FanID, count(DISTINCT RaceID) AS races, count(*) AS events
+FROM ({_QUALIFIED}) GROUP BY FanID HAVING count(DISTINCT RaceID) >= 2"""
+
+_FAN_RACES_CTE = f"""fr AS (SELECT DISTINCT FanID, RaceID FROM ({_QUALIFIED})),
+sizes AS (SELECT RaceID, count(*) AS n FROM fr GROUP BY RaceID),
+pairs AS (SELECT a.RaceID AS race_a, b.RaceID AS race_b, count(*) AS shared_fans
+          FROM fr a JOIN fr b ON a.FanID = b.FanID AND a.RaceID < b.RaceID GROUP BY a.RaceID, b.RaceID)"""
+
+RACE_AUDIENCE_OVERLAP_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}, {_FAN_RACES_CTE}
+SELECT p.race_a, p.race_b, p.shared_fans, p.shared_fans / (sa.n + sb.n - p.shared_fans) AS jaccard
+FROM pairs p JOIN sizes sa ON sa.RaceID = p.race_a JOIN sizes sb ON sb.RaceID = p.race_b"""
+
+RACE_FAN_COMPONENTS_SQL = f"""WITH RECURSIVE {_sql.CLEANED_EVENTS_CTE}, {_FAN_RACES_CTE},
+edges AS (SELECT race_a AS a, race_b AS b FROM pairs UNION SELECT race_b, race_a FROM pairs),
+reach(race, other) AS (SELECT RaceID, RaceID FROM sizes
+                       UNION SELECT r.race, e.b FROM reach r JOIN edges e ON e.a = r.other)
+SELECT s.RaceID, min(r.other) AS component, any_value(s.n) AS fans
+FROM sizes s JOIN reach r ON r.race = s.RaceID GROUP BY s.RaceID"""
+
+FANS_IN_MULTIPLE_COUNTRIES_SQL = f"""WITH {_sql.ENRICHED_EVENTS_CTE},
+pc AS (SELECT FanID, loc_country AS country, count(*) AS n FROM enriched
+       WHERE FanID IS NOT NULL AND matched GROUP BY FanID, loc_country)
+SELECT FanID, count(*) AS countries, sum(n)::BIGINT AS events, first(country ORDER BY n DESC, country) AS top_country
+FROM pc GROUP BY FanID HAVING count(*) >= 2"""

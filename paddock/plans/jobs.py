@@ -21,6 +21,7 @@ from paddock.functions.timestamps import leading_date
 from paddock.operators import ingest
 from paddock.operators.clean import clean_events
 from paddock.operators.lookup import enrich_with_location, location_entries
+from paddock.plans import sql as _sql
 from paddock.plans.inputs import country_lookup, enriched_events
 from paddock.schemas import COUNTRY_COLUMNS, COUNTRY_DISPLAY_NAMES, ENRICHED_EVENT_SCHEMA, FAN_EVENT_SCHEMA
 from paddock.session import scratch_path
@@ -359,3 +360,15 @@ def incremental_raw_landing(spark: SparkSession, source_dir: str, runs: int = 3,
         offered = lines if cutoff is None else lines.where(seconds <= F.lit(cutoff))
         land_new_files(spark, offered, layer_dir)
     return read_landed(spark, layer_dir)
+
+
+# DuckDB statements of the table-shaped job outputs, used to check the Spark plans.
+JSONL_ROUNDTRIP_SQL = "SELECT * FROM fan_events"
+
+LAND_PARTITIONED_ENRICHED_SQL = f"""WITH {_sql.ENRICHED_EVENTS_CTE}
+SELECT {_sql.EVENT_COLUMNS},
+       CASE WHEN matched THEN struct_pack(Country := loc_country, Capital := loc_capital, Continent := loc_continent,
+            "Main Official Language" := loc_language, Currency := loc_currency) END AS LocationData,
+       CASE WHEN RaceID IS NULL OR RaceID = '' THEN '__none__' ELSE RaceID END AS race,
+       {_sql.leading_date('Timestamp')} AS event_date
+FROM enriched"""

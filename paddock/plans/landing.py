@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from paddock.functions.text import device_is_excluded, norm_race
 from paddock.functions.timestamps import is_standard_time, standard_time
 from paddock.operators import ingest
+from paddock.plans import sql as _sql
 from paddock.plans.inputs import classified_lines, parsed_country_rows
 from paddock.schemas import COUNTRY_COLUMNS, FAN_EVENT_COLUMNS
 from paddock.sources import tables
@@ -130,3 +131,15 @@ def late_lines_by_race(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("lag_seconds").alias("max_lag_seconds"),
         F.count_if(F.col("lag_seconds") > 3600).alias("late_records"),
     )
+
+
+# DuckDB statements of the CSV landing queries, used to check the Spark plans. (JSON line
+# validity has no faithful DuckDB statement; it is checked against Python's json.)
+PARSE_COUNTRY_LINES_SQL = f"""WITH {_sql.COUNTRY_ROWS_CTE}
+SELECT * FROM country_parsed"""
+
+LAND_RAW_COUNTRIES_SQL = f"""WITH {_sql.COUNTRY_ROWS_CTE}
+SELECT * EXCLUDE (file_name, line_no) FROM country_parsed"""
+
+QUARANTINE_BAD_CSV_ROWS_SQL = f"""WITH {_sql.COUNTRY_ROWS_CTE}
+SELECT file_name, line_no, line, len(toks)::INTEGER AS n_fields FROM country_split WHERE len(toks) <> 11"""
