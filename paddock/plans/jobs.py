@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,12 +45,6 @@ class RunReport:
     counters: dict[str, int] = field(default_factory=dict)
 
 
-def _write_observed(df: DataFrame, path: str, writer) -> int:
-    obs = Observation()
-    writer(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-    return int(obs.get["rows"])
-
-
 def run_selected_stages(
     spark: SparkSession,
     fan_lines: DataFrame,
@@ -79,15 +73,28 @@ def run_selected_stages(
 
     split = ingest.split_country_lines(country_lines)
     outcome = F.col("outcome")
+    is_object = outcome == ingest.OUTCOME_OBJECT
+    dropped = is_object & device_is_excluded(F.col("record.DeviceType"))
+    # One aggregate over the staged lines gives every counter and every layer's size:
+    # cleaning keeps the objects the device filter does not drop, and enrichment keeps
+    # every cleaned event.
     counts = classified.agg(
         F.count_if(outcome == ingest.OUTCOME_INVALID).alias("invalid_json"),
         F.count_if(outcome == ingest.OUTCOME_NON_OBJECT).alias("non_object"),
-        F.count_if((outcome == ingest.OUTCOME_OBJECT) & device_is_excluded(F.col("record.DeviceType"))).alias(
-            "device_other"
-        ),
+        F.count_if(dropped).alias("device_other"),
+        F.count_if(outcome.isin(ingest.OUTCOME_OBJECT, ingest.OUTCOME_NON_OBJECT)).alias("valid_lines"),
+        F.count_if(is_object & ~dropped).alias("kept_records"),
     ).first()
-    report.counters = {k: int(v) for k, v in counts.asDict().items()}
-    report.counters["bad_row_len"] = int(split.where(F.col("n_fields") != ingest.CSV_FIELD_COUNT).count())
+    csv_counts = split.agg(
+        F.count_if(F.col("n_fields") != ingest.CSV_FIELD_COUNT).alias("bad_row_len"),
+        F.count_if(F.col("n_fields") == ingest.CSV_FIELD_COUNT).alias("country_rows"),
+    ).first()
+    report.counters = {
+        "invalid_json": int(counts["invalid_json"]),
+        "non_object": int(counts["non_object"]),
+        "device_other": int(counts["device_other"]),
+        "bad_row_len": int(csv_counts["bad_row_len"]),
+    }
 
     def target(dataset: str) -> str:
         path = os.path.join(out_root, DATASET_LAYERS[dataset], dataset)
@@ -95,22 +102,22 @@ def run_selected_stages(
         return path
 
     if "raw" in selected:
-        raw_events = ingest.valid_event_lines(classified).select("line")
-        report.rows["raw_events"] = _write_observed(
-            raw_events, target("raw_events"), lambda df, p: sinks.write_json_text(df, "line", p)
-        )
+        sinks.write_json_text(ingest.valid_event_lines(classified), "line", target("raw_events"))
+        report.rows["raw_events"] = int(counts["valid_lines"])
         raw_countries = ingest.country_rows(split).select(
             *[F.col(c).alias(name) for c, name in zip(COUNTRY_COLUMNS, COUNTRY_DISPLAY_NAMES)]
         )
-        report.rows["raw_countries"] = _write_observed(raw_countries, target("raw_countries"), sinks.write_jsonl)
+        sinks.write_jsonl(raw_countries, target("raw_countries"))
+        report.rows["raw_countries"] = int(csv_counts["country_rows"])
     if "clean" in selected or "enrich" in selected:
         cleaned = clean_events(ingest.event_records(classified))
         if "clean" in selected:
-            report.rows["cleaned_events"] = _write_observed(cleaned, target("cleaned_events"), sinks.write_jsonl)
+            sinks.write_jsonl(cleaned, target("cleaned_events"))
+            report.rows["cleaned_events"] = int(counts["kept_records"])
         if "enrich" in selected:
             lookup = country_lookup_from_lines(country_lines)
-            enriched = enrich_with_location(cleaned, lookup)
-            report.rows["enriched_events"] = _write_observed(enriched, target("enriched_events"), sinks.write_jsonl)
+            sinks.write_jsonl(enrich_with_location(cleaned, lookup), target("enriched_events"))
+            report.rows["enriched_events"] = int(counts["kept_records"])
     return report
 
 
