@@ -7,11 +7,11 @@ the quarantine sets and the counters all derive from the same parse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.csv_lines import csv_field_count, csv_fields
-from paddock.functions.json_lines import KIND_OBJECT, line_text, parse_json_text, value_kind
+from paddock.functions.json_lines import KIND_OBJECT, is_one_json_value, line_text, read_object, value_kind
 from paddock.schemas import COUNTRY_COLUMNS, FAN_EVENT_COLUMNS, FAN_EVENT_SCHEMA
 
 OUTCOME_BLANK = "blank"
@@ -22,28 +22,43 @@ OUTCOME_OBJECT = "object"
 CSV_FIELD_COUNT = len(COUNTRY_COLUMNS)
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    The expressions are produced by a one-row generator, which filters and projections
+    above cannot be pushed through; otherwise the optimizer may copy an expensive parse
+    into every filter that reads its result.
+    """
+    struct = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(struct)))
+
+
 def classify_event_lines(lines: DataFrame) -> DataFrame:
     """Add the parse outcome of each event line.
 
     Adds ``text`` (line without BOM and surrounding whitespace), ``outcome`` (blank,
-    invalid, non_object or object), ``kind`` (JSON kind of a valid value) and
-    ``record`` (the eight typed event fields, for objects).
+    invalid, non_object or object) and ``kind`` (JSON kind of a valid value). Each line
+    is checked once; typed fields are read separately (``with_records``) and only by the
+    jobs that need them.
     """
     text = line_text(F.coalesce(F.col("line"), F.lit("")))
     with_text = lines.withColumn("text", text)
-    valid, record = parse_json_text(F.col("text"), FAN_EVENT_SCHEMA)
+    checked = _once(with_text, _valid=(F.col("text") != "") & is_one_json_value(F.col("text")))
     kind = value_kind(F.col("text"))
     outcome = (
         F.when(F.col("text") == "", F.lit(OUTCOME_BLANK))
-        .when(~valid, F.lit(OUTCOME_INVALID))
+        .when(~F.col("_valid"), F.lit(OUTCOME_INVALID))
         .when(kind != KIND_OBJECT, F.lit(OUTCOME_NON_OBJECT))
         .otherwise(F.lit(OUTCOME_OBJECT))
     )
-    return (
-        with_text.withColumn("outcome", outcome)
-        .withColumn("kind", F.when(F.col("outcome").isin(OUTCOME_OBJECT, OUTCOME_NON_OBJECT), kind))
-        .withColumn("record", F.when(F.col("outcome") == OUTCOME_OBJECT, record))
-    )
+    return checked.withColumn("outcome", outcome).withColumn("kind", F.when(F.col("_valid"), kind)).drop("_valid")
+
+
+def with_records(classified: DataFrame) -> DataFrame:
+    """Add ``record``, the eight typed event fields of each object line (null otherwise),
+    read once per object."""
+    record = F.when(F.col("outcome") == OUTCOME_OBJECT, read_object(F.col("text"), FAN_EVENT_SCHEMA))
+    return _once(classified, record=record)
 
 
 def valid_event_lines(classified: DataFrame) -> DataFrame:
@@ -56,7 +71,10 @@ def valid_event_lines(classified: DataFrame) -> DataFrame:
 def event_records(classified: DataFrame, keep_position: bool = False) -> DataFrame:
     """Typed event records of the JSON-object lines, optionally with file position."""
     position = ["file_name", "line_no"] if keep_position else []
-    return classified.where(F.col("outcome") == OUTCOME_OBJECT).select(
+    objects = classified.where(F.col("outcome") == OUTCOME_OBJECT)
+    if "record" not in objects.columns:
+        objects = _once(objects, record=read_object(F.col("text"), FAN_EVENT_SCHEMA))
+    return objects.select(
         *position, *[F.col("record").getField(c).alias(c) for c in FAN_EVENT_COLUMNS]
     )
 

@@ -11,7 +11,7 @@ from paddock.sources import tables
 
 
 def classified_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every fan line with its parse outcome and typed record."""
+    """Every fan line with its stripped text and parse outcome."""
     return classify_event_lines(tables.fan_lines(spark, source_dir))
 
 

@@ -66,7 +66,7 @@ def run_selected_stages(
         raise ValueError(f"unknown stages: {sorted(unknown)}")
     report = RunReport()
     staged_path = os.path.join(out_root, "_staged", "event_lines")
-    ingest.classify_event_lines(fan_lines).select(
+    ingest.with_records(ingest.classify_event_lines(fan_lines)).select(
         "file_name", "line_no", "line", "text", "outcome", "kind", "record"
     ).write.mode("errorifexists").parquet(staged_path)
     classified = spark.read.parquet(staged_path)

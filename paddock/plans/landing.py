@@ -75,7 +75,7 @@ def quality_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     Each input is scanned once: the line counters are one aggregate over the classified
     lines and the CSV counter one aggregate over the split country lines.
     """
-    classified = classified_lines(spark, source_dir)
+    classified = ingest.with_records(classified_lines(spark, source_dir))
     line_stats = classified.agg(*line_counters(classified))
     csv_stats = ingest.split_country_lines(tables.country_lines(spark, source_dir)).agg(
         F.count_if(F.col("n_fields") != ingest.CSV_FIELD_COUNT).alias("bad_row_len")
@@ -90,7 +90,7 @@ def quality_counters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def file_landing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per event file: line counts by outcome and the range of standard event times."""
-    classified = classified_lines(spark, source_dir)
+    classified = ingest.with_records(classified_lines(spark, source_dir))
     outcome = F.col("outcome")
     ts = F.col("record.Timestamp")
     usable_ts = F.when((outcome == ingest.OUTCOME_OBJECT) & is_standard_time(ts), ts)
@@ -119,7 +119,9 @@ def schema_drift_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_lines_by_race(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per canonical race: usable records, largest landing lag and records over an hour late."""
-    classified = classified_lines(spark, source_dir).where(F.col("outcome") == ingest.OUTCOME_OBJECT)
+    classified = ingest.with_records(
+        classified_lines(spark, source_dir).where(F.col("outcome") == ingest.OUTCOME_OBJECT)
+    )
     event_time = standard_time(F.col("record.Timestamp"))
     lag = F.timestamp_diff("SECOND", event_time, F.col("file_time").cast("timestamp_ntz"))
     with_lag = classified.select(

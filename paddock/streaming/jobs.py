@@ -114,7 +114,7 @@ def enrich_stream(
     """
     spark = lines.sparkSession
     fixed_lookup = None if refresh_lookup else static_lookup(spark, country_dir).persist()
-    classified = ingest.classify_event_lines(lines)
+    classified = ingest.with_records(ingest.classify_event_lines(lines))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -157,7 +157,7 @@ def quality_counter_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str,
     Each micro-batch overwrites ``out_dir/totals`` with the current totals, so a replayed
     micro-batch rewrites the same totals and nothing is counted twice.
     """
-    totals = counters(ingest.classify_event_lines(lines))
+    totals = counters(ingest.with_records(ingest.classify_event_lines(lines)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, "totals"))
