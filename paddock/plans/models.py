@@ -120,7 +120,10 @@ def fan_profiles(events: DataFrame) -> DataFrame:
         F.coalesce(F.sum(SECONDS), F.lit(0)).cast("bigint").alias("seconds_watched"),
         F.avg(F.col("PredictionClicked").cast("double")).alias("prediction_rate"),
         F.avg(F.col("MerchandisingClicked").cast("double")).alias("merch_rate"),
-    ] + [F.avg((device == d).cast("double")).alias(f"share_{d.lower()}") for d in SEGMENT_DEVICES]
+    ] + [
+        F.avg(F.coalesce(device == d, F.lit(False)).cast("double")).alias(f"share_{d.lower()}")
+        for d in SEGMENT_DEVICES
+    ]
     return events.where(F.col("FanID").isNotNull()).groupBy("FanID").agg(*aggs)
 
 
