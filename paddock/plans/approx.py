@@ -56,22 +56,20 @@ def _hex_key(*cols) -> F.Column:
 
 def stratified_sample(df: DataFrame, stratum: str, fraction_percent: int, seed: int) -> DataFrame:
     """Exactly ceil(n * fraction_percent / 100) rows of each stratum, drawn uniformly
-    without replacement; the same rows for the same seed and input.
+    without replacement; the same rows for the same seed and the same input files.
 
-    Every row copy gets a 128-bit pseudo-random key from the seed, its content and its
-    index among equal rows, so repeated rows are drawn independently and the draw does
-    not depend on partitioning. The rows with the smallest keys in their stratum are
-    kept; positions come from range-partitioned running counts, so a large stratum is
-    spread over many tasks.
+    Every row gets a 128-bit pseudo-random key from the seed, its content and its row id
+    (so repeated rows are drawn independently, without grouping them into one task), and
+    the rows with the smallest keys in their stratum are kept. Positions come from
+    range-partitioned running counts, so a large stratum is spread over many tasks.
     """
     columns = [F.col(f"`{c}`") for c in df.columns]
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
-    keyed = copies.withColumn(
+    row_id = F.monotonically_increasing_id()
+    keyed = df.withColumn("_row", row_id).withColumn(
         "_key",
         F.concat(
-            _hex_key(F.lit(seed), F.col("_copy"), *columns),
-            _hex_key(F.lit(seed + 1), F.col("_copy"), *columns),
+            _hex_key(F.lit(seed), F.col("_row"), *columns),
+            _hex_key(F.lit(seed + 1), F.col("_row"), *columns),
         ),
     ).withColumn("_one", F.lit(1))
     ranked = running_aggregates(keyed, [stratum], "_key", sums=["_one"])
