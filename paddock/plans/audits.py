@@ -254,3 +254,33 @@ versions AS (SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY country
 SELECT country_key, file_name, Country, Capital, Continent, main_official_language, Currency,
        file_name = max(file_name) OVER (PARTITION BY country_key) AS current
 FROM versions"""
+
+
+def device_other_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events the device filter drops, per matched country profile (null when the
+    viewer country has no profile), with the share of that country's events they were.
+
+    Shows whether the 'Other' devices cluster in some markets before they are dropped.
+    """
+    events = tables.fan_events(spark, source_dir)
+    per_value = events.groupBy("ViewerLocationCountry").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(device_is_excluded(F.col("DeviceType"))).alias("excluded"),
+    )
+    keyed = per_value.withColumn("_key", country_key(F.col("ViewerLocationCountry")))
+    lookup = country_lookup(spark, source_dir).select(F.col("country_key").alias("_lookup_key"), "Country")
+    # The lookup has one row per dimension key: a bounded broadcast.
+    joined = keyed.join(F.broadcast(lookup), keyed["_key"] == lookup["_lookup_key"], "left")
+    return (
+        joined.groupBy(F.col("Country").alias("country"))
+        .agg(F.sum("events").cast("bigint").alias("events"), F.sum("excluded").cast("bigint").alias("excluded"))
+        .withColumn("excluded_share", F.col("excluded") / F.col("events"))
+    )
+
+
+DEVICE_OTHER_BY_COUNTRY_SQL = f"""WITH {_sql.LOOKUP_CTE}
+SELECT l.Country AS country, count(*) AS events,
+       count(*) FILTER (WHERE {_sql.excluded('e.DeviceType')}) AS excluded,
+       (count(*) FILTER (WHERE {_sql.excluded('e.DeviceType')}))::DOUBLE / count(*) AS excluded_share
+FROM fan_events e LEFT JOIN lookup l ON l.country_key = {_sql.country_key('e.ViewerLocationCountry')}
+GROUP BY l.Country"""

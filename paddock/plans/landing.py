@@ -145,3 +145,52 @@ SELECT * EXCLUDE (file_name, line_no) FROM country_parsed"""
 
 QUARANTINE_BAD_CSV_ROWS_SQL = f"""WITH {_sql.COUNTRY_ROWS_CTE}
 SELECT file_name, line_no, line, len(toks)::INTEGER AS n_fields FROM country_split WHERE len(toks) <> 11"""
+
+
+def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The counting laws of one run, each with both sides and whether it holds:
+    lines = blank + invalid + valid, valid = non-object + records,
+    records = device_other + cleaned, and cleaned = enriched.
+
+    All counts come from one pass over the classified lines; the enriched count is the
+    row count of the enrichment itself, so a join that lost or duplicated events shows.
+    """
+    from paddock.operators.clean import clean_events
+    from paddock.operators.lookup import enrich_with_location
+    from paddock.plans.inputs import country_lookup
+
+    classified = ingest.with_records(classified_lines(spark, source_dir))
+    outcome = F.col("outcome")
+    is_object = outcome == ingest.OUTCOME_OBJECT
+    dropped = is_object & device_is_excluded(F.col("record.DeviceType"))
+    counts = classified.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(outcome == ingest.OUTCOME_BLANK).alias("blank"),
+        F.count_if(outcome == ingest.OUTCOME_INVALID).alias("invalid"),
+        F.count_if(outcome.isin(ingest.OUTCOME_OBJECT, ingest.OUTCOME_NON_OBJECT)).alias("valid"),
+        F.count_if(outcome == ingest.OUTCOME_NON_OBJECT).alias("non_object"),
+        F.count_if(is_object).alias("records"),
+        F.count_if(dropped).alias("device_other"),
+        F.count_if(is_object & ~dropped).alias("cleaned"),
+    )
+    enriched = enrich_with_location(clean_events(ingest.event_records(classified)), country_lookup(spark, source_dir))
+    enriched_count = enriched.agg(F.count(F.lit(1)).alias("enriched"))
+    zero = F.lit(0).cast("bigint")
+    names = ["lines", "blank", "invalid", "valid", "non_object", "records", "device_other", "cleaned"]
+    both = counts.select(*[F.col(c).cast("bigint") for c in names], zero.alias("enriched")).unionByName(
+        enriched_count.select(*[zero.alias(c) for c in names], F.col("enriched").cast("bigint"))
+    )
+    totals = both.agg(*[F.sum(c).alias(c) for c in names + ["enriched"]])
+    laws = F.array(
+        F.struct(F.lit("lines = blank + invalid + valid").alias("law"), F.col("lines").alias("left"),
+                 (F.col("blank") + F.col("invalid") + F.col("valid")).alias("right")),
+        F.struct(F.lit("valid = non_object + records").alias("law"), F.col("valid").alias("left"),
+                 (F.col("non_object") + F.col("records")).alias("right")),
+        F.struct(F.lit("records = device_other + cleaned").alias("law"), F.col("records").alias("left"),
+                 (F.col("device_other") + F.col("cleaned")).alias("right")),
+        F.struct(F.lit("cleaned = enriched").alias("law"), F.col("cleaned").alias("left"),
+                 F.col("enriched").alias("right")),
+    )
+    return totals.select(F.inline(laws)).select(
+        "law", F.col("left").cast("bigint"), F.col("right").cast("bigint"), (F.col("left") == F.col("right")).alias("holds")
+    )

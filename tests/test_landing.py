@@ -104,3 +104,11 @@ def test_schema_drift_keys(spark, small_dir):
     got = {r.key_name: (r.lines, r.known) for r in landing.schema_drift_keys(spark, small_dir).collect()}
     assert {k: v[0] for k, v in got.items()} == dict(expected)
     assert got["FanID"][1] is True
+
+
+def test_layer_reconciliation_laws_hold(spark, small_dir):
+    rows = landing.layer_reconciliation(spark, small_dir).collect()
+    assert len(rows) == 4
+    assert all(r.holds for r in rows), rows
+    counters = landing.quality_counters(spark, small_dir).first()
+    assert rows[0].left == counters.lines

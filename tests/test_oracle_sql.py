@@ -52,6 +52,7 @@ CASES = {
     "jsonl_roundtrip": (jobs.jsonl_roundtrip, jobs.JSONL_ROUNDTRIP_SQL),
     "land_partitioned_enriched": (jobs.land_partitioned_enriched, jobs.LAND_PARTITIONED_ENRICHED_SQL),
     "upsert_country_lookup": (dimension.upsert_country_lookup, dimension.UPSERT_COUNTRY_LOOKUP_SQL),
+    "device_other_by_country": (audits.device_other_by_country, audits.DEVICE_OTHER_BY_COUNTRY_SQL),
 }
 
 
