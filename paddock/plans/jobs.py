@@ -66,8 +66,9 @@ def run_selected_stages(
         raise ValueError(f"unknown stages: {sorted(unknown)}")
     report = RunReport()
     staged_path = os.path.join(out_root, "_staged", "event_lines")
+    # Only what the layers read is staged: the stripped text, the outcome and the record.
     ingest.with_records(ingest.classify_event_lines(fan_lines)).select(
-        "file_name", "line_no", "line", "text", "outcome", "kind", "record"
+        "file_name", "line_no", "text", "outcome", "record"
     ).write.mode("errorifexists").parquet(staged_path)
     classified = spark.read.parquet(staged_path)
 
@@ -379,3 +380,19 @@ SELECT {_sql.EVENT_COLUMNS},
        CASE WHEN RaceID IS NULL OR RaceID = '' THEN '__none__' ELSE RaceID END AS race,
        {_sql.leading_date('Timestamp')} AS event_date
 FROM enriched"""
+
+
+def run_files(
+    spark: SparkSession, events_glob: str, countries_glob: str, out_root: str, stages: Iterable[str] = ()
+) -> RunReport:
+    """Run the selected stages over raw files: JSON Lines event files and CSV country
+    files, read line by line with their file names and line numbers."""
+    from paddock.sources.text_files import read_text_lines
+
+    return run_selected_stages(
+        spark,
+        read_text_lines(spark, events_glob),
+        read_text_lines(spark, countries_glob).drop("file_time"),
+        out_root,
+        stages,
+    )

@@ -46,3 +46,41 @@ def test_header_skip_drops_line_one_of_each_file(spark):
     _write(folder, "p2.csv", ["country,capital", "C,z"])
     body = skip_first_line(read_text_lines(spark, os.path.join(folder, "*.csv")))
     assert sorted(r.line for r in body.collect()) == ["A,x", "B,y", "C,z"]
+
+
+def test_run_from_raw_files(spark):
+    from paddock.plans.jobs import run_files
+
+    folder = tempfile.mkdtemp(prefix="paddock-run-")
+    events = os.path.join(folder, "events")
+    countries = os.path.join(folder, "countries")
+    os.makedirs(events)
+    os.makedirs(countries)
+    # Events and profiles made up for the test, with one malformed line and one bad row.
+    _write(
+        events,
+        "cup25_fan_engagement-000.json",
+        [
+            '{"FanID": "F1", "RaceID": "Cup 25", "ViewerLocationCountry": " brazil ", "DeviceType": "Tablet"}',
+            '{"FanID": "F2", "RaceID": "Cup 25", "ViewerLocationCountry": "Atlantis", "DeviceType": " Other "}',
+            '{"FanID": "F3", "RaceID": "Cup 25"',
+            "",
+        ],
+    )
+    _write(
+        countries,
+        "profiles.csv",
+        [
+            "Country,Capital,GDP,Population,Growth,Life,Age,Urban,Continent,Language,Currency",
+            'Brazil,Brasília,2332,216.4,0.4,76,34.0,88.0,South America,Portuguese,"Real, Brazilian"',
+            "Short,row",
+        ],
+    )
+    out = os.path.join(folder, "layers")
+    report = run_files(spark, os.path.join(events, "*.json"), os.path.join(countries, "*.csv"), out)
+    assert report.rows == {"raw_events": 2, "raw_countries": 1, "cleaned_events": 1, "enriched_events": 1}
+    assert report.counters == {"invalid_json": 1, "non_object": 0, "device_other": 1, "bad_row_len": 1}
+    enriched = spark.read.json(report.paths["enriched_events"]).first()
+    assert enriched.RaceID == "cup25"
+    assert enriched.LocationData.Capital == "Brasília"
+    assert enriched.LocationData.Currency == "Real, Brazilian"
