@@ -34,6 +34,11 @@ STRICT_JSON_OPTIONS = {
 # A top-level number must be a plain JSON number or one of the three named values.
 JSON_NUMBER = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
 
+# A JSON string literal (possessive, so long strings are scanned in linear time).
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Non-standard infinities outside string literals.
+ODD_NUMBER = r"INF(?!inity)|\+I"
+
 KIND_OBJECT = "object"
 KIND_ARRAY = "array"
 KIND_STRING = "string"
@@ -67,7 +72,19 @@ def is_one_json_value(text: Column) -> Column:
     parsed = F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
     whole = F.coalesce((F.size(parsed) == 2) & (parsed[1] == token), F.lit(False))
     plain_number = (value_kind(text) != KIND_NUMBER) | text.rlike(JSON_NUMBER)
-    return whole & plain_number
+    return whole & plain_number & ~has_nested_odd_number(text)
+
+
+def has_nested_odd_number(text: Column) -> Column:
+    """True when a number inside the value is written 'INF', '-INF' or '+Infinity', which
+    the JSON reader accepts but RFC 8259 (with NaN and ±Infinity) does not.
+
+    Only texts holding 'INF' or '+I' at all are examined: their string literals are
+    blanked out and the remaining text is searched.
+    """
+    suspicious = text.contains("INF") | text.contains("+I")
+    outside_strings = F.regexp_replace(text, JSON_STRING, '""')
+    return F.when(suspicious, outside_strings.rlike(ODD_NUMBER)).otherwise(F.lit(False))
 
 
 def read_object(text: Column, value_type: T.DataType) -> Column:

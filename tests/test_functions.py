@@ -108,6 +108,11 @@ JSON_CASES = [
     ('{"a": {"b": 1,}}', False, None),
     ('{"a": [1 2]}', False, None),
     ('"tab\there"', False, None),
+    ('{"a":+INF}', False, None),
+    ("[1,-INF]", False, None),
+    ('{"a":[+Infinity]}', False, None),
+    ('{"a":-Infinity,"b":"INFO +Infinity INF"}', True, "object"),
+    ('{"a":"say \\"INF\\"","b":1e+5}', True, "object"),
 ]
 
 
