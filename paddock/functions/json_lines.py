@@ -65,16 +65,35 @@ def value_kind(text: Column) -> Column:
     )
 
 
-def is_one_json_value(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON value (see the module docstring)."""
-    token = F.xxhash64(text).cast("string")
+def hash_token(text: Column) -> Column:
+    """Sentinel for ``text``: the text of its 64-bit hash."""
+    return F.xxhash64(text).cast("string")
+
+
+def parse_with_sentinel(text: Column, token: Column) -> Column:
+    """``[<text>,"<token>"]`` read as ``array<string>`` (the one parse of a line)."""
     wrapped = F.concat(F.lit("["), text, F.lit(',"'), token, F.lit('"]'))
-    parsed = F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
+    return F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
+
+
+def is_valid_parse(parsed: Column, token: Column, text: Column) -> Column:
+    """Validity of ``text`` given its sentinel parse: exactly two elements, the second the
+    token, a top-level number in plain form, and no odd infinity inside."""
     whole = F.coalesce((F.size(parsed) == 2) & (parsed[1] == token), F.lit(False))
     plain_number = (value_kind(text) != KIND_NUMBER) | text.rlike(JSON_NUMBER)
     return whole & plain_number & ~has_nested_odd_number(text)
 
 
+def is_one_json_value(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value (see the module docstring).
+
+    As a single expression the parse appears twice; ``paddock.operators.ingest`` parses
+    once and applies ``is_valid_parse`` to the result.
+    """
+    token = hash_token(text)
+    return is_valid_parse(parse_with_sentinel(text, token), token, text)
+
+
 def has_nested_odd_number(text: Column) -> Column:
     """True when a number inside the value is written 'INF', '-INF' or '+Infinity', which
     the JSON reader accepts but RFC 8259 (with NaN and ±Infinity) does not.

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.csv_lines import csv_field_count, csv_fields
-from paddock.functions.json_lines import KIND_OBJECT, is_one_json_value, line_text, read_object, value_kind
+from paddock.functions.json_lines import (
+    KIND_OBJECT,
+    hash_token,
+    is_valid_parse,
+    line_text,
+    parse_with_sentinel,
+    read_object,
+    value_kind,
+)
 from paddock.schemas import COUNTRY_COLUMNS, FAN_EVENT_COLUMNS, FAN_EVENT_SCHEMA
 
 OUTCOME_BLANK = "blank"
@@ -42,8 +50,13 @@ def classify_event_lines(lines: DataFrame) -> DataFrame:
     jobs that need them.
     """
     text = line_text(F.coalesce(F.col("line"), F.lit("")))
-    with_text = lines.withColumn("text", text)
-    checked = _once(with_text, _valid=(F.col("text") != "") & is_one_json_value(F.col("text")))
+    with_text = lines.withColumn("text", text).withColumn("_token", hash_token(F.col("text")))
+    parsed = _once(
+        with_text, _parsed=F.when(F.col("text") != "", parse_with_sentinel(F.col("text"), F.col("_token")))
+    )
+    checked = parsed.withColumn(
+        "_valid", (F.col("text") != "") & is_valid_parse(F.col("_parsed"), F.col("_token"), F.col("text"))
+    ).drop("_parsed", "_token")
     kind = value_kind(F.col("text"))
     outcome = (
         F.when(F.col("text") == "", F.lit(OUTCOME_BLANK))
