@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paddock.functions.text import device_is_excluded, norm_race
+from paddock.operators.once import replace_column_once
 
 
 def standardize_race_id(df: DataFrame, column: str = "RaceID") -> DataFrame:
-    """Replace ``column`` with its canonical race ID, keeping its position."""
-    return df.withColumn(column, norm_race(F.col(column)))
+    """Replace ``column`` with its canonical race ID, keeping its position.
+
+    The regular expressions run once per row even when later filters read the result;
+    filters on other columns still move below it.
+    """
+    return replace_column_once(df, column, norm_race(F.col(column)))
 
 
 def exclude_device(

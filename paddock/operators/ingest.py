@@ -20,6 +20,7 @@ from paddock.functions.json_lines import (
     read_object,
     value_kind,
 )
+from paddock.operators.once import with_columns_once
 from paddock.schemas import COUNTRY_COLUMNS, FAN_EVENT_COLUMNS, FAN_EVENT_SCHEMA
 
 OUTCOME_BLANK = "blank"
@@ -30,17 +31,6 @@ OUTCOME_OBJECT = "object"
 CSV_FIELD_COUNT = len(COUNTRY_COLUMNS)
 
 
-def _once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns computed exactly once per row.
-
-    The expressions are produced by a one-row generator, which filters and projections
-    above cannot be pushed through; otherwise the optimizer may copy an expensive parse
-    into every filter that reads its result.
-    """
-    struct = F.struct(*[expr.alias(name) for name, expr in columns.items()])
-    return df.select("*", F.inline(F.array(struct)))
-
-
 def classify_event_lines(lines: DataFrame) -> DataFrame:
     """Add the parse outcome of each event line.
 
@@ -51,7 +41,7 @@ def classify_event_lines(lines: DataFrame) -> DataFrame:
     """
     text = line_text(F.coalesce(F.col("line"), F.lit("")))
     with_text = lines.withColumn("text", text).withColumn("_token", hash_token(F.col("text")))
-    parsed = _once(
+    parsed = with_columns_once(
         with_text, _parsed=F.when(F.col("text") != "", parse_with_sentinel(F.col("text"), F.col("_token")))
     )
     checked = parsed.withColumn(
@@ -71,7 +61,7 @@ def with_records(classified: DataFrame) -> DataFrame:
     """Add ``record``, the eight typed event fields of each object line (null otherwise),
     read once per object."""
     record = F.when(F.col("outcome") == OUTCOME_OBJECT, read_object(F.col("text"), FAN_EVENT_SCHEMA))
-    return _once(classified, record=record)
+    return with_columns_once(classified, record=record)
 
 
 def valid_event_lines(classified: DataFrame) -> DataFrame:
@@ -86,7 +76,7 @@ def event_records(classified: DataFrame, keep_position: bool = False) -> DataFra
     position = ["file_name", "line_no"] if keep_position else []
     objects = classified.where(F.col("outcome") == OUTCOME_OBJECT)
     if "record" not in objects.columns:
-        objects = _once(objects, record=read_object(F.col("text"), FAN_EVENT_SCHEMA))
+        objects = with_columns_once(objects, record=read_object(F.col("text"), FAN_EVENT_SCHEMA))
     return objects.select(
         *position, *[F.col("record").getField(c).alias(c) for c in FAN_EVENT_COLUMNS]
     )

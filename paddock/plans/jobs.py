@@ -21,6 +21,7 @@ from paddock.functions.timestamps import leading_date
 from paddock.operators import ingest
 from paddock.operators.clean import clean_events
 from paddock.operators.lookup import enrich_with_location, location_entries
+from paddock.operators.once import with_columns_once
 from paddock.plans import sql as _sql
 from paddock.plans.inputs import country_lookup, enriched_events
 from paddock.schemas import COUNTRY_COLUMNS, COUNTRY_DISPLAY_NAMES, ENRICHED_EVENT_SCHEMA, FAN_EVENT_SCHEMA
@@ -254,7 +255,7 @@ def open_schema_layers(classified: DataFrame, lookup: DataFrame) -> tuple[DataFr
     a new key goes last. Returns three DataFrames with one column ``record`` (JSON text).
     """
     objects = classified.where(F.col("outcome") == ingest.OUTCOME_OBJECT)
-    parsed = objects.select(F.from_json("text", "map<string,variant>").alias("m"))
+    parsed = with_columns_once(objects, m=F.from_json("text", "map<string,variant>")).select("m")
     entries = F.map_entries(F.col("m"))
     keys = F.array_distinct(F.map_keys(F.col("m")))
     with_fields = parsed.select(
