@@ -144,7 +144,13 @@ def running_aggregates(
     # rows differently; a reliable checkpoint fixes one split for both scans (and cuts
     # the lineage, so a lost executor re-reads it instead of re-sampling).
     ensure_checkpoint_dir(spark)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # The input is read twice (to sample range bounds, then to fill the ranges); keeping
+    # it cached meanwhile avoids computing it twice. A lost cache block is recomputed.
+    source = df.persist()
+    try:
+        ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    finally:
+        source.unpersist()
 
     summary_schema = T.StructType(
         [

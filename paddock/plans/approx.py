@@ -60,23 +60,52 @@ def stratified_sample(df: DataFrame, stratum: str, fraction_percent: int, seed:
 
     Every row gets a 128-bit pseudo-random key from the seed, its content and its row id
     (so repeated rows are drawn independently, without grouping them into one task), and
-    the rows with the smallest keys in their stratum are kept. Positions come from
-    range-partitioned running counts, so a large stratum is spread over many tasks.
+    the rows with the smallest keys in their stratum are kept.
+
+    Only candidates go through the exact ranking: rows whose key, read as a fraction of
+    the key space, lies below a threshold set a few standard deviations above the
+    fraction wanted. A stratum with fewer candidates than it needs (rare) sends all of its
+    rows instead, so the result is exact either way. Ranks come from range-partitioned
+    running counts, so a large stratum is spread over many tasks.
     """
     columns = [F.col(f"`{c}`") for c in df.columns]
-    row_id = F.monotonically_increasing_id()
-    keyed = df.withColumn("_row", row_id).withColumn(
+    keyed = df.withColumn("_row", F.monotonically_increasing_id()).withColumn(
         "_key",
         F.concat(
             _hex_key(F.lit(seed), F.col("_row"), *columns),
             _hex_key(F.lit(seed + 1), F.col("_row"), *columns),
         ),
-    ).withColumn("_one", F.lit(1))
-    ranked = running_aggregates(keyed, [stratum], "_key", sums=["_one"])
+    )
+    # The key's first 52 bits as a uniform fraction in [0, 1).
+    keyed = keyed.withColumn("_u", F.conv(F.substring("_key", 1, 13), 16, 10).cast("double") / float(16**13))
+    wanted = F.expr(f"(_n * {fraction_percent} + 99) div 100")
     sizes = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed(stratum, "_stratum")
-    joined = ranked.join(sizes, ranked[stratum].eqNullSafe(sizes["_stratum"]))
-    keep = F.col("run__one") <= F.expr(f"(_n * {fraction_percent} + 99) div 100")
-    return joined.where(keep).select(*[F.col(f"`{c}`") for c in df.columns])
+    sizes = sizes.withColumn("_k", wanted).withColumn(
+        "_t", F.least(F.lit(1.0), (F.col("_k") + 4 * F.sqrt(F.col("_k")) + 16) / F.col("_n"))
+    )
+    with_size = keyed.join(sizes, keyed[stratum].eqNullSafe(sizes["_stratum"])).drop("_stratum")
+    candidates = with_size.where(F.col("_u") < F.col("_t")).persist()
+    try:
+        # Strata with fewer candidates than they need: normally none, at most one name per
+        # stratum, so the list is bounded by the number of strata.
+        short = [
+            r[0]
+            for r in candidates.groupBy(stratum)
+            .agg(F.count(F.lit(1)).alias("_c"), F.first("_k").alias("_k"))
+            .where(F.col("_c") < F.col("_k"))
+            .select(stratum)
+            .collect()
+        ]
+        pool = candidates
+        if short:
+            in_short = F.col(stratum).isin([v for v in short if v is not None])
+            if None in short:
+                in_short = in_short | F.col(stratum).isNull()
+            pool = pool.unionByName(with_size.where((F.col("_u") >= F.col("_t")) & in_short))
+        ranked = running_aggregates(pool.withColumn("_one", F.lit(1)), [stratum], "_key", sums=["_one"])
+    finally:
+        candidates.unpersist()
+    return ranked.where(F.col("run__one") <= F.col("_k")).select(*columns)
 
 
 def sample_events_by_race(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
