@@ -114,11 +114,3 @@ def read_object(text: Column, value_type: T.DataType) -> Column:
     the wrong JSON type is null while the other fields are kept.
     """
     return F.from_json(text, value_type, STRICT_JSON_OPTIONS)
-
-
-def parse_json_text(text: Column, value_type: T.DataType) -> tuple[Column, Column]:
-    """``(is_one_json_value, typed_value)`` of ``text``; the typed value is only read
-    for valid objects."""
-    valid = is_one_json_value(text)
-    typed = F.when(valid & (value_kind(text) == KIND_OBJECT), read_object(text, value_type))
-    return valid, typed

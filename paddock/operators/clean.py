@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paddock.functions.text import device_is_excluded, norm_race
@@ -35,8 +35,3 @@ def exclude_device(
 def clean_events(df: DataFrame, observation: Observation | None = None) -> DataFrame:
     """The cleaning stage: canonical RaceID, then the device exclusion."""
     return exclude_device(standardize_race_id(df), observation=observation)
-
-
-def excluded_flag() -> Column:
-    """Per-row flag of the device exclusion on the standard column."""
-    return device_is_excluded(F.col("DeviceType"))

@@ -26,9 +26,6 @@ from pyspark.sql import types as T
 
 from paddock.session import ensure_checkpoint_dir, ship_package
 
-PID = "_range_id"
-
-
 @dataclass(frozen=True)
 class _Spec:
     groups: tuple[str, ...]
