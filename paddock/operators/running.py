@@ -114,6 +114,19 @@ def _scan_partition(batches, spec: _Spec, carry_in: dict | None, emit_rows: bool
         )
 
 
+def _ranged(df: DataFrame, keys: list, n: int) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``keys``, checkpointed so every later scan
+    sees the same ranges."""
+    ensure_checkpoint_dir(df.sparkSession)
+    # The input is read twice (to sample range bounds, then to fill the ranges); keeping
+    # it cached meanwhile avoids computing it twice. A lost cache block is recomputed.
+    source = df.persist()
+    try:
+        return source.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    finally:
+        source.unpersist()
+
+
 def running_aggregates(
     df: DataFrame,
     group_cols: list[str],
@@ -140,14 +153,7 @@ def running_aggregates(
     # Range bounds come from a sample, so two executions of the same plan may split the
     # rows differently; a reliable checkpoint fixes one split for both scans (and cuts
     # the lineage, so a lost executor re-reads it instead of re-sampling).
-    ensure_checkpoint_dir(spark)
-    # The input is read twice (to sample range bounds, then to fill the ranges); keeping
-    # it cached meanwhile avoids computing it twice. A lost cache block is recomputed.
-    source = df.persist()
-    try:
-        ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
-    finally:
-        source.unpersist()
+    ranged = _ranged(df, keys, n)
 
     summary_schema = T.StructType(
         [
@@ -198,3 +204,123 @@ def running_aggregates(
 def _text_key(text: str) -> tuple:
     """Group key back from its summary text (the repr of a tuple of strings)."""
     return tuple(ast.literal_eval(text))
+
+
+def _session_scan(batches, groups: tuple[str, ...], time_col: str, gap: float, carry_in: dict | None, emit_rows: bool):
+    """Scan one sorted range, marking session starts; see ``session_starts``."""
+    carry_key = carry_in["key"] if carry_in else None
+    carry_last = carry_in["last_t"] if carry_in else None
+    carry_start = carry_in["last_start"] if carry_in else None
+    first_key = first_t = last_key = last_t = None
+    internal_start = None
+    pid = TaskContext.get().partitionId()
+    seen_rows = 0
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        seg = _segments(pdf, groups)
+        key0 = _key_of(pdf, groups, 0)
+        t = pdf[time_col].astype("float64")
+        prev = t.groupby(seg).shift(1)
+        continues = carry_key is not None and key0 == carry_key
+        first_pos = 0
+        if continues and carry_last is not None:
+            prev.iloc[first_pos] = carry_last
+        is_start = prev.isna() | (t - prev > gap)
+        if seen_rows == 0 and not emit_rows:
+            # Without a carry the first row's status is unknown; it is settled on the driver.
+            is_start.iloc[0] = False
+        starts = t.where(is_start)
+        run_start = starts.groupby(seg).ffill()
+        if continues and carry_start is not None:
+            in_first = seg == 0
+            run_start = run_start.where(~(in_first & run_start.isna()), carry_start)
+        if first_key is None:
+            first_key, first_t = key0, float(t.iloc[0])
+        last_key, last_t = _key_of(pdf, groups, len(pdf) - 1), float(t.iloc[-1])
+        last_seg = seg == seg[-1]
+        last_group_starts = starts[last_seg].dropna()
+        if not continues or seg[-1] > 0:
+            internal_start = None
+        if len(last_group_starts):
+            internal_start = float(last_group_starts.iloc[-1])
+        carry_key, carry_last = last_key, last_t
+        carry_start = None if pd.isna(run_start.iloc[-1]) else float(run_start.iloc[-1])
+        seen_rows += len(pdf)
+        if emit_rows:
+            out = pdf.copy()
+            out["session_start"] = run_start
+            yield out
+    if not emit_rows and seen_rows:
+        yield pd.DataFrame(
+            {
+                "pid": [pid],
+                "first_key": [repr(first_key)],
+                "first_t": [first_t],
+                "last_key": [repr(last_key)],
+                "last_t": [last_t],
+                "internal_start": [internal_start],
+            }
+        )
+
+
+def session_starts(
+    df: DataFrame, group_cols: list[str], time_col: str, gap: float, num_ranges: int | None = None
+) -> DataFrame:
+    """Add ``session_start``: for each row, the time of the first row of its session, a
+    session being a maximal run of a group's rows (ordered by the numeric ``time_col``)
+    in which each row comes at most ``gap`` after the previous one.
+
+    Rows must be unique on (group_cols, time_col). One pass of range-partitioned scans;
+    a session that crosses ranges is stitched through the per-range summary.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    groups = tuple(group_cols)
+    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col(time_col).asc_nulls_first()]
+    ranged = _ranged(df, keys, n)
+    summary_schema = T.StructType(
+        [
+            T.StructField("pid", T.IntegerType()),
+            T.StructField("first_key", T.StringType()),
+            T.StructField("first_t", T.DoubleType()),
+            T.StructField("last_key", T.StringType()),
+            T.StructField("last_t", T.DoubleType()),
+            T.StructField("internal_start", T.DoubleType()),
+        ]
+    )
+
+    def summarize(batches):
+        yield from _session_scan(batches, groups, time_col, gap, None, emit_rows=False)
+
+    summary = sorted(
+        ranged.select(*group_cols, time_col).mapInPandas(summarize, summary_schema).collect(),
+        key=lambda r: r["pid"],
+    )
+    carry_into: dict[int, dict] = {}
+    carry = None
+    for row in summary:
+        first_key = _text_key(row["first_key"])
+        same = carry is not None and carry["key"] == first_key
+        if same:
+            carry_into[row["pid"]] = carry
+        first_is_start = not same or row["first_t"] - carry["last_t"] > gap
+        single = row["first_key"] == row["last_key"]
+        # The last group's latest start: one found inside the range, else (the range
+        # holding one group only) the range's first row or the start carried into it.
+        if row["internal_start"] is not None:
+            last_start = row["internal_start"]
+        elif single:
+            last_start = row["first_t"] if first_is_start else carry["last_start"]
+        else:
+            last_start = None
+        carry = {"key": _text_key(row["last_key"]), "last_t": row["last_t"], "last_start": last_start}
+
+    out_schema = T.StructType(list(df.schema.fields) + [T.StructField("session_start", T.DoubleType())])
+
+    def scan(batches):
+        pid = TaskContext.get().partitionId()
+        yield from _session_scan(batches, groups, time_col, gap, carry_into.get(pid), emit_rows=True)
+
+    return ranged.mapInPandas(scan, out_schema)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions.timestamps import is_standard_time, standard_time
-from paddock.operators.running import running_aggregates
+from paddock.operators.running import running_aggregates, session_starts
 from paddock.plans import sql as _sql
 from paddock.plans.audience import SECONDS, seconds_total
 from paddock.plans.inputs import cleaned_events, enriched_events
@@ -118,16 +118,9 @@ def fan_sessions(spark: SparkSession, source_dir: str, gap_seconds: int = SESSIO
         F.sum(SECONDS).alias("_secs"),
     )
     points = points.withColumn("_t", F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("_time")))
-    with_prev = running_aggregates(points, ["FanID"], "_t", maxes=["_t"], exclusive=True).withColumnRenamed(
-        "run__t", "_prev_t"
-    )
-    starts = with_prev.withColumn(
-        "_start_t",
-        F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > gap_seconds), F.col("_t").cast("double")),
-    ).drop("_prev_t")
-    sessioned = running_aggregates(starts, ["FanID"], "_t", maxes=["_start_t"]).withColumn(
-        "_session", F.col("run__start_t").cast("bigint")
-    )
+    sessioned = session_starts(points, ["FanID"], "_t", gap_seconds).withColumn(
+        "_session", F.col("session_start").cast("bigint")
+    ).drop("session_start")
     sessions = sessioned.groupBy("FanID", "_session").agg(
         F.min("_time").alias("session_start"),
         F.max("_time").alias("session_end"),

@@ -29,3 +29,23 @@ def test_running_sums_and_maxima(spark, exclusive):
     assert len(merged) == len(pdf) == len(out)
     assert (merged["es"] == merged["run_v"]).all()
     assert ((merged["em"] == merged["run_t"]) | (merged["em"].isna() & merged["run_t"].isna())).all()
+
+
+def test_sessions_across_ranges(spark):
+    from paddock.operators.running import session_starts
+
+    rng = random.Random(11)
+    rows = set()
+    for g in ["hot"] * 3000 + [None] * 200 + [f"f{i}" for i in range(300)]:
+        rows.add((g, float(rng.randint(0, 400_000))))
+    df = spark.createDataFrame(sorted(rows, key=str), "g string, t double")
+    gap = 1800.0
+    out = session_starts(df, ["g"], "t", gap, num_ranges=11).toPandas()
+    pdf = df.toPandas().sort_values(["g", "t"], na_position="first")
+    key = pdf["g"].fillna("<null>")
+    prev = pdf.groupby(key)["t"].shift(1)
+    starts = pdf["t"].where(prev.isna() | (pdf["t"] - prev > gap))
+    pdf["expected"] = starts.groupby(key).ffill()
+    merged = pdf.merge(out, on=["g", "t"], how="outer")
+    assert len(merged) == len(pdf) == len(out)
+    assert (merged["expected"] == merged["session_start"]).all()
