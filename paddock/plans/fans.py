@@ -381,3 +381,37 @@ pc AS (SELECT FanID, loc_country AS country, count(*) AS n FROM enriched
        WHERE FanID IS NOT NULL AND matched GROUP BY FanID, loc_country)
 SELECT FanID, count(*) AS countries, sum(n)::BIGINT AS events, first(country ORDER BY n DESC, country) AS top_country
 FROM pc GROUP BY FanID HAVING count(*) >= 2"""
+
+
+# Bands of session duration in seconds: (label, lower bound inclusive), ascending.
+SESSION_BANDS = [("0s", 0), ("1s-4m", 1), ("5-14m", 300), ("15-29m", 900), ("30-59m", 1800), ("1-2h", 3600), ("2h+", 7200)]
+
+
+def session_length_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions per band of session duration, with their events and seconds watched, to
+    see how long fans stay in one sitting."""
+    sessions = fan_sessions(spark, source_dir)
+    duration = F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end"))
+    band = F.lit(SESSION_BANDS[0][0])
+    for label, lower in SESSION_BANDS[1:]:
+        band = F.when(duration >= lower, F.lit(label)).otherwise(band)
+    return sessions.groupBy(band.alias("duration_band")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("events").cast("bigint").alias("events"),
+        F.sum("seconds_watched").cast("bigint").alias("seconds_watched"),
+        F.avg("events").alias("avg_events_per_session"),
+    )
+
+
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""WITH sessions AS ({FAN_SESSIONS_SQL}),
+banded AS (SELECT *, CASE
+      WHEN epoch(session_end) - epoch(session_start) >= 7200 THEN '2h+'
+      WHEN epoch(session_end) - epoch(session_start) >= 3600 THEN '1-2h'
+      WHEN epoch(session_end) - epoch(session_start) >= 1800 THEN '30-59m'
+      WHEN epoch(session_end) - epoch(session_start) >= 900 THEN '15-29m'
+      WHEN epoch(session_end) - epoch(session_start) >= 300 THEN '5-14m'
+      WHEN epoch(session_end) - epoch(session_start) >= 1 THEN '1s-4m'
+      ELSE '0s' END AS duration_band FROM sessions)
+SELECT duration_band, count(*) AS sessions, sum(events)::BIGINT AS events,
+       sum(seconds_watched)::BIGINT AS seconds_watched, avg(events) AS avg_events_per_session
+FROM banded GROUP BY duration_band"""

@@ -53,6 +53,7 @@ CASES = {
     "land_partitioned_enriched": (jobs.land_partitioned_enriched, jobs.LAND_PARTITIONED_ENRICHED_SQL),
     "upsert_country_lookup": (dimension.upsert_country_lookup, dimension.UPSERT_COUNTRY_LOOKUP_SQL),
     "device_other_by_country": (audits.device_other_by_country, audits.DEVICE_OTHER_BY_COUNTRY_SQL),
+    "session_length_distribution": (fans.session_length_distribution, fans.SESSION_LENGTH_DISTRIBUTION_SQL),
 }
 
 
