@@ -67,9 +67,16 @@ def run_selected_stages(
         raise ValueError(f"unknown stages: {sorted(unknown)}")
     report = RunReport()
     staged_path = os.path.join(out_root, "_staged", "event_lines")
-    # Only what the layers read is staged: the stripped text, the outcome and the record.
+    # Only what the layers read is staged: the stripped text, the outcome, the JSON kind
+    # and the record, plus the original text of invalid lines (kept for quarantine).
     ingest.with_records(ingest.classify_event_lines(fan_lines)).select(
-        "file_name", "line_no", "text", "outcome", "record"
+        "file_name",
+        "line_no",
+        F.when(F.col("outcome") == ingest.OUTCOME_INVALID, F.col("line")).alias("line"),
+        "text",
+        "outcome",
+        "kind",
+        "record",
     ).write.mode("errorifexists").parquet(staged_path)
     classified = spark.read.parquet(staged_path)
 
@@ -104,6 +111,11 @@ def run_selected_stages(
         return path
 
     if "raw" in selected:
+        # Lines that cannot be landed or cleaned are set aside beside the raw layer.
+        quarantine = os.path.join(out_root, "quarantine")
+        ingest.invalid_event_lines(classified).write.json(os.path.join(quarantine, "bad_json_lines"))
+        ingest.non_object_lines(classified).write.json(os.path.join(quarantine, "non_object_lines"))
+        ingest.bad_country_lines(split).write.json(os.path.join(quarantine, "bad_csv_rows"))
         sinks.write_json_text(ingest.valid_event_lines(classified), "line", target("raw_events"))
         report.rows["raw_events"] = int(counts["valid_lines"])
         raw_countries = ingest.country_rows(split).select(
@@ -120,6 +132,11 @@ def run_selected_stages(
             lookup = country_lookup_from_lines(country_lines)
             sinks.write_jsonl(enrich_with_location(cleaned, lookup), target("enriched_events"))
             report.rows["enriched_events"] = int(counts["kept_records"])
+    # The run's report sits next to its layers: rows per dataset and the counters.
+    spark.createDataFrame(
+        [(name, rows) for name, rows in report.rows.items()], "dataset string, rows bigint"
+    ).coalesce(1).write.json(os.path.join(out_root, "_report", "rows"))
+    spark.createDataFrame([report.counters]).coalesce(1).write.json(os.path.join(out_root, "_report", "counters"))
     return report
 
 
@@ -397,3 +414,25 @@ def run_files(
         out_root,
         stages,
     )
+
+
+def write_typed_layers(spark: SparkSession, events: DataFrame, country_lines: DataFrame, out_root: str) -> dict:
+    """Clean and enrich the typed event table and write both as Parquet tables.
+
+    Returns the rows written per table and ``device_other``, the rows the device filter
+    dropped: the input count (from file metadata) less the cleaned rows written.
+    """
+    cleaned_path = os.path.join(out_root, "clean", "cleaned_events")
+    enriched_path = os.path.join(out_root, "enrich", "enriched_events")
+    cleaned = clean_events(events)
+    cleaned.write.mode("errorifexists").parquet(cleaned_path)
+    written = spark.read.parquet(cleaned_path)
+    enrich_with_location(written, country_lookup_from_lines(country_lines)).write.mode("errorifexists").parquet(
+        enriched_path
+    )
+    cleaned_rows = written.count()
+    return {
+        "cleaned_events": cleaned_rows,
+        "enriched_events": spark.read.parquet(enriched_path).count(),
+        "device_other": events.count() - cleaned_rows,
+    }

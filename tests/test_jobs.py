@@ -117,3 +117,26 @@ def test_incremental_query_equals_full_landing(spark, small_dir):
     got = Counter(tuple(r) for r in jobs.incremental_raw_landing(spark, small_dir, runs=3, layer_dir=os.path.join(_new_dir(), "r")).collect())
     expected = Counter(tuple(r) for r in landing.land_raw_events(spark, small_dir).collect())
     assert got == expected
+
+
+def test_raw_stage_quarantines_and_reports(spark, small_dir):
+    out = _new_dir()
+    report = jobs.run_selected_stages(
+        spark, tables.fan_lines(spark, small_dir), tables.country_lines(spark, small_dir), out, ("raw",)
+    )
+    bad = spark.read.json(os.path.join(out, "quarantine", "bad_json_lines"))
+    assert bad.count() == report.counters["invalid_json"]
+    expected = {(r.file_name, r.line_no, r.line) for r in landing.quarantine_bad_json_lines(spark, small_dir).collect()}
+    assert {(r.file_name, r.line_no, r.line) for r in bad.collect()} == expected
+    assert spark.read.json(os.path.join(out, "quarantine", "bad_csv_rows")).count() == report.counters["bad_row_len"]
+    counters = spark.read.json(os.path.join(out, "_report", "counters")).first().asDict()
+    assert counters == report.counters
+
+
+def test_typed_layers(spark, small_dir):
+    counts = jobs.write_typed_layers(
+        spark, tables.fan_events(spark, small_dir), tables.country_lines(spark, small_dir), _new_dir()
+    )
+    cleaned = enrichment.clean_fan_events(spark, small_dir).count()
+    assert counts["cleaned_events"] == counts["enriched_events"] == cleaned
+    assert counts["device_other"] == tables.fan_events(spark, small_dir).count() - cleaned
