@@ -170,7 +170,10 @@ def running_aggregates(
         yield from _scan_partition(batches, spec, None, emit_rows=False)
 
     # One row per non-empty range: bounded by the partition count.
-    summary = sorted(ranged.mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["pid"])
+    needed = list(dict.fromkeys([*group_cols, order_col, *sums, *maxes]))
+    summary = sorted(
+        ranged.select(*needed).mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["pid"]
+    )
     carry_into: dict[int, dict] = {}
     previous = None
     for row in summary:
