@@ -20,13 +20,14 @@ from paddock.functions.text import country_key, device_is_excluded, norm_race
 from paddock.functions.timestamps import leading_date
 from paddock.operators import ingest
 from paddock.operators.clean import clean_events
-from paddock.operators.lookup import enrich_with_location, location_entries
+from paddock.operators.lookup import enrich_with_location, location_entries, lookup_unique_keys
 from paddock.operators.once import with_columns_once
 from paddock.plans import sql as _sql
 from paddock.plans.inputs import country_lookup, enriched_events
 from paddock.schemas import COUNTRY_COLUMNS, COUNTRY_DISPLAY_NAMES, ENRICHED_EVENT_SCHEMA, FAN_EVENT_SCHEMA
 from paddock.session import scratch_path
 from paddock.sources import sinks, tables
+from paddock.sources.text_files import read_text_lines
 
 STAGES = ("raw", "clean", "enrich")
 DATASET_LAYERS = {
@@ -142,8 +143,6 @@ def run_selected_stages(
 
 def country_lookup_from_lines(country_lines: DataFrame) -> DataFrame:
     """The country lookup built from raw country lines."""
-    from paddock.operators.lookup import lookup_unique_keys
-
     return lookup_unique_keys(ingest.country_rows(ingest.split_country_lines(country_lines)))
 
 
@@ -405,8 +404,6 @@ def run_files(
 ) -> RunReport:
     """Run the selected stages over raw files: JSON Lines event files and CSV country
     files, read line by line with their file names and line numbers."""
-    from paddock.sources.text_files import read_text_lines
-
     return run_selected_stages(
         spark,
         read_text_lines(spark, events_glob),

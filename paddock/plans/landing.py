@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 from paddock.functions.text import device_is_excluded, norm_race
 from paddock.functions.timestamps import is_standard_time, standard_time
 from paddock.operators import ingest
+from paddock.operators.clean import clean_events
+from paddock.operators.lookup import enrich_with_location
 from paddock.plans import sql as _sql
-from paddock.plans.inputs import classified_lines, parsed_country_rows
+from paddock.plans.inputs import classified_lines, country_lookup, parsed_country_rows
 from paddock.schemas import COUNTRY_COLUMNS, FAN_EVENT_COLUMNS
 from paddock.sources import tables
 
@@ -155,10 +157,6 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     All counts come from one pass over the classified lines; the enriched count is the
     row count of the enrichment itself, so a join that lost or duplicated events shows.
     """
-    from paddock.operators.clean import clean_events
-    from paddock.operators.lookup import enrich_with_location
-    from paddock.plans.inputs import country_lookup
-
     classified = ingest.with_records(classified_lines(spark, source_dir))
     outcome = F.col("outcome")
     is_object = outcome == ingest.OUTCOME_OBJECT
