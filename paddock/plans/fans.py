@@ -245,8 +245,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
     label changes. Lineage is cut with reliable checkpoints every few rounds.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select("node", F.col("node").alias("label"))
+    # Every round reads the edges and nodes: materialize them once, reliably.
+    both = (
+        edges.select("src", "dst")
+        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .checkpoint()
+    )
+    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     rounds = 0
     previous = None
     while True:
