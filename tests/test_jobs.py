@@ -140,3 +140,18 @@ def test_typed_layers(spark, small_dir):
     cleaned = enrichment.clean_fan_events(spark, small_dir).count()
     assert counts["cleaned_events"] == counts["enriched_events"] == cleaned
     assert counts["device_other"] == tables.fan_events(spark, small_dir).count() - cleaned
+
+
+def test_uncommitted_lookup_version_is_ignored(spark, small_dir):
+    table = os.path.join(_new_dir(), "lookup")
+    rows = enrichment.lookup_unique_keys(spark, small_dir)
+    dimension.upsert_country_lookup(spark, small_dir, table)
+    committed = dimension.committed_versions(spark, table)
+    # A merge that died before its commit marker: data files but no _SUCCESS.
+    broken = os.path.join(table, f"version={committed[-1] + 1}")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000.parquet"), "wb") as fh:
+        fh.write(b"not parquet")
+    assert dimension.committed_versions(spark, table) == committed
+    current = Counter(tuple(r) for r in dimension.read_lookup_table(spark, table).collect())
+    assert current == Counter(tuple(r) for r in rows.collect())
