@@ -65,7 +65,9 @@ def enrich_with_location(
     if entries.count() <= broadcast_max_keys:
         joined = keyed.join(F.broadcast(entries), keyed["_event_key"] == entries["_lookup_key"], "left")
         return joined.select(*event_columns, "LocationData")
-    salt = F.pmod(F.xxhash64(*event_columns), F.lit(salt_buckets))
+    # Every salt value has its own copy of each lookup row, so any salt finds its match;
+    # the row id spreads even exact repeats of one hot event over all buckets.
+    salt = F.pmod(F.xxhash64(*event_columns, F.monotonically_increasing_id()), F.lit(salt_buckets))
     salted_events = keyed.withColumn("_salt", salt)
     salted_entries = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     joined = salted_events.join(
