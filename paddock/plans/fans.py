@@ -113,9 +113,11 @@ def fan_sessions(spark: SparkSession, source_dir: str, gap_seconds: int = SESSIO
     rows = _fan_events(spark, source_dir).withColumn("_time", standard_time("Timestamp")).where(
         F.col("_time").isNotNull()
     )
+    # One point per (fan, time), carrying its races (at most one per race) through the scan.
     points = rows.groupBy("FanID", "_time").agg(
         F.count(F.lit(1)).alias("_events"),
         F.sum(SECONDS).alias("_secs"),
+        F.collect_set("RaceID").alias("_races"),
     )
     points = points.withColumn("_t", F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("_time")))
     sessioned = session_starts(points, ["FanID"], "_t", gap_seconds).withColumn(
@@ -127,13 +129,9 @@ def fan_sessions(spark: SparkSession, source_dir: str, gap_seconds: int = SESSIO
         F.sum("_events").cast("bigint").alias("events"),
         F.coalesce(F.sum("_secs"), F.lit(0)).cast("bigint").alias("seconds_watched"),
     )
-    # Distinct races per session: join each event to its session by (fan, time).
-    session_of_point = sessioned.select(F.col("FanID").alias("_fan"), F.col("_time").alias("_pt"), "_session")
     races = (
-        rows.where(F.col("RaceID").isNotNull())
-        .select("FanID", "_time", "RaceID")
-        .join(session_of_point, (F.col("FanID") == F.col("_fan")) & (F.col("_time") == F.col("_pt")))
-        .groupBy(F.col("_fan").alias("FanID"), "_session")
+        sessioned.select("FanID", "_session", F.explode("_races").alias("RaceID"))
+        .groupBy("FanID", "_session")
         .agg(F.count_distinct("RaceID").alias("races"))
     )
     return sessions.join(races, ["FanID", "_session"], "left").select(
