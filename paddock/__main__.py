@@ -1,6 +1,6 @@
 """Command line: run the landing, cleaning and enrichment stages over raw files.
 
-    spark-submit --py-files paddock.zip -m paddock \\
+    spark-submit --py-files paddock.zip paddock/__main__.py \\
         --events 'landing/events/*.json' --countries 'landing/countries/*.csv' \\
         --out layers/2026-10-31 --stages raw,clean,enrich
 
