@@ -155,3 +155,16 @@ def test_uncommitted_lookup_version_is_ignored(spark, small_dir):
     assert dimension.committed_versions(spark, table) == committed
     current = Counter(tuple(r) for r in dimension.read_lookup_table(spark, table).collect())
     assert current == Counter(tuple(r) for r in rows.collect())
+
+
+def test_enriched_layer_writes_explicit_nulls(spark, small_dir):
+    out = _new_dir()
+    report = jobs.run_selected_stages(
+        spark, tables.fan_lines(spark, small_dir), tables.country_lines(spark, small_dir), out, ("enrich",)
+    )
+    texts = [r.value for r in spark.read.text(report.paths["enriched_events"]).collect()]
+    assert len(texts) == report.rows["enriched_events"]
+    parsed = [json.loads(t) for t in texts]
+    assert all(list(p)[-1] == "LocationData" and len(p) == 9 for p in parsed)
+    misses = sum(1 for t in texts if '"LocationData":null' in t)
+    assert misses == sum(1 for p in parsed if p["LocationData"] is None) > 0
