@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.text import country_key
+from paddock.operators.broadcast import DEFAULT_BROADCAST_MAX_ROWS
 from paddock.schemas import LOCATION_FIELDS
 
 LOCATION_COLUMNS = [column for _, column in LOCATION_FIELDS]
 # Lookups up to this many keys are broadcast (a few hundred bytes per entry).
-DEFAULT_BROADCAST_MAX_KEYS = 200_000
+DEFAULT_BROADCAST_MAX_KEYS = DEFAULT_BROADCAST_MAX_ROWS
 # Salt buckets used for the shuffle join of a lookup too large to broadcast.
 DEFAULT_SALT_BUCKETS = 32
 

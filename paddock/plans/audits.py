@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from paddock.functions.text import country_key, device_is_excluded, norm_race, strip_ws
 from paddock.functions.timestamps import is_iso_time, is_standard_time
+from paddock.operators.broadcast import bounded_broadcast
 from paddock.plans import sql as _sql
 from paddock.plans.inputs import cleaned_events, country_lookup, parsed_country_rows
 from paddock.schemas import FAN_EVENT_FIELDS
@@ -128,8 +129,7 @@ def country_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     lookup = country_lookup(spark, source_dir).select(
         F.col("country_key").alias("_key"), F.col("Country").alias("matched_country")
     )
-    # The lookup has one row per dimension key: a bounded broadcast.
-    joined = keyed.join(F.broadcast(lookup), keyed["country_key"] == lookup["_key"], "left")
+    joined = keyed.join(bounded_broadcast(lookup), keyed["country_key"] == lookup["_key"], "left")
     return joined.select(
         "raw_country",
         "country_key",
@@ -269,8 +269,7 @@ def device_other_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     keyed = per_value.withColumn("_key", country_key(F.col("ViewerLocationCountry")))
     lookup = country_lookup(spark, source_dir).select(F.col("country_key").alias("_lookup_key"), "Country")
-    # The lookup has one row per dimension key: a bounded broadcast.
-    joined = keyed.join(F.broadcast(lookup), keyed["_key"] == lookup["_lookup_key"], "left")
+    joined = keyed.join(bounded_broadcast(lookup), keyed["_key"] == lookup["_lookup_key"], "left")
     return (
         joined.groupBy(F.col("Country").alias("country"))
         .agg(F.sum("events").cast("bigint").alias("events"), F.sum("excluded").cast("bigint").alias("excluded"))

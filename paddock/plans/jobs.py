@@ -20,6 +20,7 @@ from paddock.functions.text import country_key, device_is_excluded, norm_race
 from paddock.functions.timestamps import leading_date
 from paddock.operators import ingest
 from paddock.operators.clean import clean_events
+from paddock.operators.broadcast import bounded_broadcast
 from paddock.operators.lookup import enrich_with_location, location_entries, lookup_unique_keys
 from paddock.operators.once import with_columns_once
 from paddock.plans import sql as _sql
@@ -307,7 +308,9 @@ def open_schema_layers(classified: DataFrame, lookup: DataFrame) -> tuple[DataFr
     cleaned = cleaned_fields.select(to_record({"RaceID": F.col("_race")}).alias("record"))
     entries_lookup = location_entries(lookup).withColumnRenamed("country_key", "_lookup_key")
     keyed = cleaned_fields.withColumn("_event_key", country_key(F.col("country_text")))
-    joined = keyed.join(F.broadcast(entries_lookup), keyed["_event_key"] == entries_lookup["_lookup_key"], "left")
+    joined = keyed.join(
+        bounded_broadcast(entries_lookup), keyed["_event_key"] == entries_lookup["_lookup_key"], "left"
+    )
     enriched = joined.select(
         to_record(
             {"RaceID": F.col("_race"), "LocationData": F.to_variant_object(F.col("LocationData"))}
@@ -362,7 +365,7 @@ def read_landed(spark: SparkSession, layer_dir: str) -> DataFrame:
     """The committed raw layer: lines of batches named in the landing log."""
     log = spark.read.parquet(os.path.join(layer_dir, LANDED_LOG)).select("batch").distinct()
     data = spark.read.option("basePath", layer_dir).parquet(os.path.join(layer_dir, "batch=*"))
-    return data.join(F.broadcast(log), "batch", "left_semi").select("file_name", "line_no", "line")
+    return data.join(bounded_broadcast(log), "batch", "left_semi").select("file_name", "line_no", "line")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

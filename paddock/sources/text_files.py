@@ -34,6 +34,8 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         "lines_before",
         F.coalesce(F.sum("split_lines").over(by_offset.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
+    # One small row per file split (about one per 128 MB of input): bounded by the input
+    # size over the split size, and far cheaper to broadcast than to shuffle the lines.
     numbered = raw.join(F.broadcast(splits), ["file_path", "block_start"]).select(
         "file_name",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
