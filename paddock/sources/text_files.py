@@ -24,8 +24,8 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    # Splits of one file never share a task, so (file_path, block_start) identifies a
-    # run of consecutive rows whose row_id order is line order.
+    # A task reads each of its splits as one contiguous run of rows, so within
+    # (file_path, block_start) the row_id order is line order.
     splits = raw.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("split_lines"), F.min("row_id").alias("first_row_id")
     )
