@@ -123,25 +123,19 @@ def fan_sessions(spark: SparkSession, source_dir: str, gap_seconds: int = SESSIO
     sessioned = session_starts(points, ["FanID"], "_t", gap_seconds).withColumn(
         "_session", F.col("session_start").cast("bigint")
     ).drop("session_start")
-    sessions = sessioned.groupBy("FanID", "_session").agg(
+    # One aggregation over the scan's output: each point is repeated once per race it
+    # holds, and its events and seconds count only on the first repetition.
+    exploded = sessioned.select(
+        "FanID", "_session", "_time", "_events", "_secs", F.posexplode_outer("_races").alias("_pos", "_race")
+    )
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    return exploded.groupBy("FanID", "_session").agg(
         F.min("_time").alias("session_start"),
         F.max("_time").alias("session_end"),
-        F.sum("_events").cast("bigint").alias("events"),
-        F.coalesce(F.sum("_secs"), F.lit(0)).cast("bigint").alias("seconds_watched"),
-    )
-    races = (
-        sessioned.select("FanID", "_session", F.explode("_races").alias("RaceID"))
-        .groupBy("FanID", "_session")
-        .agg(F.count_distinct("RaceID").alias("races"))
-    )
-    return sessions.join(races, ["FanID", "_session"], "left").select(
-        "FanID",
-        "session_start",
-        "session_end",
-        "events",
-        "seconds_watched",
-        F.coalesce(F.col("races"), F.lit(0)).cast("bigint").alias("races"),
-    )
+        F.sum(F.when(first, F.col("_events"))).cast("bigint").alias("events"),
+        F.coalesce(F.sum(F.when(first, F.col("_secs"))), F.lit(0)).cast("bigint").alias("seconds_watched"),
+        F.count_distinct("_race").alias("races"),
+    ).drop("_session")
 
 
 def _qualified_fan_races(spark: SparkSession, source_dir: str) -> DataFrame:
