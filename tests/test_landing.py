@@ -112,3 +112,57 @@ def test_layer_reconciliation_laws_hold(spark, small_dir):
     assert all(r.holds for r in rows), rows
     counters = landing.quality_counters(spark, small_dir).first()
     assert rows[0].left == counters.lines
+
+
+def _standard(ts):
+    import datetime as dt
+    import re as _re
+
+    if not isinstance(ts, str) or not _re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", ts):
+        return None
+    try:
+        return dt.datetime.strptime(ts, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def test_file_landing_audit(spark, small_dir):
+    expected = {}
+    for r in _lines(spark, small_dir, "fan_lines"):
+        outcome, _, value = bf.classify(r.line)
+        row = expected.setdefault(r.file_name, {"lines": 0, "blank": 0, "invalid": 0, "non_object": 0, "objects": 0, "times": []})
+        row["lines"] += 1
+        row["objects" if outcome == "object" else outcome] += 1
+        if outcome == "object":
+            ts = bf.typed(value)["Timestamp"]
+            if _standard(ts):
+                row["times"].append(ts)
+    got = {r.file_name: r for r in landing.file_landing_audit(spark, small_dir).collect()}
+    assert set(got) == set(expected)
+    for name, e in expected.items():
+        g = got[name]
+        assert (g.lines, g.blank, g.invalid, g.non_object, g.objects) == (
+            e["lines"], e["blank"], e["invalid"], e["non_object"], e["objects"]
+        )
+        assert (g.min_event_time, g.max_event_time) == (
+            (min(e["times"]), max(e["times"])) if e["times"] else (None, None)
+        )
+
+
+def test_late_lines_by_race(spark, small_dir):
+    expected = {}
+    for r in _lines(spark, small_dir, "fan_lines"):
+        outcome, _, value = bf.classify(r.line)
+        if outcome != "object":
+            continue
+        t = bf.typed(value)
+        event_time = _standard(t["Timestamp"])
+        if event_time is None:
+            continue
+        lag = int((r.file_time - event_time).total_seconds())
+        row = expected.setdefault(bf.norm_race(t["RaceID"]), [0, None, 0])
+        row[0] += 1
+        row[1] = lag if row[1] is None else max(row[1], lag)
+        row[2] += lag > 3600
+    got = {r.race: [r.records, r.max_lag_seconds, r.late_records] for r in landing.late_lines_by_race(spark, small_dir).collect()}
+    assert got == expected
