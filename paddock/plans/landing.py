@@ -12,6 +12,7 @@ from paddock.functions.timestamps import is_standard_time, standard_time
 from paddock.operators import ingest
 from paddock.operators.clean import clean_events
 from paddock.operators.lookup import enrich_with_location
+from paddock.operators.running import running_aggregates
 from paddock.plans import sql as _sql
 from paddock.plans.inputs import classified_lines, country_lookup, parsed_country_rows
 from paddock.schemas import COUNTRY_COLUMNS, FAN_EVENT_COLUMNS
@@ -192,3 +193,34 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals.select(F.inline(laws)).select(
         "law", F.col("left").cast("bigint"), F.col("right").cast("bigint"), (F.col("left") == F.col("right")).alias("holds")
     )
+
+
+def watermark_drops_by_race(spark: SparkSession, source_dir: str, lateness_seconds: int = 3600) -> DataFrame:
+    """Per canonical race: records with a standard event time, and how many a watermark
+    with ``lateness_seconds`` of allowed lateness would drop, to size that allowance.
+
+    Files arrive in file_time order. When a file lands, the watermark is the largest event
+    time among files that landed strictly earlier, less the allowance; a record older than
+    the watermark of its file is dropped. The running maximum over arrival times comes
+    from range-partitioned scans, so the number of files does not meet in one task.
+    """
+    objects = ingest.with_records(
+        classified_lines(spark, source_dir).where(F.col("outcome") == ingest.OUTCOME_OBJECT)
+    )
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    timed = objects.select(
+        norm_race(F.col("record.RaceID")).alias("race"),
+        F.timestamp_diff("SECOND", epoch, standard_time(F.col("record.Timestamp"))).alias("_t"),
+        F.timestamp_diff("SECOND", epoch, F.col("file_time").cast("timestamp_ntz")).alias("_arrival"),
+    ).where(F.col("_t").isNotNull())
+    per_arrival = timed.groupBy("_arrival").agg(F.max("_t").alias("_latest")).withColumn("_all", F.lit(""))
+    marks = running_aggregates(per_arrival, ["_all"], "_arrival", maxes=["_latest"], exclusive=True).select(
+        "_arrival", (F.col("run__latest") - lateness_seconds).alias("_watermark")
+    )
+    judged = timed.join(marks, "_arrival")
+    dropped = F.coalesce(F.col("_t") < F.col("_watermark"), F.lit(False))
+    return (
+        judged.groupBy("race")
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if(dropped).alias("dropped"))
+        .withColumn("dropped_share", F.col("dropped") / F.col("records"))
+    )

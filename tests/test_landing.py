@@ -166,3 +166,31 @@ def test_late_lines_by_race(spark, small_dir):
         row[2] += lag > 3600
     got = {r.race: [r.records, r.max_lag_seconds, r.late_records] for r in landing.late_lines_by_race(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_watermark_drops_by_race(spark, small_dir):
+    timed = []
+    for r in _lines(spark, small_dir, "fan_lines"):
+        outcome, _, value = bf.classify(r.line)
+        if outcome != "object":
+            continue
+        t = bf.typed(value)
+        event_time = _standard(t["Timestamp"])
+        if event_time is not None:
+            timed.append((bf.norm_race(t["RaceID"]), event_time, r.file_time))
+    latest = {}
+    for _, event_time, arrival in timed:
+        latest[arrival] = max(latest.get(arrival, event_time), event_time)
+    watermark, running = {}, None
+    for arrival in sorted(latest):
+        watermark[arrival] = None if running is None else running.timestamp() - 3600
+        running = latest[arrival] if running is None else max(running, latest[arrival])
+    expected = {}
+    for race, event_time, arrival in timed:
+        row = expected.setdefault(race, [0, 0])
+        row[0] += 1
+        mark = watermark[arrival]
+        row[1] += mark is not None and event_time.timestamp() < mark
+    got = {r.race: [r.records, r.dropped] for r in landing.watermark_drops_by_race(spark, small_dir).collect()}
+    assert got == expected
+    assert sum(v[1] for v in expected.values()) > 0
