@@ -84,3 +84,34 @@ def test_run_from_raw_files(spark):
     assert enriched.RaceID == "cup25"
     assert enriched.LocationData.Capital == "Brasília"
     assert enriched.LocationData.Currency == "Real, Brazilian"
+
+
+def test_command_line_run(spark):
+    from paddock.__main__ import main
+
+    folder = tempfile.mkdtemp(prefix="paddock-cli-")
+    os.makedirs(os.path.join(folder, "events"))
+    os.makedirs(os.path.join(folder, "countries"))
+    # Events and a profile made up for the test.
+    _write(
+        os.path.join(folder, "events"),
+        "race11_fan_engagement-000.json",
+        ['{"FanID": "F9", "RaceID": "race_11", "ViewerLocationCountry": "Chile", "DeviceType": "Mobile"}', "[1, 2]"],
+    )
+    _write(
+        os.path.join(folder, "countries"),
+        "profiles.csv",
+        ["header", "Chile,Santiago,300,19.6,0.5,80,36.0,88.0,South America,Spanish,Chilean Peso"],
+    )
+    summary = main(
+        [
+            "--events", os.path.join(folder, "events", "*.json"),
+            "--countries", os.path.join(folder, "countries", "*.csv"),
+            "--out", os.path.join(folder, "out"),
+            "--stages", "raw,enrich",
+        ]
+    )
+    assert summary["rows"] == {"raw_events": 2, "raw_countries": 1, "enriched_events": 1}
+    assert summary["counters"]["non_object"] == 1
+    enriched = spark.read.json(summary["paths"]["enriched_events"]).first()
+    assert (enriched.RaceID, enriched.LocationData.Capital) == ("race11", "Santiago")
