@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -50,15 +51,34 @@ class WordTokenizer:
         """Per text, its ids as little-endian unsigned 32-bit numbers."""
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            new = [w for w in set(words) if w not in self._known]
+            new = {w for w in words if w not in self._known}
             if new:
                 if len(self._known) > CACHED_WORDS:
                     self._known.clear()
-                    new = list(set(words))
-                for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self._known[word] = b"".join([i.to_bytes(4, "little") for i in found.ids])
+                    new = set(words)
+                self._learn(new)
             yield b"".join(map(self._known.__getitem__, words))
 
+    def _learn(self, words: set[str]) -> None:
+        """Find the ids of words. An ASCII word has those of its lower-case form, and a comma or
+        full stop after a letter is a token of its own."""
+        parts = {w: self._parts(w) for w in words}
+        new = list({p for found in parts.values() for p in found if p not in self._known})
+        if new:
+            for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self._known[part] = array("I", found.ids).tobytes()
+        for word, found in parts.items():
+            self._known[word] = b"".join([self._known[p] for p in found])
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        if word.isascii():
+            if word[-1:] in (",", ".") and word[:-1].isalpha():
+                return word[:-1].lower(), word[-1]
+            if word.isalpha():
+                return (word.lower(),)
+        return (word,)
+
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str) -> DataFrame:
     """(_id, piece, start, length, ids_crc32) of each text's ids and closing id, cut where they
