@@ -34,7 +34,9 @@ MIN_RATE = 0.8
 MIN_EVIDENCE = 12.0
 PREFIXES = (4, 5, 6)
 FOLDS = 5
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+# Texts per numpy call: bounds a worker's memory.
+TEXTS_PER_CALL = 50
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 OTHER, EDGE = 26, 27
@@ -71,16 +73,10 @@ def letter_codes(text: str) -> np.ndarray:
     return codes
 
 
-def triple_counts(texts: Iterator[str]) -> np.ndarray:
+def triple_counts(text: str) -> np.ndarray:
     """How often each triple of character codes occurs."""
-    counts = np.zeros(SYMBOLS**3, dtype=np.int64)
-    for text in texts:
-        codes = np.concatenate([[EDGE, EDGE], letter_codes(text), [EDGE]])
-        triples = (codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:]
-        counts += np.bincount(triples, minlength=len(counts)) if len(triples) > 5000 else 0
-        if len(triples) <= 5000:
-            np.add.at(counts, triples, 1)
-    return counts
+    codes = np.concatenate([[EDGE, EDGE], letter_codes(text), [EDGE]])
+    return np.bincount((codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:], minlength=SYMBOLS**3)
 
 
 def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -92,7 +88,9 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(SYMBOLS**3, dtype=np.int64)
         for batch in batches:
-            counts += triple_counts([" ".join(t for t in batch["_text"] if t)])
+            texts = [t for t in batch["_text"] if t]
+            for at in range(0, len(texts), TEXTS_PER_CALL):
+                counts += triple_counts(" ".join(texts[at : at + TEXTS_PER_CALL]))
         found = np.flatnonzero(counts)
         yield pd.DataFrame({"triple": found, "n": counts[found]})
 
