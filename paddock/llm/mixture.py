@@ -120,7 +120,8 @@ def _taken(streams: DataFrame, slots: DataFrame) -> DataFrame:
     pieces = streams.where("size > 0").select("_row", "_source", "_start", "size", F.explode(blocks).alias("_index"))
     block_start = F.col("_index") * BLOCK_WORDS
     return (
-        pieces.join(slots, ["_source", "_index"])
+        # The slots grow with the corpus, though Spark estimates them by the few sources.
+        pieces.join(slots.hint("merge"), ["_source", "_index"])
         .select(
             "_row",
             "_pass",
