@@ -102,6 +102,8 @@ def search(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFra
         hits = (
             waiting.select("_query", "_bound", F.explode(_lookups(parts, radius)).alias("_look"))
             .select("_query", "_bound", "_look.*")
+            # Each query row becomes many lookups, more than Spark's estimate lets it broadcast.
+            .hint("merge")
             .join(postings, ["part", "value"])
             .where(_first_reached(parts, radius) & (distance <= F.col("_bound")))
             .select("_query", "code", "_copies", distance.alias("_distance"))
