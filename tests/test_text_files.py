@@ -59,11 +59,11 @@ def test_run_from_raw_files(spark):
     # Events and profiles made up for the test, with one malformed line and one bad row.
     _write(
         events,
-        "cup25_fan_engagement-000.json",
+        "regatta41_views.json",
         [
-            '{"FanID": "F1", "RaceID": "Cup 25", "ViewerLocationCountry": " brazil ", "DeviceType": "Tablet"}',
-            '{"FanID": "F2", "RaceID": "Cup 25", "ViewerLocationCountry": "Atlantis", "DeviceType": " Other "}',
-            '{"FanID": "F3", "RaceID": "Cup 25"',
+            '{"FanID": "F1", "RaceID": "Regatta 41", "ViewerLocationCountry": " norvania ", "DeviceType": "Tablet"}',
+            '{"FanID": "F2", "RaceID": "Regatta 41", "ViewerLocationCountry": "Atlantis", "DeviceType": " Other "}',
+            '{"FanID": "F3", "RaceID": "Regatta 41"',
             "",
         ],
     )
@@ -72,7 +72,7 @@ def test_run_from_raw_files(spark):
         "profiles.csv",
         [
             "Country,Capital,GDP,Population,Growth,Life,Age,Urban,Continent,Language,Currency",
-            'Brazil,Brasília,2332,216.4,0.4,76,34.0,88.0,South America,Portuguese,"Real, Brazilian"',
+            'Norvania,Brünholm,41,3.7,1.9,71,29.5,52.0,Westmark,Norvanic,"Krone, Norvanian"',
             "Short,row",
         ],
     )
@@ -81,9 +81,9 @@ def test_run_from_raw_files(spark):
     assert report.rows == {"raw_events": 2, "raw_countries": 1, "cleaned_events": 1, "enriched_events": 1}
     assert report.counters == {"invalid_json": 1, "non_object": 0, "device_other": 1, "bad_row_len": 1}
     enriched = spark.read.json(report.paths["enriched_events"]).first()
-    assert enriched.RaceID == "cup25"
-    assert enriched.LocationData.Capital == "Brasília"
-    assert enriched.LocationData.Currency == "Real, Brazilian"
+    assert enriched.RaceID == "regatta41"
+    assert enriched.LocationData.Capital == "Brünholm"
+    assert enriched.LocationData.Currency == "Krone, Norvanian"
 
 
 def test_command_line_run(spark):
@@ -95,13 +95,13 @@ def test_command_line_run(spark):
     # Events and a profile made up for the test.
     _write(
         os.path.join(folder, "events"),
-        "race11_fan_engagement-000.json",
-        ['{"FanID": "F9", "RaceID": "race_11", "ViewerLocationCountry": "Chile", "DeviceType": "Mobile"}', "[1, 2]"],
+        "sprint73_views.json",
+        ['{"FanID": "F9", "RaceID": "sprint_73", "ViewerLocationCountry": "Tarquay", "DeviceType": "Mobile"}', "[1, 2]"],
     )
     _write(
         os.path.join(folder, "countries"),
         "profiles.csv",
-        ["header", "Chile,Santiago,300,19.6,0.5,80,36.0,88.0,South America,Spanish,Chilean Peso"],
+        ["header", "Tarquay,Port Elm,77,8.1,2.2,69,27.0,61.0,Southreach,Tarquian,Tarq"],
     )
     summary = main(
         [
@@ -114,4 +114,4 @@ def test_command_line_run(spark):
     assert summary["rows"] == {"raw_events": 2, "raw_countries": 1, "enriched_events": 1}
     assert summary["counters"]["non_object"] == 1
     enriched = spark.read.json(summary["paths"]["enriched_events"]).first()
-    assert (enriched.RaceID, enriched.LocationData.Capital) == ("race11", "Santiago")
+    assert (enriched.RaceID, enriched.LocationData.Capital) == ("sprint73", "Port Elm")
