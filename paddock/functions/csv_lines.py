@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # with optional text after its closing quote, or an unquoted run without commas.
 CSV_FIELD = r',("(?:[^"]|"")*+(?:"[^,]*+)?|[^,]*+)'
 QUOTED_BODY = r'^"((?:[^"]|"")*+)'
-AFTER_CLOSING_QUOTE = r'^"(?:[^"]|"")*+"(.*)$'
+AFTER_CLOSING_QUOTE = r'(?s)^"(?:[^"]|"")*+"(.*)$'
 
 
 def csv_tokens(line: Column) -> Column:

@@ -28,6 +28,8 @@ STRICT_JSON_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
     "allowNonNumericNumbers": "true",
+    # A number may have any length.
+    "maxNumLen": str(2**31 - 1),
     "mode": "PERMISSIVE",
 }
 

@@ -197,3 +197,15 @@ def test_timestamps(spark, text, standard, iso, date):
         .first()
     )
     assert (bool(row["s"]), bool(row["i"]), row["d"]) == (standard, iso, date)
+
+
+def test_event_time_ends_with_its_text(spark):
+    # Made-up times: a trailing line break is not part of the standard form.
+    rows = [("2026-03-15 17:51:42",), ("2026-03-15 17:51:42\n",)]
+    got = spark.createDataFrame(rows, "t string").select(is_standard_time("t").alias("ok")).collect()
+    assert [r.ok for r in got] == [True, False]
+
+
+def test_long_number_is_json(spark):
+    text = '{"n": ' + "7" * 1200 + "}"
+    assert spark.createDataFrame([(text,)], "t string").select(is_one_json_value(F.col("t")).alias("ok")).first().ok
