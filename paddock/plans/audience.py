@@ -132,9 +132,11 @@ def top_countries_per_race(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_engagement_by_race(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events and seconds watched per race and clock hour of standard event times."""
     events = cleaned_events(spark, source_dir).withColumn("_time", standard_time("Timestamp"))
+    # Cut from the text: date_trunc would read the wall-clock time in the session's zone.
+    hour = F.concat(F.substring("Timestamp", 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
     return (
         events.where(F.col("_time").isNotNull())
-        .groupBy("RaceID", F.date_trunc("hour", F.col("_time")).cast("timestamp_ntz").alias("hour"))
+        .groupBy("RaceID", hour.alias("hour"))
         .agg(F.count(F.lit(1)).alias("events"), seconds_total().alias("seconds_watched"))
     )
 

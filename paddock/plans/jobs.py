@@ -169,17 +169,13 @@ def jsonl_roundtrip(spark: SparkSession, source_dir: str, folder: str | None = N
     return sinks.read_jsonl(spark, folder, FAN_EVENT_SCHEMA)
 
 
-# Partition folder values are bounded so that a pathological race name cannot exceed
-# file-system limits on a path component; longer names keep a prefix plus a hash.
-MAX_RACE_FOLDER_CHARS = 96
 NO_RACE = "__none__"
 
 
 def race_folder(race: Column) -> Column:
-    """Path-safe, one-to-one folder value of a canonical race."""
-    return F.when(
-        F.length(race) <= MAX_RACE_FOLDER_CHARS, race
-    ).otherwise(F.concat(F.substring(race, 1, 32), F.lit("~"), F.sha2(race, 256)))
+    """Folder value of a canonical race: its SHA-256, as a race's own name may be longer than a
+    path component or hold characters that are escaped in one."""
+    return F.sha2(race, 256)
 
 
 def write_partitioned_enriched(enriched: DataFrame, path: str) -> None:

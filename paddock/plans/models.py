@@ -30,7 +30,7 @@ CATEGORICAL = ["device", "country", "continent", "race", "band"]
 def _seconds_features(seconds: Column) -> list[Column]:
     clamped = F.greatest(F.coalesce(seconds, F.lit(0)), F.lit(0)).cast("double")
     return [
-        F.log1p(F.least(clamped, F.lit(1e7))).alias("log_seconds"),
+        F.log1p(clamped).alias("log_seconds"),
         seconds.isNull().cast("double").alias("seconds_missing"),
     ]
 
