@@ -58,10 +58,15 @@ def norm_race(c: Column | str) -> Column:
     return (
         F.when(c.isNull() | (c == ""), c)
         .when(letters != "", F.concat(F.lower(letters), digits))
-        .otherwise(F.regexp_replace(F.lower(c), RACE_FALLBACK_REMOVED, ""))
+        .otherwise(race_name(c))
     )
 
 
+def race_name(c: Column | str) -> Column:
+    """The value lower-cased with whitespace, ':', '_' and '-' removed."""
+    return F.regexp_replace(F.lower(_col(c)), RACE_FALLBACK_REMOVED, "")
+
+
 def country_key(c: Column | str) -> Column:
     """Join key of a country name: null -> '', strip, lower-case, collapse whitespace runs.
 

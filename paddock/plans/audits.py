@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.functions.text import country_key, device_is_excluded, norm_race, strip_ws
+from paddock.functions.text import country_key, device_is_excluded, norm_race, race_name, strip_ws
 from paddock.functions.timestamps import is_iso_time, is_standard_time
 from paddock.operators.broadcast import bounded_broadcast
 from paddock.plans import sql as _sql
@@ -50,6 +50,21 @@ def timestamp_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def race_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Race names that look different yet share one canonical ID, with their spellings and rows."""
+    spellings = (
+        tables.fan_events(spark, source_dir)
+        .where(F.col("RaceID").isNotNull())
+        .groupBy("RaceID")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    names = spellings.groupBy(norm_race("RaceID").alias("race_norm"), race_name("RaceID").alias("race_name")).agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("rows").alias("rows")
+    )
+    merged = names.groupBy("race_norm").agg(F.count(F.lit(1)).alias("names")).where("names > 1").drop("names")
+    return names.join(merged, "race_norm", "left_semi")
+
+
 def device_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw DeviceType value with its row count and whether the filter drops it."""
     counts = tables.fan_events(spark, source_dir).groupBy(F.col("DeviceType").alias("device_type")).agg(
