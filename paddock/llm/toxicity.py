@@ -247,9 +247,10 @@ def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> dict[str, floa
 
 
 def family(words: set[str]) -> int:
-    """A number that copies of a text share, near copies mostly: built from its three long
-    words with the smallest hashes."""
-    return zlib.crc32(repr(sorted(zlib.crc32(w.encode()) for w in words if len(w) > 7)[:3]).encode())
+    """A number that copies of a text share, near copies mostly: built from the three smallest
+    hashes of its long words, or of all its words when it has fewer long ones."""
+    long = [w for w in words if len(w) > 7]
+    return zlib.crc32(repr(sorted(zlib.crc32(w.encode()) for w in (long if len(long) > 2 else words))[:3]).encode())
 
 
 def toxicity_score(rates: dict[str, float], model: np.ndarray) -> Callable[[str], Column]:
