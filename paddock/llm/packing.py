@@ -11,6 +11,7 @@ one by its length and rank.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from array import array
 from bisect import bisect_left, insort
@@ -29,6 +30,8 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Word ids kept per worker, about 150 bytes each; the table starts anew when it is full.
 CACHED_WORDS = 1_000_000
+# ASCII punctuation without the apostrophe, which can begin a token such as 's.
+END_MARKS = string.punctuation.replace("'", "")
 PIECES = "_id long, piece int, start long, length long, ids_crc32 long"
 PLACEMENTS = "_length long, _first long, _count long, _per long, _sequence long, _offset long"
 
@@ -51,33 +54,36 @@ class WordTokenizer:
         """Per text, its ids as little-endian unsigned 32-bit numbers."""
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            new = {w for w in words if w not in self._known}
-            if new:
+            try:
+                ids = b"".join(map(self._known.__getitem__, words))
+            except KeyError:
                 if len(self._known) > CACHED_WORDS:
                     self._known.clear()
-                    new = set(words)
-                self._learn(new)
-            yield b"".join(map(self._known.__getitem__, words))
+                self._learn({w for w in words if w not in self._known})
+                ids = b"".join(map(self._known.__getitem__, words))
+            yield ids
 
     def _learn(self, words: set[str]) -> None:
-        """Find the ids of words. An ASCII word has those of its lower-case form, and a comma or
-        full stop after a letter is a token of its own."""
+        """Find the ids of words from those of their parts."""
         parts = {w: self._parts(w) for w in words}
         new = list({p for found in parts.values() for p in found if p not in self._known})
         if new:
             for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self._known[part] = array("I", found.ids).tobytes()
         for word, found in parts.items():
-            self._known[word] = b"".join([self._known[p] for p in found])
+            if len(found) > 1 or found[0] != word:
+                self._known[word] = b"".join([self._known[p] for p in found])
 
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:
-        if word.isascii():
-            if word[-1:] in (",", ".") and word[:-1].isalpha():
-                return word[:-1].lower(), word[-1]
-            if word.isalpha():
-                return (word.lower(),)
-        return (word,)
+        """Letters and the marks after them are tokenised apart, save for apostrophes. ASCII
+        letters have the ids of their lower-case form."""
+        letters = word.rstrip(END_MARKS)
+        if not letters.isalpha():
+            return (word,)
+        if letters.isascii():
+            letters = letters.lower()
+        return (letters, word[len(letters) :]) if len(letters) < len(word) else (letters,)
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str) -> DataFrame:
