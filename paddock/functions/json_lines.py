@@ -108,6 +108,12 @@ def has_nested_odd_number(text: Column) -> Column:
     return F.when(suspicious, outside_strings.rlike(ODD_NUMBER)).otherwise(F.lit(False))
 
 
+def value_of_type(value: Column, data_type: T.DataType) -> Column:
+    """A variant as bigint or boolean if it holds just that; null for any other value."""
+    name = data_type.simpleString()
+    return F.when(F.schema_of_variant(value) == name.upper(), F.try_variant_get(value, "$", name))
+
+
 def read_object(text: Column, value_type: T.DataType) -> Column:
     """Read a JSON object text into ``value_type``.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.functions.csv_lines import csv_field_count, csv_fields
 from paddock.functions.json_lines import (
@@ -19,9 +20,10 @@ from paddock.functions.json_lines import (
     parse_with_sentinel,
     read_object,
     value_kind,
+    value_of_type,
 )
 from paddock.operators.once import with_columns_once
-from paddock.schemas import COUNTRY_COLUMNS, FAN_EVENT_COLUMNS, FAN_EVENT_SCHEMA
+from paddock.schemas import COUNTRY_COLUMNS, FAN_EVENT_COLUMNS, FAN_EVENT_FIELDS, FAN_EVENT_VALUES_SCHEMA
 
 OUTCOME_BLANK = "blank"
 OUTCOME_INVALID = "invalid"
@@ -60,8 +62,13 @@ def classify_event_lines(lines: DataFrame) -> DataFrame:
 def with_records(classified: DataFrame) -> DataFrame:
     """Add ``record``, the eight typed event fields of each object line (null otherwise),
     read once per object."""
-    record = F.when(F.col("outcome") == OUTCOME_OBJECT, read_object(F.col("text"), FAN_EVENT_SCHEMA))
-    return with_columns_once(classified, record=record)
+    values = F.when(F.col("outcome") == OUTCOME_OBJECT, read_object(F.col("text"), FAN_EVENT_VALUES_SCHEMA))
+    typed = [
+        (F.col("_values")[name] if dtype == T.StringType() else value_of_type(F.col("_values")[name], dtype)).alias(name)
+        for name, dtype in FAN_EVENT_FIELDS
+    ]
+    record = F.when(F.col("_values").isNotNull(), F.struct(*typed))
+    return with_columns_once(classified, _values=values).withColumn("record", record).drop("_values")
 
 
 def valid_event_lines(classified: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def event_records(classified: DataFrame, keep_position: bool = False) -> DataFra
     position = ["file_name", "line_no"] if keep_position else []
     objects = classified.where(F.col("outcome") == OUTCOME_OBJECT)
     if "record" not in objects.columns:
-        objects = with_columns_once(objects, record=read_object(F.col("text"), FAN_EVENT_SCHEMA))
+        objects = with_records(objects)
     return objects.select(
         *position, *[F.col("record").getField(c).alias(c) for c in FAN_EVENT_COLUMNS]
     )

@@ -17,6 +17,11 @@ FAN_EVENT_FIELDS: list[tuple[str, T.DataType]] = [
 ]
 FAN_EVENT_COLUMNS: list[str] = [name for name, _ in FAN_EVENT_FIELDS]
 FAN_EVENT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in FAN_EVENT_FIELDS])
+# The same fields as first read: typed fields keep any JSON value, so that the last of
+# repeated keys counts even when its value has another type.
+FAN_EVENT_VALUES_SCHEMA = T.StructType(
+    [T.StructField(n, t if t == T.StringType() else T.VariantType(), True) for n, t in FAN_EVENT_FIELDS]
+)
 
 # Positional names of the 11 fields of a country profile CSV row, as used in DataFrames.
 COUNTRY_COLUMNS: list[str] = [

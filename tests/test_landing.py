@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 
+from paddock.operators import ingest
 from paddock.plans import enrichment, landing
 from tests import bruteforce as bf
 from tests.compare import assert_same, spark_rows
@@ -31,9 +32,10 @@ def test_line_outcomes_and_records(spark, small_dir):
 
     valid = landing.land_raw_events(spark, small_dir).collect()
     assert Counter((r.file_name, r.line_no) for r in valid) == expected_valid
+    source = {(r.file_name, r.line_no): bf.classify(r.line)[1] for r in raw}
     for r in valid:
-        # The kept text parses to the same value as the stripped line.
-        assert json.loads(r.line, parse_constant=lambda c: c) is not None or r.line == "null"
+        kept, original = (json.loads(t, parse_constant=str) for t in (r.line, source[r.file_name, r.line_no]))
+        assert kept == original
     _, invalid = spark_rows(landing.quarantine_bad_json_lines(spark, small_dir))
     assert_same(invalid, expected_invalid)
     _, non_object = spark_rows(landing.quarantine_non_object_lines(spark, small_dir))
@@ -194,3 +196,26 @@ def test_watermark_drops_by_race(spark, small_dir):
     got = {r.race: [r.records, r.dropped] for r in landing.watermark_drops_by_race(spark, small_dir).collect()}
     assert got == expected
     assert sum(v[1] for v in expected.values()) > 0
+
+
+def test_last_of_repeated_keys_counts(spark):
+    # Lines made up for the test.
+    lines = [
+        '{"EngagementMetric_secondswatched":5,"EngagementMetric_secondswatched":"x"}',
+        '{"EngagementMetric_secondswatched":"x","EngagementMetric_secondswatched":6}',
+        '{"PredictionClicked":true,"PredictionClicked":1,"MerchandisingClicked":null,"MerchandisingClicked":false}',
+        '{"EngagementMetric_secondswatched":5.0,"FanID":7}',
+        '{"EngagementMetric_secondswatched":9223372036854775808}',
+        '{"EngagementMetric_secondswatched":NaN,"PredictionClicked":true}',
+    ]
+    table = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string")
+    records = ingest.event_records(ingest.classify_event_lines(table), keep_position=True).orderBy("line_no").collect()
+    found = [(r.FanID, r.EngagementMetric_secondswatched, r.PredictionClicked, r.MerchandisingClicked) for r in records]
+    assert found == [
+        (None, None, None, None),
+        (None, 6, None, None),
+        (None, None, None, False),
+        ("7", None, None, None),
+        (None, None, None, None),
+        (None, None, True, None),
+    ]
