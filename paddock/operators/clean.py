@@ -9,13 +9,14 @@ from paddock.functions.text import device_is_excluded, norm_race
 from paddock.operators.once import replace_column_once
 
 
-def standardize_race_id(df: DataFrame, column: str = "RaceID") -> DataFrame:
+def standardize_race_id(df: DataFrame, column: str = "RaceID", filtered: bool = False) -> DataFrame:
     """Replace ``column`` with its canonical race ID, keeping its position.
 
-    The regular expressions run once per row even when later filters read the result;
-    filters on other columns still move below it.
+    Set ``filtered`` when later filters read the result: the regular expressions then run
+    once per row all the same. Without it, a job that never uses the column does not read it.
     """
-    return replace_column_once(df, column, norm_race(F.col(column)))
+    race = norm_race(F.col(column))
+    return replace_column_once(df, column, race) if filtered else df.withColumn(column, race)
 
 
 def exclude_device(
@@ -32,6 +33,6 @@ def exclude_device(
     return df.where(~excluded)
 
 
-def clean_events(df: DataFrame, observation: Observation | None = None) -> DataFrame:
+def clean_events(df: DataFrame, observation: Observation | None = None, race_filtered: bool = False) -> DataFrame:
     """The cleaning stage: canonical RaceID, then the device exclusion."""
-    return exclude_device(standardize_race_id(df), observation=observation)
+    return exclude_device(standardize_race_id(df, filtered=race_filtered), observation=observation)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from paddock.functions.timestamps import is_standard_time, standard_time
 from paddock.operators.running import running_aggregates, session_starts
+from paddock.operators.spread import scratch_table
 from paddock.plans import sql as _sql
 from paddock.plans.audience import SECONDS, seconds_total
 from paddock.plans.inputs import cleaned_events, enriched_events
@@ -26,8 +27,8 @@ SESSION_GAP_SECONDS = 1800
 EPOCH = "1970-01-01 00:00:00"
 
 
-def _fan_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaned_events(spark, source_dir).where(F.col("FanID").isNotNull())
+def _fan_events(spark: SparkSession, source_dir: str, race_filtered: bool = False) -> DataFrame:
+    return cleaned_events(spark, source_dir, race_filtered).where(F.col("FanID").isNotNull())
 
 
 def _race_fan_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,7 +78,10 @@ def fan_rank_in_race(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fan's dense rank, race size and percent rank within each race they watched."""
     totals = _race_fan_totals(spark, source_dir)
     ranks = descending_ranks(totals, "RaceID", "seconds_watched").withColumnRenamed("RaceID", "_race")
-    sizes = totals.groupBy("RaceID").agg(F.count(F.lit(1)).alias("fans_in_race")).withColumnRenamed("RaceID", "_race2")
+    # Written first, so that Spark knows the size and can broadcast it.
+    sizes = scratch_table(
+        totals.groupBy(F.col("RaceID").alias("_race2")).agg(F.count(F.lit(1)).alias("fans_in_race")), "race-sizes"
+    )
     joined = totals.join(
         ranks,
         totals["RaceID"].eqNullSafe(ranks["_race"]) & (totals["seconds_watched"] == ranks["seconds_watched"]),
@@ -139,7 +143,8 @@ def fan_sessions(spark: SparkSession, source_dir: str, gap_seconds: int = SESSIO
 
 
 def _qualified_fan_races(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _fan_events(spark, source_dir).where(F.col("RaceID").isNotNull() & (F.col("RaceID") != ""))
+    events = _fan_events(spark, source_dir, race_filtered=True)
+    return events.where(F.col("RaceID").isNotNull() & (F.col("RaceID") != ""))
 
 
 def first_race_per_fan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,12 +277,13 @@ def race_fan_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per race: the smallest race id of its community (races linked through shared
     fans) and the race's distinct fan count.
 
-    Two races share a component exactly when a path of shared fans links them, so the
-    fan-race graph reduces to the race-race graph of overlapping audiences.
+    Two races share a component exactly when a path of shared fans links them. Linking
+    each fan's races to the smallest of them keeps every such path.
     """
     fan_races = _qualified_fan_races(spark, source_dir).select("FanID", "RaceID").distinct()
     sizes = fan_races.groupBy("RaceID").agg(F.count(F.lit(1)).alias("fans"))
-    edges = race_pair_overlap(fan_races).select(F.col("race_a").alias("src"), F.col("race_b").alias("dst"))
+    first_race = F.min("RaceID").over(Window.partitionBy("FanID"))
+    edges = fan_races.select(first_race.alias("src"), F.col("RaceID").alias("dst")).where("src != dst").distinct()
     labels = connected_components(sizes.select(F.col("RaceID").alias("node")), edges)
     return sizes.join(labels.withColumnRenamed("node", "RaceID"), "RaceID").select(
         "RaceID", F.col("label").alias("component"), F.col("fans").cast("bigint")

@@ -25,9 +25,11 @@ def country_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return lookup_unique_keys(parsed_country_rows(spark, source_dir))
 
 
-def cleaned_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed event table after RaceID canonicalization and the device exclusion."""
-    return clean_events(tables.fan_events(spark, source_dir))
+def cleaned_events(spark: SparkSession, source_dir: str, race_filtered: bool = False) -> DataFrame:
+    """The typed event table after RaceID canonicalization and the device exclusion.
+
+    Set ``race_filtered`` when the report filters on RaceID."""
+    return clean_events(tables.fan_events(spark, source_dir), race_filtered=race_filtered)
 
 
 def enriched_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,3 +35,8 @@ def test_leaderboard_limits_rows_before_the_shuffle(small_dir, spark):
 def test_race_aggregate_is_partial_before_shuffle(small_dir, spark):
     plan = _plan(audience.engagement_by_race(spark, small_dir))
     assert "partial_count" in plan
+
+
+def test_unused_race_is_not_read(small_dir, spark):
+    for report in (audience.click_rates_by_device, audience.engagement_by_continent):
+        assert "RaceID" not in _plan(report(spark, small_dir))
