@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.running import running_aggregates
 from paddock.operators.sketches import heavy_hitters
+from paddock.operators.spread import scratch_table
 from paddock.plans.audience import SECONDS
 from paddock.plans.inputs import cleaned_events
 from paddock.schemas import FAN_EVENT_COLUMNS
@@ -56,11 +57,10 @@ def _hex_key(*cols) -> F.Column:
 
 def stratified_sample(df: DataFrame, stratum: str, fraction_percent: int, seed: int) -> DataFrame:
     """Exactly ceil(n * fraction_percent / 100) rows of each stratum, drawn uniformly
-    without replacement; the same rows for the same seed and the same input files.
+    without replacement; the same rows for the same seed, however the input is split.
 
-    Every row gets a 128-bit pseudo-random key from the seed, its content and its row id
-    (so repeated rows are drawn independently, without grouping them into one task), and
-    the rows with the smallest keys in their stratum are kept.
+    Repeated rows are counted, then numbered. Every row gets a 128-bit pseudo-random key
+    from the seed, its content and its copy number, and the rows with the smallest keys in their stratum are kept.
 
     Only candidates go through the exact ranking: rows whose key, read as a fraction of
     the key space, lies below a threshold set a few standard deviations above the
@@ -69,11 +69,13 @@ def stratified_sample(df: DataFrame, stratum: str, fraction_percent: int, seed:
     running counts, so a large stratum is spread over many tasks.
     """
     columns = [F.col(f"`{c}`") for c in df.columns]
-    keyed = df.withColumn("_row", F.monotonically_increasing_id()).withColumn(
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy"))
+    keyed = numbered.withColumn(
         "_key",
         F.concat(
-            _hex_key(F.lit(seed), F.col("_row"), *columns),
-            _hex_key(F.lit(seed + 1), F.col("_row"), *columns),
+            _hex_key(F.lit(seed), F.col("_copy"), *columns),
+            _hex_key(F.lit(seed + 1), F.col("_copy"), *columns),
         ),
     )
     # The key's first 52 bits as a uniform fraction in [0, 1).
@@ -83,6 +85,8 @@ def stratified_sample(df: DataFrame, stratum: str, fraction_percent: int, seed:
     sizes = sizes.withColumn("_k", wanted).withColumn(
         "_t", F.least(F.lit(1.0), (F.col("_k") + 4 * F.sqrt(F.col("_k")) + 16) / F.col("_n"))
     )
+    # Written first, so that Spark knows the size and can broadcast it.
+    sizes = scratch_table(sizes, "stratum-sizes")
     with_size = keyed.join(sizes, keyed[stratum].eqNullSafe(sizes["_stratum"])).drop("_stratum")
     candidates = with_size.where(F.col("_u") < F.col("_t")).persist()
     try:

@@ -61,3 +61,16 @@ def test_stratified_sample_is_exact_and_repeatable(spark, small_dir):
     assert not Counter(first) - population
     per_race = Counter(r[1] for r in first)
     assert per_race == Counter({race: math.ceil(n / 100) for race, n in sizes.items()})
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    # Made-up rows: a large stratum, a small one and a null one, with repeated rows.
+    rows = [("a" if i % 7 else None if i % 2 else "b", i // 3) for i in range(6000)]
+    table = spark.createDataFrame(rows, "race string, n long")
+    samples = [
+        Counter(map(tuple, approx.stratified_sample(table.repartition(parts), "race", 5, seed=3).collect()))
+        for parts in (1, 7)
+    ]
+    assert samples[0] == samples[1]
+    sizes = Counter(race for race, _ in rows)
+    assert Counter(race for race, _ in samples[0].elements()) == {r: math.ceil(n / 20) for r, n in sizes.items()}
