@@ -132,7 +132,9 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         ).cast("bigint").alias("blank"),
         F.count("value").cast("bigint").alias("distinct_values"),
     )
-    return profile
+    # An empty table still has its columns.
+    names = spark.createDataFrame([(name,) for name, _ in FAN_EVENT_FIELDS], "column_name string")
+    return names.join(profile, "column_name", "left").na.fill(0)
 
 
 def country_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:

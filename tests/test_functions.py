@@ -10,6 +10,7 @@ from paddock.functions.json_lines import is_one_json_value, read_object, value_k
 from paddock.functions.text import country_key, device_is_excluded, norm_race, strip_ws
 from paddock.functions.timestamps import is_iso_time, is_standard_time, leading_date
 from paddock.schemas import FAN_EVENT_SCHEMA
+from paddock.plans import audits
 
 RACE_CASES = [
     ("Cup 25", "cup25"),
@@ -209,3 +210,10 @@ def test_event_time_ends_with_its_text(spark):
 def test_long_number_is_json(spark):
     text = '{"n": ' + "7" * 1200 + "}"
     assert spark.createDataFrame([(text,)], "t string").select(is_one_json_value(F.col("t")).alias("ok")).first().ok
+
+
+def test_null_profile_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], FAN_EVENT_SCHEMA).write.parquet(str(tmp_path / "fan_events.parquet"))
+    rows = audits.null_profile(spark, str(tmp_path)).collect()
+    assert sorted(r.column_name for r in rows) == sorted(FAN_EVENT_SCHEMA.names)
+    assert all(tuple(r)[1:] == (0, 0, 0, 0, 0) for r in rows)
