@@ -353,7 +353,8 @@ def land_new_files(spark: SparkSession, offered_lines: DataFrame, layer_dir: str
     batch = uuid.uuid4().hex
     valid = ingest.valid_event_lines(ingest.classify_event_lines(offered))
     valid.write.mode("errorifexists").parquet(os.path.join(layer_dir, f"batch={batch}"))
-    new_files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(log_path)
+    # One file, so that readers see either all of the batch's names or none.
+    new_files.withColumn("batch", F.lit(batch)).repartition(1).write.mode("append").parquet(log_path)
     return batch
 
 

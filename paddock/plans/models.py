@@ -57,7 +57,9 @@ def _features(events: DataFrame, with_location: bool) -> DataFrame:
 def click_model(label: str) -> Pipeline:
     """One-hot encoded device, country, continent, race and watch band plus log seconds,
     fed to a regularized logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
@@ -65,7 +67,7 @@ def click_model(label: str) -> Pipeline:
         inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["log_seconds", "seconds_missing"], outputCol="features"
     )
     classifier = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, classifier])
+    return Pipeline(stages=[indexer, encoder, assembler, classifier])
 
 
 def train_and_score(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.spread import scratch_table
+
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read text files as (file_name, line_no, file_time, line), 1-based line numbers.
@@ -34,9 +36,9 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         "lines_before",
         F.coalesce(F.sum("split_lines").over(by_offset.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
-    # One small row per file split (about one per 128 MB of input): bounded by the input
-    # size over the split size, and far cheaper to broadcast than to shuffle the lines.
-    numbered = raw.join(F.broadcast(splits), ["file_path", "block_start"]).select(
+    # One small row per file split. Written first, so that Spark knows the size and
+    # broadcasts it unless very many files make it large.
+    numbered = raw.join(scratch_table(splits, "file-splits"), ["file_path", "block_start"]).select(
         "file_name",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
         F.col("file_time").cast("timestamp_ntz").alias("file_time"),
