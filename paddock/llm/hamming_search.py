@@ -32,9 +32,9 @@ def sign_code(vector: Column) -> Column:
 
 
 def segments(codes: int) -> list[tuple[int, int]]:
-    """(shift, width) of each segment; about log2 of the number of codes wide, so that a looked-up
-    value holds a few codes however many there are."""
-    number = max(1, min(16, round(BITS / math.log2(max(codes, 16)))))
+    """(shift, width) of each segment; at most log2 of the number of codes wide, so that most
+    looked-up values hold a code however many there are."""
+    number = min(16, math.ceil(BITS / math.log2(max(codes, 16))))
     edges = [BITS * i // number for i in range(number + 1)]
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
@@ -95,12 +95,15 @@ def search(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFra
     asked = queries.where("code IS NOT NULL")
     waiting = scratch_table(asked.select(F.col("code").alias("_query"), F.lit(BITS).alias("_bound")).distinct(), "queries")
     nearer = Window.partitionBy("_query").orderBy("_distance").rangeBetween(Window.unboundedPreceding, -1)
+    tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     finished = []
     best = codes.sparkSession.createDataFrame([], "_query long, code long, _copies int, _distance int")
     for radius in range(max(width for _, width in parts) + 1):
         distance = F.bit_count(F.col("_query").bitwiseXOR(F.col("code")))
         hits = (
-            waiting.select("_query", "_bound", F.explode(_lookups(parts, radius)).alias("_look"))
+            # A few queries in one file still make many lookups, so they are dealt to all tasks.
+            waiting.repartition(tasks, "_query")
+            .select("_query", "_bound", F.explode(_lookups(parts, radius)).alias("_look"))
             .select("_query", "_bound", "_look.*")
             # Each query row becomes many lookups, more than Spark's estimate lets it broadcast.
             .hint("merge")
