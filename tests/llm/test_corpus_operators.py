@@ -95,7 +95,8 @@ def test_packing_fits_and_rebuilds_documents(docs, nothing):
 
 def test_word_ids_equal_those_of_the_whole_text():
     tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
-    texts = ["It's a TEST, really.  Σας x́\n12.5", "", "<|endoftext|> a\x1cb"]
+    # Made-up texts: marks after letters, apostrophes, a special token.
+    texts = ["Été%%% dogs',. x's' won't!! a-- 12,3. --b ll'll.", "It's a TEST, really.  Σας x́\n12.5", "", "<|endoftext|> a\x1cb"]
     for text, ids in zip(texts, tokenizer(texts)):
         assert ids == b"".join(i.to_bytes(4, "little") for i in tokenizer._tokenizer.encode(text, add_special_tokens=False).ids)
 
