@@ -1,132 +1,73 @@
 """Running (prefix) sums and maxima per group, without gathering a group into one task.
 
-Spark's window functions put every row of a window partition into one task, so one
-hot key (a fan or race holding a large share of all rows) becomes one huge task. Here
-the rows are range-partitioned on (group, order), which splits a hot group across many
-tasks. Each task scans its sorted range with pandas; the values a group carries from
-earlier ranges are resolved from a per-range summary (one row per range, so its size
-is bounded by the partition count, not by the data) and fed into a second scan. The
-ranged rows are checkpointed once so that both scans see the same ranges.
-
-Input rows must be unique on (group columns, order column): pre-aggregate first, which
-also shrinks the data before the shuffle.
+Spark's window functions put every row of a window partition into one task, so one hot key
+(a fan or race holding a large share of all rows) becomes one huge task. Here the rows are
+range-partitioned on (group, order) and written once with the number of their range. Windows
+then run inside (group, range), and each group adds what its earlier ranges hold. A range
+continues at most one group of an earlier range, so there are fewer such carried rows than
+ranges, whatever the data, and they are broadcast.
+
+Input rows must be unique on (group columns, order column): pre-aggregate first, which also
+shrinks the data before the shuffle.
 """
 
 from __future__ import annotations
 
-import ast
-from dataclasses import dataclass
-
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from paddock.session import ensure_checkpoint_dir, ship_package
-
-@dataclass(frozen=True)
-class _Spec:
-    groups: tuple[str, ...]
-    sums: tuple[str, ...]
-    maxes: tuple[str, ...]
-    exclusive: bool
-
 
-def _group_frame(pdf: pd.DataFrame, groups: tuple[str, ...]) -> pd.DataFrame:
-    # Nulls compare equal to each other when deciding where a group starts.
-    return pdf[list(groups)].astype(object).where(pdf[list(groups)].notna(), "\x00<null>")
+from paddock.operators.spread import scratch_table
 
+RANGE = "_range"
 
-def _segments(pdf: pd.DataFrame, groups: tuple[str, ...]) -> np.ndarray:
-    keys = _group_frame(pdf, groups)
-    if len(keys) == 0:
-        return np.zeros(0, dtype=np.int64)
-    change = (keys != keys.shift(1)).any(axis=1).to_numpy()
-    change[0] = True
-    return np.cumsum(change) - 1
-
-
-def _key_of(pdf: pd.DataFrame, groups: tuple[str, ...], i: int) -> tuple:
-    return tuple(str(v) for v in _group_frame(pdf.iloc[[i]], groups).iloc[0].tolist())
-
-
-def _scan_partition(batches, spec: _Spec, carry_in: dict | None, emit_rows: bool):
-    """Scan one sorted range. Yields result rows, or one summary row when not emit_rows."""
-    carry_key = carry_in["key"] if carry_in else None
-    carry_sums = dict(carry_in["sums"]) if carry_in else {}
-    carry_maxes = dict(carry_in["maxes"]) if carry_in else {}
-    first_key = None
-    last_key = None
-    rows = 0
-    pid = TaskContext.get().partitionId()
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        seg = _segments(pdf, spec.groups)
-        first_batch_key = _key_of(pdf, spec.groups, 0)
-        if first_key is None:
-            first_key = first_batch_key
-        continues = carry_key is not None and first_batch_key == carry_key
-        in_first = seg == 0
-        out = pdf.copy() if emit_rows else None
-        for c in spec.sums:
-            vals = pd.to_numeric(pdf[c]).fillna(0)
-            run = vals.groupby(seg).cumsum()
-            if continues:
-                run = run + np.where(in_first, carry_sums.get(c, 0), 0)
-            if emit_rows:
-                out[f"run_{c}"] = (run - vals) if spec.exclusive else run
-            last_run = run.iloc[-1]
-            carry_sums[c] = last_run
-        for c in spec.maxes:
-            vals = pdf[c].astype("float64")
-            run = vals.groupby(seg).cummax().groupby(seg).ffill()
-            if continues and carry_maxes.get(c) is not None:
-                run = run.where(~in_first, np.fmax(run, carry_maxes[c]))
-            if emit_rows:
-                if spec.exclusive:
-                    prev = run.groupby(seg).shift(1)
-                    if continues and carry_maxes.get(c) is not None:
-                        first_pos = np.flatnonzero(in_first)[0]
-                        prev.iloc[first_pos] = carry_maxes[c]
-                    out[f"run_{c}"] = prev
-                else:
-                    out[f"run_{c}"] = run
-            last_max = run.iloc[-1]
-            carry_maxes[c] = None if pd.isna(last_max) else float(last_max)
-        last_key = _key_of(pdf, spec.groups, len(pdf) - 1)
-        carry_key = last_key
-        rows += len(pdf)
-        if emit_rows:
-            yield out
-    if not emit_rows and rows:
-        yield pd.DataFrame(
-            {
-                "pid": [pid],
-                "first_key": [repr(first_key)],
-                "last_key": [repr(last_key)],
-                "single": [first_key == last_key],
-                **{f"sum_{c}": [float(carry_sums.get(c, 0))] for c in spec.sums},
-                **{f"max_{c}": [carry_maxes.get(c)] for c in spec.maxes},
-            }
-        )
 
-
-def _ranged(df: DataFrame, keys: list, n: int) -> DataFrame:
-    """``df`` range-partitioned and sorted on ``keys``, checkpointed so every later scan
-    sees the same ranges."""
-    ensure_checkpoint_dir(df.sparkSession)
-    # The input is read twice (to sample range bounds, then to fill the ranges); keeping
-    # it cached meanwhile avoids computing it twice. A lost cache block is recomputed.
+def _ranged(df: DataFrame, group_cols: list[str], order_col: str, num_ranges: int | None) -> DataFrame:
+    """``df`` with the number of each row's range. Range bounds come from a sample, so the
+    table is written: every later read sees the same ranges."""
+    n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in [*group_cols, order_col]]
+    # The input is read twice, to sample the bounds and to fill the ranges.
     source = df.persist()
     try:
-        return source.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+        return scratch_table(source.repartitionByRange(n, *keys).withColumn(RANGE, F.spark_partition_id()), "ranges")
     finally:
         source.unpersist()
 
 
+def _running(
+    ranged: DataFrame, group_cols: list[str], order_col: str, sums: list[str], maxes: list[str], exclusive: bool
+) -> DataFrame:
+    """``ranged`` with ``run_<c>`` per summed or maximised column."""
+    inside = (
+        Window.partitionBy(*group_cols, RANGE)
+        .orderBy(F.col(order_col).asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+    )
+    earlier = Window.partitionBy(*group_cols).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    steps = [(c, F.sum) for c in sums] + [(c, F.max) for c in maxes]
+    carried = (
+        ranged.groupBy(*group_cols, RANGE)
+        .agg(F.count(F.lit(1)).alias("_rows"), *[step(c).alias(f"_all_{c}") for c, step in steps])
+        .select(
+            *[F.col(c).alias(f"_of_{c}") for c in group_cols],
+            F.col(RANGE).alias("_into"),
+            F.sum("_rows").over(earlier).alias("_rows_before"),
+            *[step(f"_all_{c}").over(earlier).alias(f"_before_{c}") for c, step in steps],
+        )
+        .where("_rows_before > 0")
+    )
+    own = ranged.select("*", *[step(c).over(inside).alias(f"_own_{c}") for c, step in steps])
+    same = F.col(RANGE) == F.col("_into")
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    zero = F.lit(0)
+    return own.join(F.broadcast(carried), same, "left").select(
+        *ranged.columns,
+        *[(F.coalesce(f"_own_{c}", zero) + F.coalesce(f"_before_{c}", zero)).alias(f"run_{c}") for c in sums],
+        *[F.greatest(f"_own_{c}", f"_before_{c}").alias(f"run_{c}") for c in maxes],
+    )
+
+
 def running_aggregates(
     df: DataFrame,
     group_cols: list[str],
@@ -140,131 +81,12 @@ def running_aggregates(
     the rows of the same group ordered by ``order_col`` ascending, up to and including the
     current row (or strictly before it when ``exclusive``).
 
-    Rows must be unique on (group_cols, order_col). Null group values form one group.
-    Running sums are doubles; exact for integer totals below 2**53.
+    Rows must be unique on (group_cols, order_col). Null group values form one group. Sums
+    skip nulls and are 0 without a value; sums of integers are exact. Maxima are null
+    without a value.
     """
-    sums = list(sums or [])
-    maxes = list(maxes or [])
-    spec = _Spec(tuple(group_cols), tuple(sums), tuple(maxes), exclusive)
-    spark = df.sparkSession
-    ship_package(spark)
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col(order_col).asc_nulls_first()]
-    # Range bounds come from a sample, so two executions of the same plan may split the
-    # rows differently; a reliable checkpoint fixes one split for both scans (and cuts
-    # the lineage, so a lost executor re-reads it instead of re-sampling).
-    ranged = _ranged(df, keys, n)
-
-    summary_schema = T.StructType(
-        [
-            T.StructField("pid", T.IntegerType()),
-            T.StructField("first_key", T.StringType()),
-            T.StructField("last_key", T.StringType()),
-            T.StructField("single", T.BooleanType()),
-        ]
-        + [T.StructField(f"sum_{c}", T.DoubleType()) for c in sums]
-        + [T.StructField(f"max_{c}", T.DoubleType()) for c in maxes]
-    )
-
-    def summarize(batches):
-        yield from _scan_partition(batches, spec, None, emit_rows=False)
-
-    # One row per non-empty range: bounded by the partition count.
-    needed = list(dict.fromkeys([*group_cols, order_col, *sums, *maxes]))
-    summary = sorted(
-        ranged.select(*needed).mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["pid"]
-    )
-    carry_into: dict[int, dict] = {}
-    previous = None
-    for row in summary:
-        pid = row["pid"]
-        if previous is not None and previous["carry_out"]["key"] == _text_key(row["first_key"]):
-            carry_into[pid] = previous["carry_out"]
-        own_sums = {c: row[f"sum_{c}"] or 0.0 for c in sums}
-        own_maxes = {c: row[f"max_{c}"] for c in maxes}
-        inherited = carry_into.get(pid) if row["single"] else None
-        if inherited is not None:
-            own_sums = {c: own_sums[c] + inherited["sums"].get(c, 0.0) for c in sums}
-            own_maxes = {
-                c: max([m for m in (own_maxes[c], inherited["maxes"].get(c)) if m is not None], default=None)
-                for c in maxes
-            }
-        carry_out = {"key": _text_key(row["last_key"]), "sums": own_sums, "maxes": own_maxes}
-        previous = {"carry_out": carry_out}
-
-    out_fields = list(df.schema.fields) + [
-        T.StructField(f"run_{c}", T.DoubleType()) for c in sums + maxes
-    ]
-    out_schema = T.StructType(out_fields)
-
-    def scan(batches):
-        pid = TaskContext.get().partitionId()
-        yield from _scan_partition(batches, spec, carry_into.get(pid), emit_rows=True)
-
-    return ranged.mapInPandas(scan, out_schema)
-
-
-def _text_key(text: str) -> tuple:
-    """Group key back from its summary text (the repr of a tuple of strings)."""
-    return tuple(ast.literal_eval(text))
-
-
-def _session_scan(batches, groups: tuple[str, ...], time_col: str, gap: float, carry_in: dict | None, emit_rows: bool):
-    """Scan one sorted range, marking session starts; see ``session_starts``."""
-    carry_key = carry_in["key"] if carry_in else None
-    carry_last = carry_in["last_t"] if carry_in else None
-    carry_start = carry_in["last_start"] if carry_in else None
-    first_key = first_t = last_key = last_t = None
-    internal_start = None
-    pid = TaskContext.get().partitionId()
-    seen_rows = 0
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        seg = _segments(pdf, groups)
-        key0 = _key_of(pdf, groups, 0)
-        t = pdf[time_col].astype("float64")
-        prev = t.groupby(seg).shift(1)
-        continues = carry_key is not None and key0 == carry_key
-        first_pos = 0
-        if continues and carry_last is not None:
-            prev.iloc[first_pos] = carry_last
-        is_start = prev.isna() | (t - prev > gap)
-        if seen_rows == 0 and not emit_rows:
-            # Without a carry the first row's status is unknown; it is settled on the driver.
-            is_start.iloc[0] = False
-        starts = t.where(is_start)
-        run_start = starts.groupby(seg).ffill()
-        if continues and carry_start is not None:
-            in_first = seg == 0
-            run_start = run_start.where(~(in_first & run_start.isna()), carry_start)
-        if first_key is None:
-            first_key, first_t = key0, float(t.iloc[0])
-        last_key, last_t = _key_of(pdf, groups, len(pdf) - 1), float(t.iloc[-1])
-        last_seg = seg == seg[-1]
-        last_group_starts = starts[last_seg].dropna()
-        if not continues or seg[-1] > 0:
-            internal_start = None
-        if len(last_group_starts):
-            internal_start = float(last_group_starts.iloc[-1])
-        carry_key, carry_last = last_key, last_t
-        carry_start = None if pd.isna(run_start.iloc[-1]) else float(run_start.iloc[-1])
-        seen_rows += len(pdf)
-        if emit_rows:
-            out = pdf.copy()
-            out["session_start"] = run_start
-            yield out
-    if not emit_rows and seen_rows:
-        yield pd.DataFrame(
-            {
-                "pid": [pid],
-                "first_key": [repr(first_key)],
-                "first_t": [first_t],
-                "last_key": [repr(last_key)],
-                "last_t": [last_t],
-                "internal_start": [internal_start],
-            }
-        )
+    ranged = _ranged(df, group_cols, order_col, num_ranges)
+    return _running(ranged, group_cols, order_col, list(sums or []), list(maxes or []), exclusive).drop(RANGE)
 
 
 def session_starts(
@@ -274,56 +96,14 @@ def session_starts(
     session being a maximal run of a group's rows (ordered by the numeric ``time_col``)
     in which each row comes at most ``gap`` after the previous one.
 
-    Rows must be unique on (group_cols, time_col). One pass of range-partitioned scans;
-    a session that crosses ranges is stitched through the per-range summary.
+    Rows must be unique on (group_cols, time_col). Times ascend within a group, so the
+    previous time and the latest start are both running maxima.
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    groups = tuple(group_cols)
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col(time_col).asc_nulls_first()]
-    ranged = _ranged(df, keys, n)
-    summary_schema = T.StructType(
-        [
-            T.StructField("pid", T.IntegerType()),
-            T.StructField("first_key", T.StringType()),
-            T.StructField("first_t", T.DoubleType()),
-            T.StructField("last_key", T.StringType()),
-            T.StructField("last_t", T.DoubleType()),
-            T.StructField("internal_start", T.DoubleType()),
-        ]
+    ranged = _ranged(df, group_cols, time_col, num_ranges)
+    previous = F.col(f"run_{time_col}")
+    opens = previous.isNull() | (F.col(time_col) - previous > gap)
+    marked = _running(ranged, group_cols, time_col, [], [time_col], exclusive=True).select(
+        *ranged.columns, F.when(opens, F.col(time_col)).alias("_start")
     )
-
-    def summarize(batches):
-        yield from _session_scan(batches, groups, time_col, gap, None, emit_rows=False)
-
-    summary = sorted(
-        ranged.select(*group_cols, time_col).mapInPandas(summarize, summary_schema).collect(),
-        key=lambda r: r["pid"],
-    )
-    carry_into: dict[int, dict] = {}
-    carry = None
-    for row in summary:
-        first_key = _text_key(row["first_key"])
-        same = carry is not None and carry["key"] == first_key
-        if same:
-            carry_into[row["pid"]] = carry
-        first_is_start = not same or row["first_t"] - carry["last_t"] > gap
-        single = row["first_key"] == row["last_key"]
-        # The last group's latest start: one found inside the range, else (the range
-        # holding one group only) the range's first row or the start carried into it.
-        if row["internal_start"] is not None:
-            last_start = row["internal_start"]
-        elif single:
-            last_start = row["first_t"] if first_is_start else carry["last_start"]
-        else:
-            last_start = None
-        carry = {"key": _text_key(row["last_key"]), "last_t": row["last_t"], "last_start": last_start}
-
-    out_schema = T.StructType(list(df.schema.fields) + [T.StructField("session_start", T.DoubleType())])
-
-    def scan(batches):
-        pid = TaskContext.get().partitionId()
-        yield from _session_scan(batches, groups, time_col, gap, carry_into.get(pid), emit_rows=True)
-
-    return ranged.mapInPandas(scan, out_schema)
+    started = _running(marked, group_cols, time_col, [], ["_start"], exclusive=False)
+    return started.select(*df.columns, F.col("run__start").alias("session_start"))

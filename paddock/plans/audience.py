@@ -195,7 +195,7 @@ def nearest_rank_percentiles(
     ceil(p * n), with p given in whole percent so the position is exact integer math.
 
     The values are first reduced to a (group, value, count) histogram; running counts
-    over it come from range-partitioned scans, so a hot group is split across tasks.
+    over it come from range-partitioned windows, so a hot group is split across tasks.
     """
     histogram = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_count"))
     running = running_aggregates(histogram, [group], value, sums=["_count"])

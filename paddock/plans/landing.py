@@ -202,7 +202,7 @@ def watermark_drops_by_race(spark: SparkSession, source_dir: str, lateness_secon
     Files arrive in file_time order. When a file lands, the watermark is the largest event
     time among files that landed strictly earlier, less the allowance; a record older than
     the watermark of its file is dropped. The running maximum over arrival times comes
-    from range-partitioned scans, so the number of files does not meet in one task.
+    from range-partitioned windows, so the number of files does not meet in one task.
     """
     objects = ingest.with_records(
         classified_lines(spark, source_dir).where(F.col("outcome") == ingest.OUTCOME_OBJECT)

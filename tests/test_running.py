@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import random
 
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from paddock.operators.running import running_aggregates
+from paddock.operators.running import running_aggregates, session_starts
 
 
 @pytest.mark.parametrize("exclusive", [False, True])
@@ -32,8 +32,6 @@ def test_running_sums_and_maxima(spark, exclusive):
 
 
 def test_sessions_across_ranges(spark):
-    from paddock.operators.running import session_starts
-
     rng = random.Random(11)
     rows = set()
     for g in ["hot"] * 3000 + [None] * 200 + [f"f{i}" for i in range(300)]:
@@ -49,3 +47,24 @@ def test_sessions_across_ranges(spark):
     merged = pdf.merge(out, on=["g", "t"], how="outer")
     assert len(merged) == len(pdf) == len(out)
     assert (merged["expected"] == merged["session_start"]).all()
+
+
+def test_sums_above_double_precision_stay_exact(spark):
+    rows = [("a", i, 2**55 + 1) for i in range(20)]
+    df = spark.createDataFrame(rows, "g string, t long, v long")
+    out = running_aggregates(df, ["g"], "t", sums=["v"], num_ranges=5).collect()
+    assert {r["t"]: r["run_v"] for r in out} == {i: (i + 1) * (2**55 + 1) for i in range(20)}
+
+
+def test_sessions_keep_late_years_and_empty_input(spark):
+    rows = [("a", 0, "1970-01-01 00:00:00"), ("a", 253402300799, "9999-12-31 23:59:59")]
+    df = spark.createDataFrame(rows, "g string, t long, text string").withColumn("time", F.expr("cast(text as timestamp_ntz)"))
+    out = session_starts(df, ["g"], "t", 1800, num_ranges=3)
+    assert sorted(r["session_start"] for r in out.select("session_start", F.col("time").cast("string")).collect()) == [0, 253402300799]
+    assert session_starts(df.where("t < 0"), ["g"], "t", 1800).count() == 0
+
+
+def test_running_sums_stay_in_the_jvm(spark):
+    df = spark.range(10).selectExpr("id % 2 AS g", "id AS t", "id AS v")
+    plan = running_aggregates(df, ["g"], "t", sums=["v"])._jdf.queryExecution().toString()
+    assert "Python" not in plan and "InPandas" not in plan
