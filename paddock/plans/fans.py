@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,7 +117,7 @@ def fan_sessions(spark: SparkSession, source_dir: str, gap_seconds: int = SESSIO
     rows = _fan_events(spark, source_dir).withColumn("_time", standard_time("Timestamp")).where(
         F.col("_time").isNotNull()
     )
-    # One point per (fan, time), carrying its races (at most one per race) through the scan.
+    # One point per (fan, time), with its races.
     points = rows.groupBy("FanID", "_time").agg(
         F.count(F.lit(1)).alias("_events"),
         F.sum(SECONDS).alias("_secs"),
@@ -127,7 +127,7 @@ def fan_sessions(spark: SparkSession, source_dir: str, gap_seconds: int = SESSIO
     sessioned = session_starts(points, ["FanID"], "_t", gap_seconds).withColumn(
         "_session", F.col("session_start").cast("bigint")
     ).drop("session_start")
-    # One aggregation over the scan's output: each point is repeated once per race it
+    # One aggregation over the points: each point is repeated once per race it
     # holds, and its events and seconds count only on the first repetition.
     exploded = sessioned.select(
         "FanID", "_session", "_time", "_events", "_secs", F.posexplode_outer("_races").alias("_pos", "_race")
@@ -158,6 +158,30 @@ def first_race_per_fan(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _month_number(month: str) -> Column:
+    """Months since year 0 of a 'YYYY-MM' text."""
+    return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+
+
+def monthly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the fans first seen in each month, how many have an event in each later month."""
+    active = (
+        _fan_events(spark, source_dir)
+        .where(is_standard_time("Timestamp"))
+        .select("FanID", F.substring("Timestamp", 1, 7).alias("month"))
+        .distinct()
+    )
+    # One row per fan and month, so a window holds no more rows than there are months.
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("FanID")))
+    counts = cohorts.groupBy(
+        "cohort_month", (_month_number("month") - _month_number("cohort_month")).alias("months_later")
+    ).agg(F.count(F.lit(1)).alias("active_fans"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_fans"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_fans", size).select(
+        "cohort_month", "months_later", "cohort_fans", "active_fans", (F.col("active_fans") / F.col("cohort_fans")).alias("retention")
+    )
+
+
 def repeat_fans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fans who watched at least two distinct races, with the race and event counts."""
     return (
@@ -359,6 +383,14 @@ SELECT FanID, min(Timestamp) AS first_seen, substr(min(Timestamp || RaceID), 20)
        count(DISTINCT RaceID) AS races_watched
 FROM ({_QUALIFIED}) WHERE {_STANDARD} IS NOT NULL GROUP BY FanID"""
 
+MONTHLY_RETENTION_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE},
+active AS (SELECT DISTINCT FanID, substr(Timestamp, 1, 7) AS month FROM ({_FAN_ROWS}) WHERE {_STANDARD} IS NOT NULL),
+firsts AS (SELECT FanID, min(month) AS cohort_month FROM active GROUP BY FanID),
+sizes AS (SELECT cohort_month, count(*) AS cohort_fans FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', (cohort_month || '-01')::DATE, (month || '-01')::DATE)::INTEGER AS months_later,
+       cohort_fans, count(*) AS active_fans, count(*) / cohort_fans AS retention
+FROM active JOIN firsts USING (FanID) JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_later, cohort_fans"""
+
 REPEAT_FANS_SQL = f"""WITH {_sql.CLEANED_EVENTS_CTE}
 SELECT FanID, count(DISTINCT RaceID) AS races, count(*) AS events
 FROM ({_QUALIFIED}) GROUP BY FanID HAVING count(DISTINCT RaceID) >= 2"""

@@ -35,6 +35,7 @@ CASES = {
     "fan_cumulative_watch": (fans.fan_cumulative_watch, fans.FAN_CUMULATIVE_WATCH_SQL),
     "fan_sessions": (fans.fan_sessions, fans.FAN_SESSIONS_SQL),
     "first_race_per_fan": (fans.first_race_per_fan, fans.FIRST_RACE_PER_FAN_SQL),
+    "monthly_retention": (fans.monthly_retention, fans.MONTHLY_RETENTION_SQL),
     "repeat_fans": (fans.repeat_fans, fans.REPEAT_FANS_SQL),
     "race_audience_overlap": (fans.race_audience_overlap, fans.RACE_AUDIENCE_OVERLAP_SQL),
     "race_fan_components": (fans.race_fan_components, fans.RACE_FAN_COMPONENTS_SQL),
