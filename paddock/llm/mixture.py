@@ -24,7 +24,7 @@ BLOCK_WORDS = 2048
 SLOTS_PER_SHARD = 4096
 SLOTS_PER_CHUNK = 1024
 # A prime above any block count: its multiples visit every index of a smaller range once.
-STRIDE = 1_000_003_999_999
+STRIDE = 1_000_000_000_039
 SEED = 17
 
 
@@ -64,6 +64,12 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
+def block_index(at: Column, blocks: Column) -> Column:
+    """The block that slot ``at`` of a pass takes: a permutation of 0 to ``blocks`` - 1 with the last in its place."""
+    stride = F.lit(STRIDE) % blocks
+    return F.pmod(at * stride + stride - 1, blocks)
+
+
 def _slots(targets: DataFrame) -> DataFrame:
     """One row per slot of the mix: (_source, _index, _words, _pass, _shard).
 
@@ -90,11 +96,10 @@ def _slots(targets: DataFrame) -> DataFrame:
         )))
     )
     at = F.col("_slot") % F.col("_blocks")
-    stride = F.lit(STRIDE) % F.col("_blocks")
     return (
         numbered.withColumn("_pass", F.expr("_slot DIV _blocks"))
         .withColumn("_at", at)
-        .withColumn("_index", F.pmod(at * stride + stride - 1, F.col("_blocks")))
+        .withColumn("_index", block_index(at, F.col("_blocks")))
         .withColumn("_left", F.least(F.col("_take") - F.col("_pass") * F.col("_size"), F.col("_size")) - F.col("_at") * BLOCK_WORDS)
         .select(
             "_source",

@@ -67,6 +67,14 @@ def test_shards_are_minimax_and_gapless(docs, nothing):
     assert sharding.shard_texts(nothing).count() == 0
 
 
+def test_mix_visits_every_block(spark):
+    counts = [*range(1, 200), 751, 790, 1669, 10099]
+    sizes = spark.createDataFrame([(n,) for n in counts], "blocks long")
+    slots = sizes.select("blocks", F.explode(F.expr("sequence(0, blocks - 1)")).alias("at"))
+    got = slots.groupBy("blocks").agg(F.count_distinct(mixture.block_index(F.col("at"), F.col("blocks"))).alias("n")).collect()
+    assert {r.blocks: r.n for r in got} == {n: n for n in counts}
+
+
 def test_mix_meets_its_targets(docs, nothing):
     rows = mixture.mix_report(docs).collect()
     source = {i: s for i, _, s, *_ in _rows()}
