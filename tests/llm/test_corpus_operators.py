@@ -67,6 +67,25 @@ def test_shards_are_minimax_and_gapless(docs, nothing):
     assert sharding.shard_texts(nothing).count() == 0
 
 
+def test_large_groups_leave_no_shard_empty(spark):
+    rng = random.Random(4)
+    for large in ([], [3000], [3000, 900, 400]):
+        sizes = [rng.randrange(1, 9) for _ in range(1200)] + large
+        rng.shuffle(sizes)
+        alone, cuts = sharding.place_groups(sizes, 40)
+        assert sorted(sizes[i] for i in alone) == sorted(large)
+        bounds = [*cuts, len(sizes)]
+        loads = [sum(sizes[i] for i in range(a, b) if i not in alone) for a, b in zip(bounds, bounds[1:])]
+        assert len(loads) + len(alone) == 40
+        assert max(loads) - min(loads) <= 16
+    # With the 7 apart, one of the other two shards would hold 9.
+    assert sharding.place_groups([1, 7, 3, 5, 4], 3) == ([], [0, 2, 4])
+    copies = spark.range(600).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'copy', CAST(id AS STRING)) AS text")
+    rows = sharding.shard_texts(copies, shards=10).collect()
+    assert {r.shard for r in rows} == set(range(10))
+    assert len({r.shard for r in rows if r.doc_id % 3 == 0}) == 1
+
+
 def test_mix_visits_every_block(spark):
     counts = [*range(1, 200), 751, 790, 1669, 10099]
     sizes = spark.createDataFrame([(n,) for n in counts], "blocks long")
