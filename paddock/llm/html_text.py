@@ -36,20 +36,28 @@ TOKEN = re.compile(
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+INVISIBLE = re.compile(r"display\s*:\s*none", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Elements that are never part of an article, and names of such parts in class, id and role.
-OUTSIDE = frozenset("head nav footer aside form button select menu dialog object audio video canvas map".split())
-OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
-    r"gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|promotion|related|replies|respond|search|share|"
-    r"sharing|sidebar|signup|site-header|skip|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+# Elements that are never part of an article. A name in class, id or role tells such a part when
+# all of its words are among OUTSIDE_WORDS and PART_WORDS, with one of the former at least.
+OUTSIDE = frozenset("head nav footer aside button select menu dialog object audio video canvas map".split())
+OUTSIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement adsense banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent "
+    "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice popup promo promotion related replies respond search "
+    "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+PART_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content footer form group header icons inner item items left link links list "
+    "main media page post posts primary right secondary section site stories to top wrap wrapper".split()
+)
+OUTSIDE_NAMES = frozenset(["site-header", "page-header"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The number of all containers that cannot hold the article; others have their own.
+NEVER = 0
 ARTICLE, MAIN = "article", "main"
 
 
@@ -57,22 +65,32 @@ def _hash(*parts: str) -> int:
     return int.from_bytes(blake2b("\x00".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def blocks(html: str) -> Iterator[tuple[str, str, bool, str, bool]]:
+def names_outside(name: str) -> bool:
+    """Whether a class, id or role names a menu, a footer or the like."""
+    words = re.split(r"[_-]+", name.lower().strip("_-"))
+    return name.lower() in OUTSIDE_NAMES or (
+        any(w in OUTSIDE_WORDS for w in words) and all(w in OUTSIDE_WORDS or w in PART_WORDS for w in words)
+    )
+
+
+def blocks(html: str) -> Iterator[tuple[str, str, tuple[int, ...], str, bool]]:
     """A page's tags and blocks of text in order: (path, text, outside, region, linked).
 
-    A tag has no text. ``outside`` tells that the block is in a menu, footer or the like,
+    A tag has no text. ``outside`` has the menus, footers and the like around the block:
+    ``NEVER``, or the number of a container that may still hold the article, below 0 for a form.
     ``region`` is the article or main element around it, if any, and ``linked`` that all of its
     text is in links.
     """
-    stack: list[tuple[str, bool, str]] = []
+    stack: list[tuple[str, tuple[int, ...], str]] = []
+    containers = 0
     text: list[str] = []
     plain = False
     position = 0
 
-    def state() -> tuple[str, bool, str]:
-        return "/".join(s[0] for s in stack if s[0] not in INLINE), bool(stack) and stack[-1][1], stack[-1][2] if stack else ""
+    def state() -> tuple[str, tuple[int, ...], str]:
+        return "/".join(s[0] for s in stack if s[0] not in INLINE), stack[-1][1] if stack else (), stack[-1][2] if stack else ""
 
-    def flush() -> Iterator[tuple[str, str, bool, str, bool]]:
+    def flush() -> Iterator[tuple[str, str, tuple[int, ...], str, bool]]:
         nonlocal plain
         found = " ".join(unescape("".join(text)).split())
         if found:
@@ -103,14 +121,19 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, str, bool]]:
                 # An open paragraph or item ends where the next begins; inline tags end with it.
                 while stack and (stack[-1][0] in INLINE or stack[-1][0] == tag and tag in ("p", "li", "dt", "dd", "option", "tr", "td")  or stack[-1][0] == "p"):
                     stack.pop()
-            outside, region = (stack[-1][1], stack[-1][2]) if stack else (False, "")
-            attributes = token["attributes"]
-            names = " ".join(n.strip("\"'") for n in NAMES.findall(attributes)) if attributes else ""
-            outside = outside or tag in OUTSIDE or (tag == "header" and region != ARTICLE)
-            if names and tag not in ("html", "body", ARTICLE, MAIN):
-                outside = outside or bool(OUTSIDE_NAMES.search(names))
-            outside = outside or bool(attributes and HIDDEN.search(attributes))
-            if tag in (ARTICLE, MAIN) or re.search(r"(?:^|\s)main(?:$|\s)", names):
+            outside, region = (stack[-1][1], stack[-1][2]) if stack else ((), "")
+            attributes = {n.lower(): v.strip("\"'") for n, v in ATTRIBUTE.findall(token["attributes"])} if token["attributes"] else {}
+            names = f"{attributes.get('class', '')} {attributes.get('role', '')}".split()
+            if not region and tag not in HEADINGS:
+                # In an article, and on headings, ids are anchors made from the heading's words.
+                names += attributes.get("id", "").split()
+            hidden = "hidden" in attributes or INVISIBLE.search(attributes.get("style", ""))
+            if hidden or tag in OUTSIDE or (tag == "header" and region != ARTICLE):
+                outside = (*outside, NEVER)
+            elif tag == "form" or (tag not in ("html", "body", ARTICLE, MAIN) and any(map(names_outside, names))):
+                containers += 1
+                outside = (*outside, -containers if tag == "form" else containers)
+            if tag in (ARTICLE, MAIN) or "main" in names:
                 region = ARTICLE if ARTICLE in (tag, region) else MAIN
             stack.append((tag, outside, region))
             if tag not in INLINE:
@@ -120,9 +143,24 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, str, bool]]:
     yield from flush()
 
 
+def holders(found: list[tuple[str, str, tuple[int, ...], str, bool]]) -> set[int]:
+    """The containers around the first article, or else main element; without any, forms with most of the text."""
+    for wanted in (ARTICLE, MAIN):
+        for _, text, outside, region, _ in found:
+            if not text and region == wanted and NEVER not in outside:
+                return set(outside)
+    sizes: Counter[int] = Counter()
+    for _, text, outside, _, _ in found:
+        if NEVER not in outside:
+            sizes.update(dict.fromkeys((NEVER, *outside), len(text)))
+    return {c for c, size in sizes.items() if c < 0 and size * 2 > sizes[NEVER]}
+
+
 def main_text(html: str, template: set[int]) -> str:
     """The page's article: blocks in its slots, joined by line breaks."""
-    found = [b for b in blocks(html) if b[1] and not b[2]]
+    found = list(blocks(html))
+    around = holders(found)
+    found = [b for b in found if b[1] and around.issuperset(b[2])]
     for region in (ARTICLE, MAIN):
         inside = [text for _, text, _, where, _ in found if where == region]
         if inside:

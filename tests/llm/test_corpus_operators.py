@@ -179,6 +179,14 @@ def test_article_text(spark):
     assert {r.page_id: r.text for r in got} == {1: "Head\nOne & two three\nfour", 2: "", 3: "plain text"}
 
 
+def test_article_text_stays_in_named_parts():
+    # Invented pages; names and wrappers that only look like those of menus and forms.
+    text = "<h2 id='related-work'>Work</h2><section id='social-impact'><p>Impact</p></section><p class='overflow-hidden' aria-hidden='false'>Shown</p>"
+    rest = "<div class='related-posts'>More</div><p hidden>No</p><p style='display: none'>No</p><form>Mail</form>"
+    for around in ("{}", "<article>{}</article>", "<form><div>{}</div></form>", "<form class='search'><main>{}</main></form>"):
+        assert html_text.main_text(f"<body>{around.format(text + rest)}</body>", set()) == "Work\nImpact\nShown"
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     # Invented texts; "grumblewort" stands for an insult.
     rng = random.Random(5)
