@@ -1,18 +1,19 @@
 """Main text of web pages, by deducing the template that pages of a host share.
 
 A page is a sequence of tokens: its tags, each with the tags around it, and its blocks of text.
-Tokens with the same number of occurrences in every page of a host form an equivalence class. A
-class is valid when it is large and most pages have it; the valid classes, nested by the tags
-around them, make up the host's template. What is left of a page are the template's slots. The
-main text is in the slots of the article, or, where a page marks none, in all slots outside
-parts such as menus and footers.
+Tokens with the same number of occurrences in every page of a host form an equivalence class. The
+tokens of a class that lie in one slot of the classes around them, the page itself outermost, are
+a valid class when they are many and most pages have them. The valid classes, nested in this way,
+make up the host's template. What lies between its tokens in a page are the page's slots. The main
+text is in the slots inside the article, or, where a page marks none, in all slots outside parts
+such as menus and footers.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from html import unescape
 
@@ -157,15 +158,53 @@ def holders(found: list[tuple[str, str, tuple[int, ...], str, bool]]) -> set[int
 
 
 def main_text(html: str, template: set[int]) -> str:
-    """The page's article: blocks in its slots, joined by line breaks."""
+    """The page's article: the blocks in its slots, joined by line breaks.
+
+    Where the template leaves no slot in an article, as on a host with copies of one page, the
+    article itself is the text.
+    """
     found = list(blocks(html))
     around = holders(found)
-    found = [b for b in found if b[1] and around.issuperset(b[2])]
+    inside = [(b, _hash(b[0], b[1]) not in template) for b in found if b[1] and around.issuperset(b[2])]
     for region in (ARTICLE, MAIN):
-        inside = [text for _, text, _, where, _ in found if where == region]
-        if inside:
-            return "\n".join(inside)
-    return "\n".join(text for path, text, _, _, linked in found if not linked and _hash(path, text) not in template)
+        texts = [(b[1], free) for b, free in inside if b[3] == region]
+        if texts:
+            return "\n".join([text for text, free in texts if free] or [text for text, _ in texts])
+    return "\n".join(b[1] for b, free in inside if free and not b[4])
+
+
+def nest(tokens: Iterable[int], parents: Iterable[int], vectors: Iterable[int]) -> list[int]:
+    """The tokens of a host's template, from its frequent tokens, the tags around them and their occurrences.
+
+    Token 0 is the page. A tag is at least as frequent as what is in it, so every chain of
+    parents leads there.
+    """
+    parent = dict(zip(tokens, parents))
+    classes: dict[int, list[int]] = {}
+    for token, vector in zip(parent, vectors):
+        classes.setdefault(vector, []).append(token)
+    depth = {0: 0}
+    for token in parent:
+        chain = []
+        while token not in depth:
+            chain.append(token)
+            token = parent.get(token, 0)
+        for above, step in enumerate(reversed(chain), depth[token] + 1):
+            depth[step] = above
+    template: set[int] = {0}
+    # Outer classes first, the page's own before all.
+    for members in sorted(classes.values(), key=lambda c: (min(depth[t] for t in c), min(c))):
+        own = set(members)
+        slots: dict[int, list[int]] = {}
+        for token in members:
+            slot = parent.get(token, 0)
+            while slot not in template and slot:
+                slot = parent.get(slot, 0)
+            slots.setdefault(0 if 0 in own else slot, []).append(token)
+        for part in slots.values():
+            if len(part) >= MIN_TOKENS:
+                template.update(part)
+    return sorted(template - {0})
 
 
 def host(url: Column) -> Column:
@@ -174,7 +213,7 @@ def host(url: Column) -> Column:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(_of, _template): per host, the hashes of the tokens in its valid classes.
+    """(_of, _template): per host, the hashes of the tokens in its nested valid classes.
 
     A token's occurrences in all pages of a host are folded into one number, the XOR of a hash
     of page and count, so equal vectors are found by grouping, however many pages a host has. A
@@ -185,30 +224,38 @@ def templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             found: dict[tuple[str, int], list[int]] = {}
             for page, where, html in zip(batch["_page"], batch["_host"], batch["_html"]):
-                tokens = Counter(_hash(path, text) for path, text, *_ in blocks(html))
-                tokens[0] = 1
-                for token, times in tokens.items():
-                    entry = found.setdefault((where, token), [0, 0])
+                tokens = Counter((path, text) for path, text, *_ in blocks(html))
+                hashes = {0: (1, 0)}
+                for (path, text), times in tokens.items():
+                    above = path if text else path.rpartition("/")[0]
+                    hashes[_hash(path, text)] = (times, _hash(above, "") if above else 0)
+                for token, (times, above) in hashes.items():
+                    entry = found.setdefault((where, token), [0, 0, above])
                     entry[0] ^= _hash(str(page), str(times))
                     entry[1] += 1
             rows = [(where, token, *entry) for (where, token), entry in found.items()]
-            yield pd.DataFrame(rows, columns=["_of", "_token", "_vector", "_pages"])
+            yield pd.DataFrame(rows, columns=["_of", "_token", "_vector", "_pages", "_parent"])
 
     page = F.xxhash64("page_id", "url", "html")
     named = pages.where(host(F.col("url")) != "").select(
         page.alias("_page"), host(F.col("url")).alias("_host"), F.coalesce("html", F.lit("")).alias("_html")
     )
     tokens = (
-        named.mapInPandas(count, "_of string, _token long, _vector long, _pages long")
+        named.mapInPandas(count, "_of string, _token long, _vector long, _pages long, _parent long")
         .groupBy("_of", "_token")
-        .agg(F.bit_xor("_vector").alias("_vector"), F.sum("_pages").alias("_pages"))
+        .agg(F.bit_xor("_vector").alias("_vector"), F.sum("_pages").alias("_pages"), F.first("_parent").alias("_parent"))
         .where(F.col("_pages") >= MIN_PAGES)
     )
     tokens = scratch_table(tokens, "page-tokens")
     sizes = tokens.where("_token = 0").select(F.col("_of").alias("_host"), F.col("_pages").alias("_all"))
     frequent = tokens.join(sizes, (F.col("_of") == F.col("_host")) & (F.col("_pages") >= F.col("_all") * MIN_SHARE))
-    classes = frequent.groupBy("_of", "_vector").agg(F.collect_list("_token").alias("_tokens")).where(F.size("_tokens") >= MIN_TOKENS)
-    return scratch_table(classes.groupBy("_of").agg(F.flatten(F.collect_list("_tokens")).alias("_template")), "page-templates")
+    classes = frequent.groupBy("_of").agg(F.collect_list(F.struct("_token", "_parent", "_vector")).alias("_tokens"))
+
+    @F.pandas_udf("array<long>")
+    def nested(tokens: pd.Series, parents: pd.Series, vectors: pd.Series) -> pd.Series:
+        return pd.Series([nest(t.tolist(), p.tolist(), v.tolist()) for t, p, v in zip(tokens, parents, vectors)], dtype=object)
+
+    return scratch_table(classes.select("_of", nested("_tokens._token", "_tokens._parent", "_tokens._vector").alias("_template")), "page-templates")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

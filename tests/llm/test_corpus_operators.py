@@ -187,6 +187,23 @@ def test_article_text_stays_in_named_parts():
         assert html_text.main_text(f"<body>{around.format(text + rest)}</body>", set()) == "Work\nImpact\nShown"
 
 
+def test_template_text_inside_articles_is_left_out(spark):
+    # Invented pages of one host: all articles end with the same two lines, most have a box of three parts.
+    box = "<div><h3>Box</h3><ul><li>Join us</li></ul></div>"
+    page = "<html><body><article><h1>Title {0}</h1><p>Text {0}</p>{1}<section>Read on</section><section>Thanks</section></article></body></html>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, box if i else "")) for i in range(10)]
+    # Copies of one page have no slots.
+    rows += [(20 + i, f"http://b.example/{i}", "<html><body><article><p>Same</p></article></body></html>") for i in range(6)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Title {i}\nText {i}" if i < 20 else "Same" for i, *_ in rows}
+
+
+def test_template_classes_are_nested():
+    # Page 0 holds tags 1 and 2. The class of 11 to 14 has three tokens in tag 1's slot, one in tag 2's.
+    tokens, parents, vectors = [0, 1, 2, 11, 12, 13, 14, 21], [0, 0, 0, 1, 11, 1, 2, 1], [5, 5, 5, 6, 6, 6, 6, 7]
+    assert html_text.nest(tokens, parents, vectors) == [1, 2, 11, 12, 13]
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     # Invented texts; "grumblewort" stands for an insult.
     rng = random.Random(5)
