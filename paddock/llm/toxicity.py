@@ -1,8 +1,8 @@
 """Toxicity of documents, robust to disguised words.
 
 A disguised word ("1d!ot", "i.d.i.o.t", "idiooot") is read as the noisy form of a plain one.
-Each of its characters stands for itself, for the letters it is used for, or for nothing;
-Viterbi decoding finds the likeliest plain word in this lattice under a character model whose
+Each of its characters stands for itself, for the letters it is used for, for nothing or for
+the border of two words; Viterbi decoding finds the likeliest plain words in this lattice under a character model whose
 counts come from the whole corpus. The restored words are then scored by how surely each
 word, or its beginning, marks a labelled document as toxic.
 """
@@ -46,19 +46,21 @@ LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
 }
-SEPARATORS = ".-_*~'"
 # The costs, in natural log units, of reading a doubled letter as one, a longer run as two,
-# and a sign as a letter.
+# a sign as a letter, and a separator as the border of two words.
 SINGLE_COST = 3.0
 DOUBLE_COST = 1.0
 LEET_COST = 0.5
-# A word of at least three letters with a separator, digit or sign between letters, or a letter three times in a row.
-DISGUISED = re.compile(r"^(?=.*[^\W\d_])(?:.*[^\W\d_].*[\d@$!|+(€£._*~-].*[^\W\d_].*|[\d@$!|+(€£].*[^\W\d_]{2}.*|.*[^\W\d_]{2}.*[\d$@|+€£]|.*([^\W\d_])\1\1.*)$")
+BORDER_COST = 3.0
+LETTER = re.compile(r"[^\W\d_]")
+PAIR = re.compile(r"[^\W\d_]{2}")
+INNER_SIGN = re.compile(r"[\d@$!|+(€£._*~-]")
+FIRST_SIGN = re.compile(r"[\d@$!|+(€£]")
+LAST_SIGN = re.compile(r"[\d$@|+€£]")
+LETTER_TRIPLE = re.compile(r"([^\W\d_])\1\1")
 # At least three single letters or their stand-ins in a row, with a space or sign between them.
 SPACED = re.compile(r"(?<![\w@$!|+(€£])(?:[^\W_]|[@$!|+(€£])(?:[ .*_~-]{1,2}(?:[^\W_]|[@$!|+(€£])){2,}(?![\w@$|+€£])")
 TRIPLE = re.compile(r"(.)\1\1")
-# Longer strings without a space are addresses, keys or hashes, not words.
-LONGEST_DISGUISE = 40
 PUNCTUATION = ".,;:?\"'()[]{}<>#&%"
 EDGES = ".,;:!?\"'()[]{}<>«»„“”…-*_~#&%"
 
@@ -107,30 +109,48 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log(table / table.sum(axis=2, keepdims=True))
 
 
+def disguised(word: str) -> bool:
+    """Whether a word has a separator, digit or sign between letters, a digit or sign at one end
+    and a pair of letters, or a letter three times in a row. Takes time in proportion to the word."""
+    first = LETTER.search(word)
+    if not first:
+        return False
+    last = len(word) - LETTER.search(word[::-1]).start()
+    if INNER_SIGN.search(word, first.start(), last) or LETTER_TRIPLE.search(word):
+        return True
+    return bool(PAIR.search(word) and (FIRST_SIGN.match(word) or LAST_SIGN.match(word[-1])))
+
+
 def _lattice(word: str) -> list[list[tuple[str, float]]]:
-    """Per run of equal characters, the letters it may stand for and what each reading costs."""
-    steps = []
+    """Per run of equal characters, the letters it may stand for and what each reading costs.
+
+    Separators between two letters are one step: nothing, or a space for the border of two words.
+    """
+    steps, border = [], [("", 0.0), (" ", BORDER_COST)]
     for run in re.finditer(r"(.)\1*", word, re.S):
         char, length = run[1], len(run[0])
-        if char in SEPARATORS or char == " ":
-            continue
         letters = LEET.get(char, char if char.isalpha() else "")
+        if not letters:
+            if steps and steps[-1] is not border:
+                steps.append(border)
+            continue
         cost = LEET_COST if char in LEET else 0.0
         readings = [(letter, cost + (SINGLE_COST if length == 2 else 0.0)) for letter in letters]
         if length > 1:
             readings += [(letter * 2, cost + (0.0 if length == 2 else DOUBLE_COST)) for letter in letters]
-        if readings:
-            steps.append(readings)
-    return steps
+        steps.append(readings)
+    return steps[:-1] if steps and steps[-1] is border else steps
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind a disguised one, in lower case."""
-    code = {c: i for i, c in enumerate(LETTERS)}
-    paths = {(EDGE, EDGE): (0.0, "")}
+    """The likeliest plain words behind a disguised one or a run of them, in lower case, with
+    spaces between them."""
+    code = {c: i for i, c in enumerate(LETTERS)} | {" ": EDGE}
+    # Per last two codes: the score of the best path, and its readings as a chain of pairs.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(EDGE, EDGE): (0.0, None)}
     for readings in _lattice(word.lower()):
-        ahead: dict[tuple[int, int], tuple[float, str]] = {}
-        for (one, two), (score, text) in paths.items():
+        ahead: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (one, two), (score, chain) in paths.items():
             for letters, cost in readings:
                 a, b, total = one, two, score - cost
                 for letter in letters:
@@ -138,9 +158,14 @@ def restore(word: str, model: np.ndarray) -> str:
                     total += model[a, b, c]
                     a, b = b, c
                 if (a, b) not in ahead or total > ahead[a, b][0]:
-                    ahead[a, b] = (total, text + letters)
+                    ahead[a, b] = (total, (chain, letters))
         paths = ahead
-    return max((score + model[a, b, EDGE], text) for (a, b), (score, text) in paths.items())[1]
+    chain = max(((score + model[a, b, EDGE], chain) for (a, b), (score, chain) in paths.items()), key=lambda p: p[0])[1]
+    parts = []
+    while chain:
+        chain, letters = chain
+        parts.append(letters)
+    return "".join(reversed(parts))
 
 
 class Restorer:
@@ -148,27 +173,31 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self._model = model
-        self._known: dict[str, str] = {}
+        self._known: dict[str, tuple[str, ...]] = {}
 
-    def word(self, raw: str) -> str:
+    def word(self, raw: str) -> tuple[str, ...]:
         plain = self._known.get(raw)
         if plain is None:
-            plain = raw.strip(EDGES)
-            if not plain.isalpha() or TRIPLE.search(plain):
+            plain = (raw.strip(EDGES),)
+            if not plain[0].isalpha() or TRIPLE.search(plain[0]):
                 marked = raw.strip(PUNCTUATION)
-                if len(marked) <= LONGEST_DISGUISE and DISGUISED.match(marked):
-                    plain = restore(marked, self._model)
+                if disguised(marked):
+                    plain = self.decoded(marked)
             if len(self._known) > CACHED_WORDS:
                 self._known.clear()
             self._known[raw] = plain
         return plain
 
+    def decoded(self, marked: str) -> tuple[str, ...]:
+        """The words behind a disguise, and all of them as one, should a border be misread."""
+        words = restore(marked, self._model).split()
+        return (*words, "".join(words)) if len(words) > 1 else tuple(words)
+
     def words(self, text: str) -> set[str]:
         text = text.lower()
-        found = {self.word(w) for w in set(text.split())}
+        found = {plain for w in set(text.split()) for plain in self.word(w)}
         for match in SPACED.finditer(text):
-            if len(match[0]) <= 2 * LONGEST_DISGUISE:
-                found.add(restore(match[0], self._model))
+            found.update(self.decoded(match[0]))
         return found
 
 

@@ -209,11 +209,13 @@ def test_toxic_words_are_found_in_disguise(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.sample(WORDS, 8) + ["grumblewort"] * (i % 2))) for i in range(400)]
     rows += [(1001, "amber gr.umb.lewort delta"), (1002, "amber grumblew0rt"), (1003, "amber delta"), (1004, None), (1005, "")]
+    # Spaced letters with a second word before it, in a run of over 80 characters, and a letter repeated 60 times.
+    rows += [(1006, " ".join("ambergrumblewort")), (1007, " ".join("amberdeltagrovelagoonjettycedargrumblewort")), (1008, "gr" + "u" * 60 + "mblewort")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
     got = {r.doc_id: r.predicted for r in toxicity.score_documents(docs, labels).collect()}
     assert all(got[i] == i % 2 for i in range(400))
-    assert [got[i] for i in range(1001, 1006)] == [1, 1, 0, 0, 0]
+    assert [got[i] for i in range(1001, 1009)] == [1, 1, 0, 0, 0, 1, 1, 1]
     assert toxicity.drop_toxic(docs, labels).count() == 203
 
 
