@@ -210,10 +210,16 @@ def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> dict[str, floa
     """How surely each telling word or beginning marks a toxic document, from (_id, _text) and
     (_id, _toxic).
 
-    Up to ``TRAIN_ROWS`` rows of each label are used, the first by a hash of their id. Spark
-    counts the entries by label. Copies of a toxic text would make all of its words look toxic,
+    Up to ``TRAIN_ROWS`` rows of each label are used, the first by a hash of their id. A clean row
+    then counts for as many as its label's share in all of ``labels`` asks for. Spark counts the
+    entries by label. Copies of a toxic text would make all of its words look toxic,
     so an entry's evidence comes from the families of texts it occurs in.
     """
+    # The labelled rows that one row of the sample stands for, by label.
+    each = {r["_toxic"]: max(1.0, r["count"] / TRAIN_ROWS) for r in labels.where("_toxic IN (0, 1)").groupBy("_toxic").count().collect()}
+    weight = each.get(0, 1.0) / each.get(1, 1.0)
+    # Rates start from one row, and from a whole clean row of the sample where that weighs more.
+    prior = max(1.0, weight)
     order = F.xxhash64("_id")
     sample = (
         labels.where("_toxic = 1").orderBy(order).limit(TRAIN_ROWS)
@@ -236,17 +242,17 @@ def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> dict[str, floa
     sums = scratch_table(
         rows.mapInPandas(count, "feature string, toxic long, clean long")
         .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
+        .agg(F.sum("toxic").alias("toxic"), (F.sum("clean") * F.lit(weight)).alias("clean")),
         "toxicity-counts",
     )
     total = sums.where("feature = ''").first()
     if total is None or not total["toxic"]:
         return {}
-    base = total["toxic"] / (total["toxic"] + total["clean"] + 1)
+    base = total["toxic"] / (total["toxic"] + total["clean"] + prior)
     part, toxic, clean = F.col("feature").endswith("*"), F.col("toxic"), F.col("clean")
     strong = (
         sums.where("feature != '' AND toxic > 1")
-        .withColumn("rate", (toxic + base) / (toxic + clean + 1))
+        .withColumn("rate", (toxic + base * prior) / (toxic + clean + prior))
         # A beginning counts only when hardly any clean word shares it.
         .where((F.col("rate") >= max(MIN_RATE, base)) & (~part | (clean * 50 <= toxic)))
         .orderBy(F.desc("toxic"), "clean", "feature")

@@ -219,6 +219,20 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert toxicity.drop_toxic(docs, labels).count() == 203
 
 
+def test_sampled_labels_keep_their_shares(spark, monkeypatch):
+    # Invented texts, a tenth of them toxic; "murkyfen" is in 40% of the toxic and 8% of the clean ones.
+    monkeypatch.setattr(toxicity, "TRAIN_ROWS", 150)
+    rng = random.Random(6)
+    rows = []
+    for i in range(2000):
+        toxic = i % 10 == 0
+        words = rng.sample(WORDS, 8) + ["grumblewort"] * toxic + ["murkyfen"] * (rng.random() < (0.4 if toxic else 0.08))
+        rows.append((i, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "_id long, _text string, _toxic long")
+    rates = toxicity.fit(table.select("_id", "_text"), table.select("_id", "_toxic"), toxicity.character_model(table, "_text"))
+    assert "grumblewort" in rates and "murkyfen" not in rates
+
+
 def test_language_of_unseen_texts(spark):
     # Two invented languages with their own letters pairs.
     rng = random.Random(7)
