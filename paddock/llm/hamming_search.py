@@ -25,10 +25,11 @@ QUERY_STEP = 50
 
 
 def sign_code(vector: Column) -> Column:
-    """The signs of a vector's first 64 values as a 64-bit code; null for a null or empty vector."""
-    bits = F.transform(F.slice(vector, 1, BITS), lambda v, i: F.when(v > 0, F.expr("1L")).otherwise(F.expr("0L")))
+    """The signs of a vector's values as a 64-bit code; null for a null or empty vector, an error for over 64 values."""
+    bits = F.transform(vector, lambda v, i: F.when(v > 0, F.expr("1L")).otherwise(F.expr("0L")))
     code = F.aggregate(bits, F.lit(0).cast("long"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit))
-    return F.when(F.size(vector) > 0, code)
+    too_long = F.raise_error(F.lit(f"a vector has more than {BITS} values")).cast("long")
+    return F.when(F.size(vector) > BITS, too_long).when(F.size(vector) > 0, code)
 
 
 def segments(codes: int) -> list[tuple[int, int]]:

@@ -153,6 +153,13 @@ def test_nearest_codes(spark):
             assert [r.distance * 10000 + r.neighbor_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == q] == best
 
 
+def test_vectors_are_never_searched_by_a_part(spark):
+    code = lambda n: spark.range(1).select(hamming_search.sign_code(F.array_repeat(F.lit(1.0), n)).alias("code")).first().code
+    assert (code(3), code(64), code(0)) == (7, -1, None)
+    with pytest.raises(Exception, match="more than 64 values"):
+        code(65)
+
+
 def test_archives_store_payloads_once(spark, tmp_path):
     pages = [(1, "http://a.example/1", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (2, None, "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (3, "x y", None), (4, "http://b.example", "")]
     path = str(tmp_path / "warc")
