@@ -8,18 +8,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Characters of text held at once, besides a single text that is longer.
+# Text held at once, besides a single text that is longer.
 BATCH_BYTES = 8 << 20
 
 
-def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in order, cut so that each part has at most ``BATCH_BYTES`` of
+def text_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, cut so that each part has at most ``limit`` bytes of
     ``column`` or a single row. Texts are never cut."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         first = 0
         while first < batch.num_rows:
             before = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, before + BATCH_BYTES, side="right")))
+            last = max(first + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(first, last - first)
             first = last

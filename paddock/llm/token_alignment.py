@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ PART_BORDER = re.compile(r"(?<=\S)(?= )")
 SPACE_MARK = "▁"
 # Distinct pairs of linked ids broadcast at most, 25 bytes each; more are joined by a shuffle.
 MAX_BROADCAST_PAIRS = 4_000_000
+# Tokens and links take about 70 times the text they come from.
+BATCH_BYTES = 2 << 20
 # A pair of ids as one number: first id * PAIR_BASE + second id.
 PAIR_BASE = 1 << 32
 
@@ -46,6 +49,12 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@cache
+def id_texts(bits: int) -> list[str]:
+    """Every id of so many bits as text, followed by each of four marks."""
+    return [f"{i}{mark}" for i in range(1 << bits) for mark in ",|;\n"]
+
+
 class ByteTokens:
     """A byte-level tokenizer read from its JSON file; its ids follow the order of merges."""
 
@@ -60,6 +69,7 @@ class ByteTokens:
         for token, i in tokenizer.get_vocab().items():
             if i not in special:
                 self.bytes[i] = bytes(symbols[c] for c in token)
+        self.sizes = np.array([len(token) for token in self.bytes])
         ranks = {token: i for i, token in enumerate(self.bytes) if token}
         self._encoding = tiktoken.Encoding("bytes", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
 
@@ -69,7 +79,7 @@ class ByteTokens:
         solid = [i for i, part in enumerate(parts) if not part[-1].isspace()]
         ids: list[list[int]] = [[]] * len(parts)
         joined = np.array(self._encoding.encode_ordinary("".join([parts[i] for i in solid])), dtype=np.int64)
-        ends = np.cumsum(np.array([len(t) for t in self.bytes])[joined])
+        ends = np.cumsum(self.sizes[joined])
         cuts = np.searchsorted(ends, np.cumsum([len(parts[i].encode()) for i in solid]), side="right").tolist()
         joined = joined.tolist()
         for i, first, last in zip(solid, [0, *cuts], cuts):
@@ -95,6 +105,7 @@ class PieceTokens:
                 raise ValueError(f"{path} merges words: {piece}")
             is_byte = self._processor.is_byte(i)
             self.bytes.append(bytes([int(piece[3:5], 16)]) if is_byte else piece.replace(SPACE_MARK, " ").encode())
+        self.sizes = np.array([len(token) for token in self.bytes])
 
     def encode(self, parts: list[str]) -> list[list[int]]:
         """The ids of each part of a text; parts begin with the space that is added."""
@@ -126,7 +137,7 @@ class PartAlignment:
         )
         self.n_a, self.n_b = (np.array([len(x) for x in side], dtype=np.int64) * self.usable for side in ids)
         flat = [np.array([i for x, ok in zip(side, self.usable) if ok for i in x], dtype=np.int64) for side in ids]
-        sizes = [np.array([len(t) for t in side.bytes])[i] for side, i in zip((a, b), flat)]
+        sizes = [side.sizes[i] for side, i in zip((a, b), flat)]
         end = [np.cumsum(s) for s in sizes]
         start = [e - s for e, s in zip(end, sizes)]
         part = np.concatenate([np.repeat(np.arange(len(parts)), n) for n in (self.n_a, self.n_b)])
@@ -159,7 +170,7 @@ class PartAlignment:
         mark[:-1] = np.where(cell[1:] == cell[:-1], 0, np.where(side[order][:-1] == 0, 1, 2))
         mark[:-1][part[order][1:] != part[order][:-1]] = 3
         mark[-1:] = 3
-        names = [f"{i}{end}" for i in range(int(np.concatenate(ids).max(initial=0)) + 1) for end in ",|;\n"]
+        names = id_texts(int(np.concatenate(ids).max(initial=0)).bit_length())
         texts = "".join([names[i] for i in (np.concatenate(ids)[order] * 4 + mark).tolist()]).split("\n")[:-1]
         found = np.full(n_parts, "", dtype=object)
         found[np.unique(part)] = texts
@@ -175,7 +186,7 @@ OUTPUT = (
 def _aligned_rows(byte_path: str, piece_path: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = ByteTokens(byte_path), PieceTokens(piece_path)
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, limit=BATCH_BYTES):
             yield _align_batch(batch, a, b)
 
     return run
