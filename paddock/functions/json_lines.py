@@ -33,6 +33,11 @@ STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# The reader gives up on values nested deeper than this, as reading one takes a stack frame per level.
+READER_DEPTH = 1000
+# Without that limit it can still step over such values, which takes no stack.
+SKIPPING_OPTIONS = {**STRICT_JSON_OPTIONS, "maxNestingDepth": str(2**31 - 1)}
+
 # A top-level number must be a plain JSON number or one of the three named values.
 JSON_NUMBER = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
 
@@ -86,6 +91,27 @@ def is_valid_parse(parsed: Column, token: Column, text: Column) -> Column:
     return whole & plain_number & ~has_nested_odd_number(text)
 
 
+def is_deep(text: Column) -> Column:
+    """True when ``text`` may nest values deeper than the reader goes."""
+    brackets = F.length(text) - F.length(F.translate(text, "[{", ""))
+    return F.when(F.length(text) >= 2 * (READER_DEPTH - 1), brackets >= READER_DEPTH - 1).otherwise(F.lit(False))
+
+
+def is_valid_when_skipped(text: Column, token: Column) -> Column:
+    """Validity of an array or object of any depth, checked by stepping over it.
+
+    The text is put where an object expects one value, and again where an array does. Text that
+    closes its own value early and goes on fits at most one of the two places.
+    """
+
+    def fits(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit("[" + before), text, F.lit(after + ',{"token":"'), token, F.lit('"}]'))
+        read = F.from_json(wrapped, "array<struct<token:string>>", SKIPPING_OPTIONS)
+        return F.coalesce((F.size(read) == 2) & (read[1]["token"] == token), F.lit(False))
+
+    return fits('{"value":', "}") & fits('{"value":[', "]}") & ~has_nested_odd_number(text)
+
+
 def is_one_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one JSON value (see the module docstring).
 
@@ -93,7 +119,8 @@ def is_one_json_value(text: Column) -> Column:
     once and applies ``is_valid_parse`` to the result.
     """
     token = hash_token(text)
-    return is_valid_parse(parse_with_sentinel(text, token), token, text)
+    valid = is_valid_parse(parse_with_sentinel(text, token), token, text)
+    return valid | F.when(is_deep(text), is_valid_when_skipped(text, token)).otherwise(F.lit(False))
 
 
 def has_nested_odd_number(text: Column) -> Column:
@@ -122,3 +149,9 @@ def read_object(text: Column, value_type: T.DataType) -> Column:
     the wrong JSON type is null while the other fields are kept.
     """
     return F.from_json(text, value_type, STRICT_JSON_OPTIONS)
+
+
+def read_deep_object(text: Column, value_type: T.DataType) -> Column:
+    """Read an object that nests deeper than ``read_object`` goes into ``value_type``, which must
+    have no variant fields. A field that itself holds a deep value is null."""
+    return F.from_json(text, value_type, SKIPPING_OPTIONS)

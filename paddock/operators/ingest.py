@@ -15,15 +15,18 @@ from paddock.functions.csv_lines import csv_field_count, csv_fields
 from paddock.functions.json_lines import (
     KIND_OBJECT,
     hash_token,
+    is_deep,
     is_valid_parse,
+    is_valid_when_skipped,
     line_text,
     parse_with_sentinel,
+    read_deep_object,
     read_object,
     value_kind,
     value_of_type,
 )
 from paddock.operators.once import with_columns_once
-from paddock.schemas import COUNTRY_COLUMNS, FAN_EVENT_COLUMNS, FAN_EVENT_FIELDS, FAN_EVENT_VALUES_SCHEMA
+from paddock.schemas import COUNTRY_COLUMNS, FAN_EVENT_COLUMNS, FAN_EVENT_FIELDS, FAN_EVENT_SCHEMA, FAN_EVENT_VALUES_SCHEMA
 
 OUTCOME_BLANK = "blank"
 OUTCOME_INVALID = "invalid"
@@ -46,9 +49,9 @@ def classify_event_lines(lines: DataFrame) -> DataFrame:
     parsed = with_columns_once(
         with_text, _parsed=F.when(F.col("text") != "", parse_with_sentinel(F.col("text"), F.col("_token")))
     )
-    checked = parsed.withColumn(
-        "_valid", (F.col("text") != "") & is_valid_parse(F.col("_parsed"), F.col("_token"), F.col("text"))
-    ).drop("_parsed", "_token")
+    valid = is_valid_parse(F.col("_parsed"), F.col("_token"), F.col("text"))
+    deep = F.when(is_deep(F.col("text")), is_valid_when_skipped(F.col("text"), F.col("_token"))).otherwise(F.lit(False))
+    checked = parsed.withColumn("_valid", (F.col("text") != "") & (valid | deep)).drop("_parsed", "_token")
     kind = value_kind(F.col("text"))
     outcome = (
         F.when(F.col("text") == "", F.lit(OUTCOME_BLANK))
@@ -62,19 +65,23 @@ def classify_event_lines(lines: DataFrame) -> DataFrame:
 def with_records(classified: DataFrame) -> DataFrame:
     """Add ``record``, the eight typed event fields of each object line (null otherwise),
     read once per object."""
-    values = F.when(F.col("outcome") == OUTCOME_OBJECT, read_object(F.col("text"), FAN_EVENT_VALUES_SCHEMA))
+    is_object = F.col("outcome") == OUTCOME_OBJECT
+    values = F.when(is_object & ~is_deep(F.col("text")), read_object(F.col("text"), FAN_EVENT_VALUES_SCHEMA))
+    deep = F.when(is_object & is_deep(F.col("text")), read_deep_object(F.col("text"), FAN_EVENT_SCHEMA))
     typed = [
         (F.col("_values")[name] if dtype == T.StringType() else value_of_type(F.col("_values")[name], dtype)).alias(name)
         for name, dtype in FAN_EVENT_FIELDS
     ]
-    record = F.when(F.col("_values").isNotNull(), F.struct(*typed))
-    return with_columns_once(classified, _values=values).withColumn("record", record).drop("_values")
+    record = F.when(F.col("_values").isNotNull(), F.struct(*typed)).otherwise(F.col("_deep"))
+    return with_columns_once(classified, _values=values, _deep=deep).withColumn("record", record).drop("_values", "_deep")
 
 
 def valid_event_lines(classified: DataFrame) -> DataFrame:
-    """Lines holding exactly one JSON value, as (file_name, line_no, line=stripped text)."""
+    """Lines holding exactly one JSON value, as (file_name, line_no, line=stripped text).
+
+    Line breaks stand only between the tokens of a valid value; as spaces, they keep it on one line."""
     return classified.where(F.col("outcome").isin(OUTCOME_OBJECT, OUTCOME_NON_OBJECT)).select(
-        "file_name", "line_no", F.col("text").alias("line")
+        "file_name", "line_no", F.translate("text", "\r\n", "  ").alias("line")
     )
 
 

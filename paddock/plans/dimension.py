@@ -17,30 +17,7 @@ from paddock.operators.lookup import lookup_unique_keys
 from paddock.plans import sql as _sql
 from paddock.plans.inputs import parsed_country_rows
 from paddock.session import scratch_path
-
-VERSION_PREFIX = "version="
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Snapshot numbers whose write has committed, ascending."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            versions.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(versions)
-
+from paddock.sources.versions import VERSION_PREFIX, committed_versions
 
 def read_lookup_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current snapshot of the lookup table."""

@@ -28,6 +28,7 @@ from paddock.plans.inputs import country_lookup, enriched_events
 from paddock.schemas import COUNTRY_COLUMNS, COUNTRY_DISPLAY_NAMES, ENRICHED_EVENT_SCHEMA, FAN_EVENT_SCHEMA
 from paddock.session import scratch_path
 from paddock.sources import sinks, tables
+from paddock.sources.layers import Layers, Written
 from paddock.sources.text_files import read_text_lines
 
 STAGES = ("raw", "clean", "enrich")
@@ -37,6 +38,13 @@ DATASET_LAYERS = {
     "cleaned_events": "clean",
     "enriched_events": "enrich",
 }
+# Lines that cannot be landed or cleaned are set aside by the raw stage.
+QUARANTINE = "quarantine"
+
+
+def dataset_path(dataset: str) -> str:
+    """Where a dataset lies under the root of its layers."""
+    return f"{DATASET_LAYERS[dataset]}/{dataset}"
 
 
 @dataclass
@@ -54,92 +62,87 @@ def run_selected_stages(
     country_lines: DataFrame,
     out_root: str,
     stages: Iterable[str] = (),
+    layers: Layers | None = None,
 ) -> RunReport:
     """Run the selected stages (raw, clean, enrich; none means all) in one pass.
 
-    Event lines are parsed once into a staged table under ``out_root/_staged`` that every
-    selected layer then reads, so each line is parsed and counted once per run and a lost
-    executor never forces a re-parse of earlier layers. Each dataset is written to
-    ``out_root/<layer>/<dataset>``; unselected stages write nothing. Enrichment always
-    cleans first, whether or not the cleaned layer is selected.
+    Each input is parsed once into a working table that every selected layer reads. Readers of
+    ``out_root`` (see ``Layers``) see the run's datasets all at once when it has finished; a run that
+    stops before shows none of them. Unselected stages write nothing. Enrichment always cleans first,
+    whether or not the cleaned layer is selected. Rows are counted as they are written.
     """
     selected = set(stages) or set(STAGES)
     unknown = selected - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages: {sorted(unknown)}")
-    report = RunReport()
-    staged_path = os.path.join(out_root, "_staged", "event_lines")
-    # Only what the layers read is staged: the stripped text, the outcome, the JSON kind
-    # and the record, plus the original text of invalid lines (kept for quarantine).
-    ingest.with_records(ingest.classify_event_lines(fan_lines)).select(
-        "file_name",
-        "line_no",
-        F.when(F.col("outcome") == ingest.OUTCOME_INVALID, F.col("line")).alias("line"),
-        "text",
-        "outcome",
-        "kind",
-        "record",
-    ).write.mode("errorifexists").parquet(staged_path)
-    classified = spark.read.parquet(staged_path)
-
-    split = ingest.split_country_lines(country_lines)
+    layers = layers or Layers(spark, out_root)
+    try:
+        written, counters = _write_stages(layers, fan_lines, country_lines, selected)
+        report = RunReport(
+            rows={name: found.rows for name, found in written.items() if name in DATASET_LAYERS}, counters=counters
+        )
+        # The run's report lies next to its layers: rows per dataset and the counters.
+        for name, table in (
+            ("rows", layers.spark.createDataFrame(list(report.rows.items()), "dataset string, rows bigint")),
+            ("counters", layers.spark.createDataFrame([counters])),
+        ):
+            written[f"_report/{name}"] = layers.write(table.coalesce(1), f"_report/{name}")
+        layers.publish({dataset: found.files for dataset, found in written.items()})
+        report.paths = {dataset: found.folder for dataset, found in written.items()}
+        return report
+    finally:
+        layers.remove_unused()
+
+
+def _write_stages(
+    layers: Layers, fan_lines: DataFrame, country_lines: DataFrame, selected: set[str]
+) -> tuple[dict[str, Written], dict[str, int]]:
+    """The new files of each selected dataset, and the run's data-quality counters."""
+    # Only what the layers read is kept: the stripped text, the outcome, the JSON kind and the
+    # record, plus the original text of invalid lines for the quarantine.
+    events = layers.keep(
+        ingest.with_records(ingest.classify_event_lines(fan_lines)).select(
+            "file_name",
+            "line_no",
+            F.when(F.col("outcome") == ingest.OUTCOME_INVALID, F.col("line")).alias("line"),
+            "text",
+            "outcome",
+            "kind",
+            "record",
+        ),
+        "event-lines",
+    )
+    countries = layers.keep(ingest.split_country_lines(country_lines), "country-lines")
     outcome = F.col("outcome")
-    is_object = outcome == ingest.OUTCOME_OBJECT
-    dropped = is_object & device_is_excluded(F.col("record.DeviceType"))
-    # One aggregate over the staged lines gives every counter and every layer's size:
-    # cleaning keeps the objects the device filter does not drop, and enrichment keeps
-    # every cleaned event.
-    counts = classified.agg(
+    dropped = (outcome == ingest.OUTCOME_OBJECT) & device_is_excluded(F.col("record.DeviceType"))
+    counts = events.agg(
         F.count_if(outcome == ingest.OUTCOME_INVALID).alias("invalid_json"),
         F.count_if(outcome == ingest.OUTCOME_NON_OBJECT).alias("non_object"),
         F.count_if(dropped).alias("device_other"),
-        F.count_if(outcome.isin(ingest.OUTCOME_OBJECT, ingest.OUTCOME_NON_OBJECT)).alias("valid_lines"),
-        F.count_if(is_object & ~dropped).alias("kept_records"),
     ).first()
-    csv_counts = split.agg(
-        F.count_if(F.col("n_fields") != ingest.CSV_FIELD_COUNT).alias("bad_row_len"),
-        F.count_if(F.col("n_fields") == ingest.CSV_FIELD_COUNT).alias("country_rows"),
-    ).first()
-    report.counters = {
-        "invalid_json": int(counts["invalid_json"]),
-        "non_object": int(counts["non_object"]),
-        "device_other": int(counts["device_other"]),
-        "bad_row_len": int(csv_counts["bad_row_len"]),
-    }
-
-    def target(dataset: str) -> str:
-        path = os.path.join(out_root, DATASET_LAYERS[dataset], dataset)
-        report.paths[dataset] = path
-        return path
-
+    bad_rows = countries.where(F.col("n_fields") != ingest.CSV_FIELD_COUNT).count()
+    counters = {**counts.asDict(), "bad_row_len": bad_rows}
+    written: dict[str, Written] = {}
     if "raw" in selected:
-        # Lines that cannot be landed or cleaned are set aside beside the raw layer.
-        quarantine = os.path.join(out_root, "quarantine")
-        ingest.invalid_event_lines(classified).write.json(os.path.join(quarantine, "bad_json_lines"))
-        ingest.non_object_lines(classified).write.json(os.path.join(quarantine, "non_object_lines"))
-        ingest.bad_country_lines(split).write.json(os.path.join(quarantine, "bad_csv_rows"))
-        sinks.write_json_text(ingest.valid_event_lines(classified), "line", target("raw_events"))
-        report.rows["raw_events"] = int(counts["valid_lines"])
-        raw_countries = ingest.country_rows(split).select(
+        for name, lines in (
+            ("bad_json_lines", ingest.invalid_event_lines(events)),
+            ("non_object_lines", ingest.non_object_lines(events)),
+            ("bad_csv_rows", ingest.bad_country_lines(countries)),
+        ):
+            written[f"{QUARANTINE}/{name}"] = layers.write(lines, f"{QUARANTINE}/{name}")
+        written["raw_events"] = layers.write(ingest.valid_event_lines(events).select("line"), dataset_path("raw_events"))
+        raw_countries = ingest.country_rows(countries).select(
             *[F.col(c).alias(name) for c, name in zip(COUNTRY_COLUMNS, COUNTRY_DISPLAY_NAMES)]
         )
-        sinks.write_jsonl(raw_countries, target("raw_countries"))
-        report.rows["raw_countries"] = int(csv_counts["country_rows"])
+        written["raw_countries"] = layers.write(raw_countries, dataset_path("raw_countries"))
     if "clean" in selected or "enrich" in selected:
-        cleaned = clean_events(ingest.event_records(classified))
+        cleaned = clean_events(ingest.event_records(events))
         if "clean" in selected:
-            sinks.write_jsonl(cleaned, target("cleaned_events"))
-            report.rows["cleaned_events"] = int(counts["kept_records"])
+            written["cleaned_events"] = layers.write(cleaned, dataset_path("cleaned_events"))
         if "enrich" in selected:
-            lookup = country_lookup_from_lines(country_lines)
-            sinks.write_jsonl(enrich_with_location(cleaned, lookup), target("enriched_events"))
-            report.rows["enriched_events"] = int(counts["kept_records"])
-    # The run's report sits next to its layers: rows per dataset and the counters.
-    spark.createDataFrame(
-        [(name, rows) for name, rows in report.rows.items()], "dataset string, rows bigint"
-    ).coalesce(1).write.json(os.path.join(out_root, "_report", "rows"))
-    spark.createDataFrame([report.counters]).coalesce(1).write.json(os.path.join(out_root, "_report", "counters"))
-    return report
+            lookup = lookup_unique_keys(ingest.country_rows(countries))
+            written["enriched_events"] = layers.write(enrich_with_location(cleaned, lookup), dataset_path("enriched_events"))
+    return written, counters
 
 
 def country_lookup_from_lines(country_lines: DataFrame) -> DataFrame:

@@ -14,16 +14,16 @@ def records_to_json(df: DataFrame, column: str = "json") -> DataFrame:
     return df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), JSON_WRITE_OPTIONS).alias(column))
 
 
-def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as JSON Lines files under ``path``, nulls kept."""
     df.write.mode(mode).options(**JSON_WRITE_OPTIONS).json(path)
 
 
-def write_json_text(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
+def write_json_text(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write a column that already holds JSON texts, one per line, under ``path``."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
 
 
-def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_jsonl(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read JSON Lines written by this library back with a declared schema."""
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)

@@ -16,9 +16,10 @@ from paddock.operators.spread import scratch_table
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read text files as (file_name, line_no, file_time, line), 1-based line numbers.
 
-    ``file_name`` is the base name of the file and ``file_time`` its modification time.
+    Only a line feed ends a line. ``file_name`` is the base name of the file and ``file_time``
+    its modification time.
     """
-    raw = spark.read.text(paths).select(
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_time"),

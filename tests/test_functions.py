@@ -217,3 +217,24 @@ def test_null_profile_of_an_empty_table(spark, tmp_path):
     rows = audits.null_profile(spark, str(tmp_path)).collect()
     assert sorted(r.column_name for r in rows) == sorted(FAN_EVENT_SCHEMA.names)
     assert all(tuple(r)[1:] == (0, 0, 0, 0, 0) for r in rows)
+
+
+def test_values_nested_beyond_the_reader(spark):
+    from paddock.operators import ingest
+
+    def nest(depth, inner=""):
+        return "[" * depth + inner + "]" * depth
+
+    # Lines made up for the test: (line, whether it is one JSON value).
+    lines = [
+        (nest(999), True), (nest(1000), True), (nest(1100), True), (nest(100_000), True), (nest(1100)[:-1], False),
+        (nest(100_000) + "]", False), (nest(1500) + " x", False), (nest(1500, "1 2"), False),
+        (nest(1500) + "," + nest(2), False), (nest(1500) + ',"b":' + nest(2), False),
+        ('{"a":' + nest(1500) + '},{"b":1}', False), ("{'a':" + nest(1500) + "}", False), ('["' + "[" * 3000 + '"]', True),
+        ('{"FanID":"F1","p":' + '{"a":' * 50_000 + "1" + "}" * 50_000 + ',"PredictionClicked":true}', True),
+        ('{"FanID":"F1","MerchandisingClicked":' + nest(5000) + ',"PredictionClicked":true}', True),
+    ]
+    table = spark.createDataFrame([("f", i, t) for i, (t, _) in enumerate(lines)], "file_name string, line_no long, line string")
+    found = ingest.with_records(ingest.classify_event_lines(table)).orderBy("line_no").collect()
+    assert [r.outcome != ingest.OUTCOME_INVALID for r in found] == [valid for _, valid in lines]
+    assert all((r.record.FanID, r.record.PredictionClicked) == ("F1", True) for r in found[-2:])

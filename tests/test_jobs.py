@@ -36,6 +36,9 @@ def test_stage_selection(spark, small_dir, stages):
     assert report.counters["bad_row_len"] == counters.bad_row_len
     if "enrich" in selected:
         assert report.rows["enriched_events"] == enrichment.clean_fan_lines(spark, small_dir).count()
+    assert not [name for name in os.listdir(out) if name.startswith("_working")]
+    for dataset, rows in report.rows.items():
+        assert spark.read.text(report.paths[dataset]).count() == rows
     if "raw" in selected:
         written = spark.read.text(report.paths["raw_events"]).count()
         assert written == report.rows["raw_events"] == landing.land_raw_events(spark, small_dir).count()
@@ -129,7 +132,7 @@ def test_raw_stage_quarantines_and_reports(spark, small_dir):
     expected = {(r.file_name, r.line_no, r.line) for r in landing.quarantine_bad_json_lines(spark, small_dir).collect()}
     assert {(r.file_name, r.line_no, r.line) for r in bad.collect()} == expected
     assert spark.read.json(os.path.join(out, "quarantine", "bad_csv_rows")).count() == report.counters["bad_row_len"]
-    counters = spark.read.json(os.path.join(out, "_report", "counters")).first().asDict()
+    counters = spark.read.json(report.paths["_report/counters"]).first().asDict()
     assert counters == report.counters
 
 
