@@ -43,8 +43,8 @@ QUARANTINE = "quarantine"
 
 
 def dataset_path(dataset: str) -> str:
-    """Where a dataset lies under the root of its layers."""
-    return f"{DATASET_LAYERS[dataset]}/{dataset}"
+    """Where a dataset lies under the root of its layers, which is also its name for readers."""
+    return f"{DATASET_LAYERS[dataset]}/{dataset}" if dataset in DATASET_LAYERS else dataset
 
 
 @dataclass
@@ -87,7 +87,7 @@ def run_selected_stages(
             ("counters", layers.spark.createDataFrame([counters])),
         ):
             written[f"_report/{name}"] = layers.write(table.coalesce(1), f"_report/{name}")
-        layers.publish({dataset: found.files for dataset, found in written.items()})
+        layers.publish({dataset_path(dataset): found.files for dataset, found in written.items()})
         report.paths = {dataset: found.folder for dataset, found in written.items()}
         return report
     finally:

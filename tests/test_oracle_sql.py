@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from paddock.plans import audience, audits, dimension, enrichment, fans, jobs, landing
+from paddock.plans import audience, audits, dimension, enrichment, fans, jobs, landing, markets
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
 CASES = {
@@ -54,6 +54,9 @@ CASES = {
     "land_partitioned_enriched": (jobs.land_partitioned_enriched, jobs.LAND_PARTITIONED_ENRICHED_SQL),
     "upsert_country_lookup": (dimension.upsert_country_lookup, dimension.UPSERT_COUNTRY_LOOKUP_SQL),
     "device_other_by_country": (audits.device_other_by_country, audits.DEVICE_OTHER_BY_COUNTRY_SQL),
+    "peak_concurrent_viewers": (markets.peak_concurrent_viewers, markets.PEAK_CONCURRENT_VIEWERS_SQL),
+    "country_alias_suggestions": (markets.country_alias_suggestions, markets.COUNTRY_ALIAS_SUGGESTIONS_SQL),
+    "market_reach": (markets.market_reach, markets.MARKET_REACH_SQL),
     "session_length_distribution": (fans.session_length_distribution, fans.SESSION_LENGTH_DISTRIBUTION_SQL),
 }
 
