@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.functions.json_lines import is_deep, read_deep_object
 from paddock.functions.text import country_key, device_is_excluded, norm_race
 from paddock.functions.timestamps import leading_date
 from paddock.operators import ingest
@@ -264,22 +265,30 @@ def _variant_json(v: Column) -> Column:
 
 
 def open_schema_layers(classified: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Raw, cleaned and enriched layers that keep every key of each event object.
+    """Raw, cleaned and enriched layers that keep every key of each event object. The raw layer also
+    has the valid lines that hold other values.
 
     Objects are read as ordered ``map<string, variant>``; a repeated key keeps its first
     position and its last value, as do RaceID and LocationData when they are replaced, and
     a new key goes last. Returns three DataFrames with one column ``record`` (JSON text).
     """
     objects = classified.where(F.col("outcome") == ingest.OUTCOME_OBJECT)
-    parsed = with_columns_once(objects, m=F.from_json("text", "map<string,variant>")).select("m")
+    parsed = with_columns_once(
+        objects,
+        m=F.from_json("text", "map<string,variant>"),
+        deep=F.when(is_deep(F.col("text")), read_deep_object(F.col("text"), FAN_EVENT_SCHEMA)),
+    ).select("m", "deep", "text")
     entries = F.map_entries(F.col("m"))
     keys = F.array_distinct(F.map_keys(F.col("m")))
     with_fields = parsed.select(
-        F.col("m"),
+        "m",
+        "text",
+        F.col("deep").isNotNull().alias("is_deep"),
         keys.alias("keys"),
-        _variant_text(_last_value(entries, "RaceID")).alias("race_text"),
-        _variant_text(_last_value(entries, "DeviceType")).alias("device_text"),
-        _variant_text(_last_value(entries, "ViewerLocationCountry")).alias("country_text"),
+        *[
+            F.coalesce(_variant_text(_last_value(entries, key)), F.col("deep")[key]).alias(name)
+            for name, key in (("race_text", "RaceID"), ("device_text", "DeviceType"), ("country_text", "ViewerLocationCountry"))
+        ],
     )
 
     def to_record(extra: dict[str, Column]) -> Column:
@@ -297,9 +306,13 @@ def open_schema_layers(classified: DataFrame, lookup: DataFrame) -> tuple[DataFr
         def entry_json(k: Column) -> Column:
             return F.concat(_json_string(k), F.lit(":"), _variant_json(value_of(k)))
 
-        return F.concat(F.lit("{"), F.array_join(F.transform(all_keys, entry_json), ","), F.lit("}"))
+        record = F.concat(F.lit("{"), F.array_join(F.transform(all_keys, entry_json), ","), F.lit("}"))
+        # Objects too deep for variants keep their text. A key repeated at its end sets the value.
+        added = [F.concat(F.lit(","), _json_string(F.lit(k)), F.lit(":"), _variant_json(v)) for k, v in extra.items()]
+        body = F.translate(F.substring("text", F.lit(1), F.length("text") - 1), "\r\n", "  ")
+        return F.when(F.col("is_deep"), F.concat(body, *added, F.lit("}"))).otherwise(record)
 
-    raw = with_fields.select(to_record({}).alias("record"))
+    raw = ingest.valid_event_lines(classified).select(F.col("line").alias("record"))
     normalized_race = norm_race(F.col("race_text")).cast("variant")
     cleaned_fields = with_fields.where(~device_is_excluded(F.col("device_text"))).withColumn(
         "_race", F.when(F.col("race_text").isNull(), F.lit(None).cast("variant")).otherwise(normalized_race)
@@ -318,21 +331,64 @@ def open_schema_layers(classified: DataFrame, lookup: DataFrame) -> tuple[DataFr
     return raw, cleaned, enriched
 
 
-def enrich_open_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enriched records that keep every key of each event object, as JSON texts."""
-    classified = ingest.classify_event_lines(tables.fan_lines(spark, source_dir))
-    return open_schema_layers(classified, country_lookup(spark, source_dir))[2]
+OPEN_LAYERS = {"raw": "raw/open_events", "cleaned": "clean/open_events", "enriched": "enrich/open_events"}
 
 
-def write_open_schema_layers(spark: SparkSession, source_dir: str, out_root: str) -> dict[str, str]:
-    """Write the raw, cleaned and enriched open-schema layers under ``out_root``."""
-    classified = ingest.classify_event_lines(tables.fan_lines(spark, source_dir))
-    layers = open_schema_layers(classified, country_lookup(spark, source_dir))
-    paths = {}
-    for name, df in zip(("raw", "clean", "enrich"), layers):
-        paths[name] = os.path.join(out_root, name, "events")
-        sinks.write_json_text(df, "record", paths[name])
-    return paths
+def write_open_schema_layers(layers: Layers, fan_lines: DataFrame, lookup: DataFrame) -> None:
+    """Publish the raw, cleaned and enriched open-schema layers from one parse of ``fan_lines``."""
+    try:
+        classified = layers.keep(ingest.classify_event_lines(fan_lines).select("file_name", "line_no", "text", "outcome"), "lines")
+        known = layers.keep(lookup, "lookup")
+        records = zip(OPEN_LAYERS.values(), open_schema_layers(classified, known))
+        layers.publish({path: layers.write(df.select(F.col("record").alias("line")), path).files for path, df in records})
+    finally:
+        layers.remove_unused()
+
+
+def stored_open_schema_layers(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the event layers with every key that the records came with, and read them back."""
+    layers = Layers(spark, out_root or scratch_path(spark, "open-schema"))
+    write_open_schema_layers(layers, tables.fan_lines(spark, source_dir), country_lookup(spark, source_dir))
+    parts = [layers.lines(path, spark).select(F.lit(name).alias("layer"), F.col("line").alias("record")) for name, path in OPEN_LAYERS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def enrich_open_schema(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the open-schema layers; return the enriched records as JSON texts."""
+    return stored_open_schema_layers(spark, source_dir, out_root).where("layer = 'enriched'").select("record")
+
+
+def _stage_output(
+    spark: SparkSession, source_dir: str, stage: str, dataset: str, schema: T.StructType | str, out_root: str | None
+) -> DataFrame:
+    """Run one stage over the landed tables and read one of its datasets back."""
+    layers = Layers(spark, out_root or scratch_path(spark, stage))
+    run_selected_stages(
+        spark, tables.fan_lines(spark, source_dir), tables.country_lines(spark, source_dir), layers.root, [stage], layers
+    )
+    return layers.read(dataset_path(dataset), schema, session=spark)
+
+
+def land_cleaned_lines(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the cleaned layer from the raw event lines; return its records."""
+    return _stage_output(spark, source_dir, "clean", "cleaned_events", FAN_EVENT_SCHEMA, out_root)
+
+
+def land_enriched_lines(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the enriched layer from the raw event lines; return its records."""
+    return _stage_output(spark, source_dir, "enrich", "enriched_events", ENRICHED_EVENT_SCHEMA, out_root)
+
+
+def land_bad_lines(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run the raw stage; return the event lines it set aside as invalid JSON."""
+    schema = "file_name string, line_no bigint, line string"
+    return _stage_output(spark, source_dir, "raw", f"{QUARANTINE}/bad_json_lines", schema, out_root)
+
+
+def land_raw_countries(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run the raw stage; return the country rows it wrote, under their short column names."""
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in COUNTRY_DISPLAY_NAMES])
+    return _stage_output(spark, source_dir, "raw", "raw_countries", schema, out_root).toDF(*COUNTRY_COLUMNS)
 
 
 LANDED_LOG = "_landed_files"
@@ -422,17 +478,30 @@ def write_typed_layers(spark: SparkSession, events: DataFrame, country_lines: Da
     Returns the rows written per table and ``device_other``, the rows the device filter
     dropped: the input count (from file metadata) less the cleaned rows written.
     """
-    cleaned_path = os.path.join(out_root, "clean", "cleaned_events")
+    cleaned = write_cleaned_table(events, os.path.join(out_root, "clean", "cleaned_events"))
     enriched_path = os.path.join(out_root, "enrich", "enriched_events")
-    cleaned = clean_events(events)
-    cleaned.write.mode("errorifexists").parquet(cleaned_path)
-    written = spark.read.parquet(cleaned_path)
-    enrich_with_location(written, country_lookup_from_lines(country_lines)).write.mode("errorifexists").parquet(
-        enriched_path
-    )
-    cleaned_rows = written.count()
+    enrich_with_location(cleaned, country_lookup_from_lines(country_lines)).write.mode("errorifexists").parquet(enriched_path)
+    cleaned_rows = cleaned.count()
     return {
         "cleaned_events": cleaned_rows,
         "enriched_events": spark.read.parquet(enriched_path).count(),
         "device_other": events.count() - cleaned_rows,
     }
+
+
+def write_cleaned_table(events: DataFrame, path: str) -> DataFrame:
+    """The typed events after cleaning, written to ``path`` and read back."""
+    clean_events(events).write.mode("errorifexists").parquet(path)
+    return events.sparkSession.read.schema(FAN_EVENT_SCHEMA).parquet(path)
+
+
+def land_cleaned_events(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the cleaned typed events as a table and return it."""
+    return write_cleaned_table(tables.fan_events(spark, source_dir), out_root or scratch_path(spark, "cleaned-events"))
+
+
+def land_enriched_events(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the enriched typed events as a table and return it."""
+    path = out_root or scratch_path(spark, "enriched-events")
+    enriched_events(spark, source_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(ENRICHED_EVENT_SCHEMA).parquet(path)

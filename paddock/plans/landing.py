@@ -13,10 +13,13 @@ from paddock.operators import ingest
 from paddock.operators.clean import clean_events
 from paddock.operators.lookup import enrich_with_location
 from paddock.operators.running import running_aggregates
+from paddock.operators.spread import scratch_table
 from paddock.plans import sql as _sql
 from paddock.plans.inputs import classified_lines, country_lookup, parsed_country_rows
 from paddock.schemas import COUNTRY_COLUMNS, FAN_EVENT_COLUMNS
+from paddock.session import scratch_path
 from paddock.sources import tables
+from paddock.sources.layers import Layers
 
 KNOWN_EVENT_KEYS = FAN_EVENT_COLUMNS
 
@@ -26,9 +29,20 @@ def parse_fan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.event_records(classified_lines(spark, source_dir), keep_position=True)
 
 
-def land_raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw events layer: every line that holds exactly one JSON value, stripped."""
-    return ingest.valid_event_lines(classified_lines(spark, source_dir))
+def land_raw_events(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write every line that holds exactly one JSON value to the raw events layer, and the invalid
+    ones to the quarantine, both as JSON Lines; return the kept lines with their positions."""
+    layers = Layers(spark, out_root or scratch_path(spark, "raw-events"))
+    lines = classified_lines(spark, source_dir).where(F.col("outcome") != ingest.OUTCOME_BLANK)
+    kept = scratch_table(lines.select("file_name", "line_no", "line", "text", "outcome"), "classified-lines")
+    parsed = layers.spark.read.schema(kept.schema).parquet(*kept.inputFiles())
+    layers.publish(
+        {
+            "raw/raw_events": layers.write(ingest.valid_event_lines(parsed).select("line"), "raw/raw_events").files,
+            "quarantine/bad_json_lines": layers.write(ingest.invalid_event_lines(parsed), "quarantine/bad_json_lines").files,
+        }
+    )
+    return ingest.valid_event_lines(kept)
 
 
 def quarantine_bad_json_lines(spark: SparkSession, source_dir: str) -> DataFrame:

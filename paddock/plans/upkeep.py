@@ -20,7 +20,6 @@ from paddock.operators.broadcast import bounded_broadcast
 from paddock.operators.clean import clean_events
 from paddock.operators.lookup import enrich_with_location, location_entries, lookup_unique_keys
 from paddock.operators.once import with_columns_once
-from paddock.operators.spread import scratch_table
 from paddock.plans.inputs import cleaned_events, parsed_country_rows
 from paddock.plans.jobs import dataset_path, run_selected_stages
 from paddock.schemas import ENRICHED_EVENT_SCHEMA, FAN_EVENT_COLUMNS, LOCATION_SCHEMA
@@ -176,7 +175,9 @@ def refresh_locations(layers: Layers, lookup: DataFrame) -> DataFrame:
             *FAN_EVENT_COLUMNS, F.col("LocationData").alias("old_location"), "new_location", "_file"
         )
         # The list outlives the replaced files.
-        listed = scratch_table(hits, "changed-locations")
+        path = scratch_path(layers.caller, "changed-locations")
+        hits.write.parquet(path)
+        listed = layers.caller.read.schema(hits.schema).parquet(path)
         touched = sorted(r[0] for r in listed.select("_file").distinct().collect())
         if not changed.isEmpty():
             files = layers.files()[dataset]

@@ -47,10 +47,12 @@ def observing_session(spark: SparkSession) -> SparkSession:
 
 
 class Layers:
-    """The datasets under ``root``. An object removes only files that it wrote itself; files of
+    """The datasets under ``root``. Jobs on them run in a session of their own, ``spark``; what is handed
+    back to the caller should be read in the caller's. An object removes only files that it wrote itself; files of
     earlier runs that no version needs any more are left to the owner of the storage."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.caller = spark
         self.spark = observing_session(spark)
         self.root = root
         self._working = os.path.join(root, f"_working-{uuid.uuid4().hex[:12]}")
@@ -96,18 +98,24 @@ class Layers:
         table = os.path.join(self.root, VERSIONS, f"{VERSION_PREFIX}{versions[-1] + 1 if versions else 1}")
         self.spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(table)
 
-    def lines(self, dataset: str, files: list[str] | None = None) -> DataFrame:
-        """(line, file) of a published dataset's records, or of some of its files."""
-        files = self.files().get(dataset, []) if files is None else files
+    def lines(self, dataset: str, session: SparkSession | None = None) -> DataFrame:
+        """(line, file) of a published dataset's records, in this object's session by default."""
+        files, session = self.files().get(dataset, []), session or self.spark
         if not files:
-            return self.spark.createDataFrame([], "line string, file string")
-        text = self.spark.read.option("lineSep", "\n").text(files)
+            return session.createDataFrame([], "line string, file string")
+        text = session.read.option("lineSep", "\n").text(files)
         return text.select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"))
 
-    def read(self, dataset: str, schema: T.StructType, files: list[str] | None = None) -> DataFrame:
+    def read(
+        self,
+        dataset: str,
+        schema: T.StructType | str,
+        files: list[str] | None = None,
+        session: SparkSession | None = None,
+    ) -> DataFrame:
         """A published dataset's records, or those of some of its files, with a declared schema."""
-        files = self.files().get(dataset, []) if files is None else files
-        return read_jsonl(self.spark, files, schema) if files else self.spark.createDataFrame([], schema)
+        files, session = self.files().get(dataset, []) if files is None else files, session or self.spark
+        return read_jsonl(session, files, schema) if files else session.createDataFrame([], schema)
 
     def remove_unused(self) -> None:
         """Remove what this object wrote and the current version does not name: working tables,

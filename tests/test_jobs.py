@@ -171,3 +171,52 @@ def test_enriched_layer_writes_explicit_nulls(spark, small_dir):
     assert all(list(p)[-1] == "LocationData" and len(p) == 9 for p in parsed)
     misses = sum(1 for t in texts if '"LocationData":null' in t)
     assert misses == sum(1 for p in parsed if p["LocationData"] is None) > 0
+
+
+def test_landing_jobs_return_what_they_write(spark, small_dir):
+    rows = lambda df: Counter(json.dumps(r.asDict(recursive=True), sort_keys=True) for r in df.collect())
+    for job, expected in (
+        (jobs.land_cleaned_lines, enrichment.clean_fan_lines),
+        (jobs.land_enriched_lines, enrichment.enrich_fan_lines),
+        (jobs.land_bad_lines, landing.quarantine_bad_json_lines),
+        (jobs.land_raw_countries, landing.land_raw_countries),
+        (jobs.land_cleaned_events, enrichment.clean_fan_events),
+        (jobs.land_enriched_events, enrichment.enrich_fan_events),
+    ):
+        out = os.path.join(_new_dir(), "layers")
+        assert rows(job(spark, small_dir, out)) == rows(expected(spark, small_dir))
+        assert any(name.startswith("part-") for _, _, names in os.walk(out) for name in names)
+
+
+def test_open_schema_layers_are_independent(spark, small_dir):
+    layers = {}
+    for r in jobs.stored_open_schema_layers(spark, small_dir).collect():
+        layers.setdefault(r.layer, Counter())[json.dumps(json.loads(r.record, parse_constant=str))] += 1
+    expected = {"raw": Counter(), "cleaned": Counter()}
+    for r in tables.fan_lines(spark, small_dir).collect():
+        outcome, text, value = bf.classify(r.line)
+        if outcome in ("object", "non_object"):
+            value = json.loads(text, parse_constant=str)
+            expected["raw"][json.dumps(value)] += 1
+        if outcome == "object" and not bf.excluded(value.get("DeviceType") if isinstance(value.get("DeviceType"), str) else None):
+            race = value.get("RaceID")
+            value["RaceID"] = bf.norm_race(race if race is None or isinstance(race, str) else json.dumps(race))
+            expected["cleaned"][json.dumps(value)] += 1
+    assert layers["raw"] == expected["raw"]
+    # Nested keys are sorted when records are rewritten, so records are compared by sorted text.
+    ordered = lambda found: Counter({k: n for k, n in Counter(json.dumps(json.loads(t), sort_keys=True) for t in found.elements()).items()})
+    assert ordered(layers["cleaned"]) == ordered(expected["cleaned"])
+    assert sum(layers["enriched"].values()) == sum(layers["cleaned"].values())
+
+
+def test_deep_objects_keep_their_keys(spark):
+    deep = "[" * 1500 + "]" * 1500
+    # Lines made up for the test.
+    lines = ['{"p":' + deep + ',"RaceID":"Cup 07"}', '{"DeviceType":" Other ","p":' + deep + "}"]
+    table = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string")
+    lookup = spark.createDataFrame([("", "Nowhere", "", "", "", "")], "country_key string, Country string, Capital string, Continent string, main_official_language string, Currency string")
+    raw, cleaned, enriched = jobs.open_schema_layers(ingest.classify_event_lines(table), lookup)
+    assert [r.record for r in raw.collect()] == lines
+    assert [r.record for r in cleaned.collect()] == ['{"p":' + deep + ',"RaceID":"Cup 07","RaceID":"cup07"}']
+    (record,) = [r.record for r in enriched.collect()]
+    assert record.startswith('{"p":' + deep) and '"LocationData":{' in record and record.endswith('"}}')
