@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.broadcast import bounded_broadcast
 from paddock.operators.spread import scratch_table
+from paddock.session import ship_package
 from paddock.sources.tables import read_table
 
 # A class is valid with this many tokens, on this many pages and this share of its host's pages.
@@ -33,10 +34,11 @@ MIN_SHARE = 0.8
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
+UNCLOSED_TAG = re.compile(r"<(?=[a-z/])", re.I)
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 INVISIBLE = re.compile(r"display\s*:\s*none", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -100,6 +102,9 @@ def blocks(html: str) -> Iterator[tuple[str, str, tuple[int, ...], str, bool]]:
         text.clear()
         plain = False
 
+    # A tag that the page's end cuts off is no text. Without it, no search for a tag's end fails.
+    last = html.rfind(">") + 1
+    html = html[:last] + UNCLOSED_TAG.split(html[last:], maxsplit=1)[0]
     for token in TOKEN.finditer(html):
         if token.start() > position:
             part = html[position : token.start()]
@@ -272,6 +277,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             [main_text(h, set(t) if t is not None else set()) for h, t in zip(htmls, found)], dtype=object
         )
 
+    ship_package(pages.sparkSession)
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("_html"))
     joined = rows.join(bounded_broadcast(templates(pages)), host(F.col("url")) == F.col("_of"), "left")
     return joined.select("page_id", "url", extract("_html", "_template").alias("text")).select(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.spread import scratch_table
-from paddock.session import scratch_path
+from paddock.session import scratch_path, ship_package
 from paddock.sources.tables import read_table
 
 MIN_REVISIT_BYTES = 0
@@ -127,6 +127,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["page_id", "record_id", "record_type", "refers_to", "payload_digest", "payload_bytes"]).astype({"page_id": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    ship_package(spark)
     return files.select("content").mapInPandas(parse, RECORDS)
 
 

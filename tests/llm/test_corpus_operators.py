@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -194,6 +195,17 @@ def test_article_text_stays_in_named_parts():
         assert html_text.main_text(f"<body>{around.format(text + rest)}</body>", set()) == "Work\nImpact\nShown"
 
 
+def test_odd_tags_lose_no_text_and_no_time():
+    # Invented pages: quotes inside unquoted values, quoted tag ends, and a megabyte of unclosed tags.
+    page = "<article><p data-x=it's>One</p><p title='a > b' class=\"c'd\">Two</p><p x = 'y'>Three</p></article>"
+    assert html_text.main_text(page, set()) == "One\nTwo\nThree"
+    assert html_text.main_text("<article><p>1 < 2 = true</p></article><script>a > b; if (a<b", set()) == "1 < 2 = true"
+    start = time.process_time()
+    assert html_text.main_text("<article><p>Text</p></article>" + "<a x " * 200_000, set()) == "Text"
+    assert html_text.main_text("<article><p>Text</p></article>" + "<a x='y " * 100_000, set()) == "Text"
+    assert time.process_time() - start < 2
+
+
 def test_template_text_inside_articles_is_left_out(spark):
     # Invented pages of one host: all articles end with the same two lines, most have a box of three parts.
     box = "<div><h3>Box</h3><ul><li>Join us</li></ul></div>"
