@@ -105,5 +105,7 @@ def session_starts(
     marked = _running(ranged, group_cols, time_col, [], [time_col], exclusive=True).select(
         *ranged.columns, F.when(opens, F.col(time_col)).alias("_start")
     )
+    # The second pass reads these rows twice.
+    marked = scratch_table(marked, "session-marks")
     started = _running(marked, group_cols, time_col, [], ["_start"], exclusive=False)
     return started.select(*df.columns, F.col("run__start").alias("session_start"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.timestamps import date_before_time, standard_time
 from paddock.operators.running import running_aggregates
+from paddock.operators.spread import scratch_table
 from paddock.plans import sql as _sql
 from paddock.plans.inputs import cleaned_events, enriched_events
 
@@ -197,7 +198,7 @@ def nearest_rank_percentiles(
     The values are first reduced to a (group, value, count) histogram; running counts
     over it come from range-partitioned windows, so a hot group is split across tasks.
     """
-    histogram = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_count"))
+    histogram = scratch_table(values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_count")), "histogram")
     running = running_aggregates(histogram, [group], value, sums=["_count"])
     totals = histogram.groupBy(group).agg(F.sum("_count").alias("n")).withColumnRenamed(group, "_group")
     with_n = running.join(totals, running[group].eqNullSafe(totals["_group"])).drop("_group")

@@ -76,7 +76,7 @@ def descending_ranks(values: DataFrame, group: str, value: str) -> DataFrame:
 
 def fan_rank_in_race(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fan's dense rank, race size and percent rank within each race they watched."""
-    totals = _race_fan_totals(spark, source_dir)
+    totals = scratch_table(_race_fan_totals(spark, source_dir), "race-fan-totals")
     ranks = descending_ranks(totals, "RaceID", "seconds_watched").withColumnRenamed("RaceID", "_race")
     # Written first, so that Spark knows the size and can broadcast it.
     sizes = scratch_table(
