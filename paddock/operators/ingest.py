@@ -47,11 +47,12 @@ def classify_event_lines(lines: DataFrame) -> DataFrame:
     text = line_text(F.coalesce(F.col("line"), F.lit("")))
     with_text = lines.withColumn("text", text).withColumn("_token", hash_token(F.col("text")))
     parsed = with_columns_once(
-        with_text, _parsed=F.when(F.col("text") != "", parse_with_sentinel(F.col("text"), F.col("_token")))
+        with_text,
+        _parsed=F.when(F.col("text") != "", parse_with_sentinel(F.col("text"), F.col("_token"))),
+        _deep=F.when(is_deep(F.col("text")), is_valid_when_skipped(F.col("text"), F.col("_token"))).otherwise(F.lit(False)),
     )
-    valid = is_valid_parse(F.col("_parsed"), F.col("_token"), F.col("text"))
-    deep = F.when(is_deep(F.col("text")), is_valid_when_skipped(F.col("text"), F.col("_token"))).otherwise(F.lit(False))
-    checked = parsed.withColumn("_valid", (F.col("text") != "") & (valid | deep)).drop("_parsed", "_token")
+    valid = is_valid_parse(F.col("_parsed"), F.col("_token"), F.col("text")) | F.col("_deep")
+    checked = parsed.withColumn("_valid", (F.col("text") != "") & valid).drop("_parsed", "_token", "_deep")
     kind = value_kind(F.col("text"))
     outcome = (
         F.when(F.col("text") == "", F.lit(OUTCOME_BLANK))

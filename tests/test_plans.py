@@ -22,9 +22,10 @@ def test_line_jobs_stay_in_the_jvm(small_dir, spark):
     plan = _plan(enrichment.enrich_fan_lines(spark, small_dir))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
-    # One validity check and one typed read per line, however many filters follow.
-    assert plan.count("from_json(ArrayType") == 1
-    assert plan.count("from_json(StructField(FanID") == 1
+    # One validity check and one typed read per line, however many filters follow. Lines too deep
+    # for that read have their own.
+    assert plan.count("from_json(ArrayType(StringType") == 1
+    assert plan.count("from_json(StructField(FanID") == 2
 
 
 def test_leaderboard_limits_rows_before_the_shuffle(small_dir, spark):
