@@ -142,14 +142,14 @@ def fan_sessions(spark: SparkSession, source_dir: str, gap_seconds: int = SESSIO
     ).drop("_session")
 
 
-def _qualified_fan_races(spark: SparkSession, source_dir: str) -> DataFrame:
+def qualified_fan_races(spark: SparkSession, source_dir: str) -> DataFrame:
     events = _fan_events(spark, source_dir, race_filtered=True)
     return events.where(F.col("RaceID").isNotNull() & (F.col("RaceID") != ""))
 
 
 def first_race_per_fan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fan: earliest standard event time, the race seen then, and races watched."""
-    rows = _qualified_fan_races(spark, source_dir).where(is_standard_time("Timestamp"))
+    rows = qualified_fan_races(spark, source_dir).where(is_standard_time("Timestamp"))
     first = F.min(F.struct(F.col("Timestamp").alias("ts"), F.col("RaceID").alias("race")))
     return rows.groupBy("FanID").agg(
         first.getField("ts").alias("first_seen"),
@@ -185,7 +185,7 @@ def monthly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeat_fans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fans who watched at least two distinct races, with the race and event counts."""
     return (
-        _qualified_fan_races(spark, source_dir)
+        qualified_fan_races(spark, source_dir)
         .groupBy("FanID")
         .agg(F.count_distinct("RaceID").alias("races"), F.count(F.lit(1)).alias("events"))
         .where(F.col("races") >= 2)
@@ -248,7 +248,7 @@ def race_pair_overlap(fan_races: DataFrame) -> DataFrame:
 
 def race_audience_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shared fans and Jaccard similarity for every pair of races with a shared fan."""
-    fan_races = _qualified_fan_races(spark, source_dir).select("FanID", "RaceID").distinct()
+    fan_races = qualified_fan_races(spark, source_dir).select("FanID", "RaceID").distinct()
     pairs = race_pair_overlap(fan_races)
     sizes = fan_races.groupBy("RaceID").agg(F.count(F.lit(1)).alias("fans"))
     size_a = sizes.select(F.col("RaceID").alias("race_a"), F.col("fans").alias("fans_a"))
@@ -304,7 +304,7 @@ def race_fan_components(spark: SparkSession, source_dir: str) -> DataFrame:
     Two races share a component exactly when a path of shared fans links them. Linking
     each fan's races to the smallest of them keeps every such path.
     """
-    fan_races = _qualified_fan_races(spark, source_dir).select("FanID", "RaceID").distinct()
+    fan_races = qualified_fan_races(spark, source_dir).select("FanID", "RaceID").distinct()
     sizes = fan_races.groupBy("RaceID").agg(F.count(F.lit(1)).alias("fans"))
     first_race = F.min("RaceID").over(Window.partitionBy("FanID"))
     edges = fan_races.select(first_race.alias("src"), F.col("RaceID").alias("dst")).where("src != dst").distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from paddock.plans import audience, audits, dimension, enrichment, fans, jobs, landing, markets
+from paddock.plans import audience, audits, dimension, enrichment, fans, jobs, landing, markets, offers
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
 CASES = {
@@ -57,6 +57,10 @@ CASES = {
     "peak_concurrent_viewers": (markets.peak_concurrent_viewers, markets.PEAK_CONCURRENT_VIEWERS_SQL),
     "country_alias_suggestions": (markets.country_alias_suggestions, markets.COUNTRY_ALIAS_SUGGESTIONS_SQL),
     "market_reach": (markets.market_reach, markets.MARKET_REACH_SQL),
+    "recommend_races": (offers.recommend_races, offers.RECOMMEND_RACES_SQL),
+    "merch_click_attribution": (offers.merch_click_attribution, offers.MERCH_CLICK_ATTRIBUTION_SQL),
+    "sponsor_extract": (offers.sponsor_extract, offers.SPONSOR_EXTRACT_SQL),
+    "fill_missing_locations": (offers.fill_missing_locations, offers.FILL_MISSING_LOCATIONS_SQL),
     "session_length_distribution": (fans.session_length_distribution, fans.SESSION_LENGTH_DISTRIBUTION_SQL),
 }
 
