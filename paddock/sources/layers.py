@@ -14,15 +14,21 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.sources.sinks import read_jsonl, records_to_json, write_json_text
+from paddock.sources.sinks import read_jsonl, record_json, write_json_text
 from paddock.sources.versions import VERSION_PREFIX, committed_versions, file_system
 
 VERSIONS = "_versions"
 VERSION_SCHEMA = "dataset string, file string"
+SOURCE = "source"
+
+
+def source_key(file_name: Column) -> Column:
+    """The folder value of a source file: a hash, as names may hold characters that paths escape."""
+    return F.sha2(F.coalesce(file_name, F.lit("")), 256)
 
 
 @dataclass
@@ -58,16 +64,23 @@ class Layers:
         self._working = os.path.join(root, f"_working-{uuid.uuid4().hex[:12]}")
         self._written: dict[str, list[str]] = {}
 
-    def write(self, records: DataFrame, dataset: str) -> Written:
+    def write(self, records: DataFrame, dataset: str, by_source: bool = False) -> Written:
         """Write ``records`` to new files for ``dataset`` (a path such as ``raw/raw_events``): a
         single text column as it is, else one JSON object per row with explicit nulls.
 
+        With ``by_source``, records have a column ``file_name`` that is not written: each of its
+        values has stored files of its own (see ``source_key``).
+
         ``records`` should come from this object's session, which counts them as they are written."""
         folder = os.path.join(self.root, dataset, f"run={uuid.uuid4().hex[:12]}")
         self._written[folder] = []
-        lines = records if records.columns == ["line"] else records_to_json(records, "line")
+        fields = [c for c in records.columns if not (by_source and c == "file_name")]
+        line = F.col("line") if fields == ["line"] else record_json(fields)
+        lines = records.select(line.alias("line"), *([source_key(F.col("file_name")).alias(SOURCE)] if by_source else []))
         counted = Observation()
-        write_json_text(lines.observe(counted, F.count(F.lit(1)).alias("rows")), "line", folder)
+        write_json_text(
+            lines.observe(counted, F.count(F.lit(1)).alias("rows")), "line", folder, partition_by=[SOURCE] if by_source else []
+        )
         files = list(self.spark.read.text(folder).inputFiles())
         self._written[folder] = files
         return Written(folder, files, counted.get["rows"])
@@ -99,12 +112,14 @@ class Layers:
         self.spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(table)
 
     def lines(self, dataset: str, session: SparkSession | None = None) -> DataFrame:
-        """(line, file) of a published dataset's records, in this object's session by default."""
+        """A published dataset's records as (line, file, path, bytes), in this object's session by
+        default: the text, and the name, path and size of the stored file."""
         files, session = self.files().get(dataset, []), session or self.spark
         if not files:
-            return session.createDataFrame([], "line string, file string")
-        text = session.read.option("lineSep", "\n").text(files)
-        return text.select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"))
+            return session.createDataFrame([], "line string, file string, path string, bytes bigint")
+        text = session.read.option("lineSep", "\n").schema("value string").text(files)
+        stored = [F.col(f"_metadata.{field}").alias(name) for field, name in (("file_name", "file"), ("file_path", "path"), ("file_size", "bytes"))]
+        return text.select(F.col("value").alias("line"), *stored)
 
     def read(
         self,

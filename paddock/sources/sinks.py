@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
 
+def record_json(columns: Iterable[str]) -> Column:
+    """The JSON object text of a row's ``columns``, in this order, nulls written as null."""
+    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns]), JSON_WRITE_OPTIONS)
+
+
 def records_to_json(df: DataFrame, column: str = "json") -> DataFrame:
     """One JSON object text per row, keys in column order, nulls written as null."""
-    return df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), JSON_WRITE_OPTIONS).alias(column))
+    return df.select(record_json(df.columns).alias(column))
 
 
 def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -19,9 +26,11 @@ def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**JSON_WRITE_OPTIONS).json(path)
 
 
-def write_json_text(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
+def write_json_text(
+    df: DataFrame, column: str, path: str, mode: str = "errorifexists", partition_by: Iterable[str] = ()
+) -> None:
     """Write a column that already holds JSON texts, one per line, under ``path``."""
-    df.select(F.col(column).alias("value")).write.mode(mode).text(path)
+    df.select(F.col(column).alias("value"), *partition_by).write.mode(mode).partitionBy(*partition_by).text(path)
 
 
 def read_jsonl(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
