@@ -23,9 +23,9 @@ MAX_REPEATS = 2.0
 BLOCK_WORDS = 2048
 SLOTS_PER_SHARD = 4096
 SLOTS_PER_CHUNK = 1024
-# A prime above any block count: its multiples visit every index of a smaller range once.
-STRIDE = 1_000_000_000_039
 SEED = 17
+# Rounds of the block permutation; each moves about half of the indexes.
+ROUNDS = 24
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -64,10 +64,23 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def block_index(at: Column, blocks: Column) -> Column:
-    """The block that slot ``at`` of a pass takes: a permutation of 0 to ``blocks`` - 1 with the last in its place."""
-    stride = F.lit(STRIDE) % blocks
-    return F.pmod(at * stride + stride - 1, blocks)
+def block_index(at: Column, blocks: Column, source: Column | None = None) -> Column:
+    """The block that slot ``at`` of a pass takes: a pseudorandom permutation of 0 to ``blocks`` - 1 for each
+    ``source``, with the last in its place.
+
+    Each round pairs the indexes x and k - x for a random k and swaps a pair or not by a random bit, so
+    every round is a permutation of a range of any size.
+    """
+    source = F.lit(0) if source is None else source
+    others = F.greatest(blocks - 1, F.lit(1)).cast("long")
+
+    def swap_or_not(x: Column, number: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(F.lit(SEED), source, number), others) - x, others)
+        bit = F.pmod(F.xxhash64(F.lit(SEED + 1), source, number, F.greatest(x, partner)), F.lit(2))
+        return F.when(bit == 0, x).otherwise(partner)
+
+    mixed = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), at.cast("long"), swap_or_not)
+    return F.when(at == blocks - 1, at.cast("long")).otherwise(mixed)
 
 
 def _slots(targets: DataFrame) -> DataFrame:
@@ -99,7 +112,7 @@ def _slots(targets: DataFrame) -> DataFrame:
     return (
         numbered.withColumn("_pass", F.expr("_slot DIV _blocks"))
         .withColumn("_at", at)
-        .withColumn("_index", block_index(at, F.col("_blocks")))
+        .withColumn("_index", block_index(at, F.col("_blocks"), F.col("_source")))
         .withColumn("_left", F.least(F.col("_take") - F.col("_pass") * F.col("_size"), F.col("_size")) - F.col("_at") * BLOCK_WORDS)
         .select(
             "_source",
@@ -112,10 +125,11 @@ def _slots(targets: DataFrame) -> DataFrame:
 
 
 def _streams(rows: DataFrame, count: int) -> DataFrame:
-    """``rows`` (_row, _id, source, size) as streams: adds _source and _start, the words of the
-    same source before the row."""
+    """``rows`` (_row, _id, _text_hash, source, size) as streams: adds _source and _start, the words of the
+    same source before the row. The order rests on ids and texts alone, so it does not depend on how the
+    input is split; rows equal in both are interchangeable."""
     return running_sums(
-        rows.withColumn("_source", F.struct("source")), "_source", ["_id", "_row"], {"_start": F.col("size")}, bucket_count(count)
+        rows.withColumn("_source", F.struct("source")), "_source", ["_id", "_text_hash"], {"_start": F.col("size")}, bucket_count(count)
     )
 
 
@@ -155,6 +169,7 @@ def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         docs.select(
             F.monotonically_increasing_id().alias("_row"),
             F.col(id_col).alias("_id"),
+            F.xxhash64(text_col).alias("_text_hash"),
             F.col(source_col).alias("source"),
             word_count(F.col(text_col)).alias("size"),
         ),
@@ -174,12 +189,15 @@ def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
-def mix_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mixed corpus, with the columns of ``docs``.
+def mix_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", shard_col: str | None = None
+) -> DataFrame:
+    """The mixed corpus, with the columns of ``docs`` and, if ``shard_col`` names one, the output shard.
 
     A row comes once for each pass of its source over its blocks that takes words from it, at
     most twice. Its text is whole, or the words taken where a block's border cuts it. Rows
-    that the mix takes nothing from are left out, those without words among them.
+    that the mix takes nothing from are left out, those without words among them. A row goes to the
+    shard that drew the first of its blocks; ``shard_col`` must not be a column of ``docs``.
     """
     inner = scratch_table(
         docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")),
@@ -189,6 +207,7 @@ def mix_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
         inner.select(
             "_row",
             F.col("_doc")[id_col].alias("_id"),
+            F.xxhash64(F.col("_doc")[text_col]).alias("_text_hash"),
             F.col("_doc")[source_col].alias("source"),
             word_count(F.col("_doc")[text_col]).alias("size"),
         ),
@@ -198,17 +217,22 @@ def mix_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     spans = (
         _taken(_streams(rows, rows.count()), _slots(targets))
         .groupBy("_row", "_pass")
-        .agg(F.sort_array(F.collect_list(F.struct("_from", "_to"))).alias("_spans"), F.sum(F.col("_to") - F.col("_from")).alias("_words"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("_from", "_to"))).alias("_spans"),
+            F.sum(F.col("_to") - F.col("_from")).alias("_words"),
+            F.min_by("_shard", "_from").alias("_shard"),
+        )
         .groupBy("_row")
-        .agg(F.collect_list(F.struct("_pass", "_spans", "_words")).alias("_passes"))
+        .agg(F.collect_list(F.struct("_pass", "_spans", "_words", "_shard")).alias("_passes"))
     )
     text = F.col("_doc")[text_col]
     words = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     parts = F.transform(F.col("_take._spans"), lambda s: F.array_join(F.slice(words, s["_from"].cast("int") + 1, (s["_to"] - s["_from"]).cast("int")), ""))
     taken = F.when(F.col("_take._words") == word_count(text), text).otherwise(F.array_join(parts, ""))
-    mixed = inner.join(spans, "_row").select("_doc", F.explode("_passes").alias("_take")).select("_doc", taken.alias("_text"))
+    mixed = inner.join(spans, "_row").select("_doc", F.explode("_passes").alias("_take")).select("_doc", taken.alias("_text"), F.col("_take._shard").alias("_shard"))
     return mixed.select(
-        *[(F.col("_text") if c == text_col else F.col("_doc")[c]).alias(c) for c in docs.columns]
+        *[(F.col("_text") if c == text_col else F.col("_doc")[c]).alias(c) for c in docs.columns],
+        *([F.col("_shard").alias(shard_col)] if shard_col else []),
     )
 
 

@@ -95,6 +95,24 @@ def test_mix_visits_every_block(spark):
     assert {r.blocks: r.n for r in got} == {n: n for n in counts}
 
 
+def test_each_source_has_its_own_order_of_blocks(spark):
+    at, sources = spark.range(500), ["a", "b", None]
+    orders = [tuple(r[0] for r in at.select(mixture.block_index(F.col("id"), F.lit(500), F.struct(F.lit(s).cast("string")))).collect()) for s in sources]
+    assert len(set(orders)) == 3 and all(sorted(o) == list(range(500)) and o[-1] == 499 for o in orders)
+    assert all(len({b - a for a, b in zip(o, o[1:])}) > 100 for o in orders)
+
+
+def test_mix_does_not_depend_on_splits(spark, docs, monkeypatch):
+    # Small blocks, so that many of them and several shards are drawn.
+    monkeypatch.setattr(mixture, "BLOCK_WORDS", 16)
+    monkeypatch.setattr(mixture, "SLOTS_PER_SHARD", 50)
+    splits = [docs.coalesce(1), docs.repartition(7, "text"), docs.union(docs.limit(0)).orderBy(F.desc("doc_id"))]
+    reports = [Counter(mixture.mix_report(d).collect()) for d in splits]
+    assert reports[0] == reports[1] == reports[2]
+    mixes = [Counter(mixture.mix_texts(d, shard_col="part").collect()) for d in splits[:2]]
+    assert mixes[0] == mixes[1] and len({r.part for r in mixes[0]}) > 3
+
+
 def test_mix_meets_its_targets(docs, nothing):
     rows = mixture.mix_report(docs).collect()
     source = {i: s for i, _, s, *_ in _rows()}
