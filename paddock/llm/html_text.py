@@ -30,6 +30,10 @@ from paddock.sources.tables import read_table
 MIN_TOKENS = 3
 MIN_PAGES = 5
 MIN_SHARE = 0.8
+# An article is a copy of others on its host if it shares a block of this many words, or if the
+# template leaves less than this share of its text.
+SHARED_WORDS = 15
+SLOT_SHARE = 0.25
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -162,11 +166,20 @@ def holders(found: list[tuple[str, str, tuple[int, ...], str, bool]]) -> set[int
     return {c for c, size in sizes.items() if c < 0 and size * 2 > sizes[NEVER]}
 
 
+def is_copy(texts: list[tuple[str, bool]]) -> bool:
+    """Whether an article, (text, in a slot) per block, shares its text with other articles of its host
+    rather than boxes and closing lines."""
+    free = sum(len(text) for text, in_slot in texts if in_slot)
+    return free < SLOT_SHARE * sum(len(text) for text, _ in texts) or any(
+        len(text.split()) >= SHARED_WORDS for text, in_slot in texts if not in_slot
+    )
+
+
 def main_text(html: str, template: set[int]) -> str:
     """The page's article: the blocks in its slots, joined by line breaks.
 
-    Where the template leaves no slot in an article, as on a host with copies of one page, the
-    article itself is the text.
+    On a host with copies or near copies of one article, what they share looks like a template. Such
+    an article is taken whole, with any box that the template has inside it.
     """
     found = list(blocks(html))
     around = holders(found)
@@ -174,7 +187,8 @@ def main_text(html: str, template: set[int]) -> str:
     for region in (ARTICLE, MAIN):
         texts = [(b[1], free) for b, free in inside if b[3] == region]
         if texts:
-            return "\n".join([text for text, free in texts if free] or [text for text, _ in texts])
+            whole = is_copy(texts)
+            return "\n".join(text for text, free in texts if free or whole)
     return "\n".join(b[1] for b, free in inside if free and not b[4])
 
 

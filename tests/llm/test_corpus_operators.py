@@ -235,6 +235,19 @@ def test_template_text_inside_articles_is_left_out(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Title {i}\nText {i}" if i < 20 else "Same" for i, *_ in rows}
 
 
+def test_near_copies_on_a_host_keep_their_text(spark):
+    # Invented pages: one article whose copies differ in a line, and one whose copies differ in a paragraph.
+    body = "<h2>Results</h2><p>{}</p>".format(" ".join(WORDS * 2))
+    pages = [f"<article><p>Updated {i}</p>{body}</article>" for i in range(6)]
+    pages += [f"<article><p>{' '.join(WORDS * 3)} {i}</p>{body}</article>" for i in range(6)]
+    rows = [(i, f"http://{'ab'[i // 6]}.example/{i}", f"<html><body>{page}</body></html>") for i, page in enumerate(pages)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    shared = "\nResults\n" + " ".join(WORDS * 2)
+    assert {r.page_id: r.text for r in got} == {
+        i: (f"Updated {i}" if i < 6 else f"{' '.join(WORDS * 3)} {i - 6}") + shared for i in range(12)
+    }
+
+
 def test_template_classes_are_nested():
     # Page 0 holds tags 1 and 2. The class of 11 to 14 has three tokens in tag 1's slot, one in tag 2's.
     tokens, parents, vectors = [0, 1, 2, 11, 12, 13, 14, 21], [0, 0, 0, 1, 11, 1, 2, 1], [5, 5, 5, 6, 6, 6, 6, 7]
