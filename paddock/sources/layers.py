@@ -5,6 +5,9 @@ version table that names the files of every dataset. It counts from the moment S
 readers see all datasets of the previous version or all of the new one. A job that changes few
 records rewrites only the files that hold them; the other files stay in the next version.
 
+Records are stored compressed: their keys repeat on every line, so the text takes about a tenth of its
+size. Spark's readers, and ``zcat``, read the files as text.
+
 The driver handles file names, as Spark's own file listing does, and never records.
 """
 
@@ -79,7 +82,11 @@ class Layers:
         lines = records.select(line.alias("line"), *([source_key(F.col("file_name")).alias(SOURCE)] if by_source else []))
         counted = Observation()
         write_json_text(
-            lines.observe(counted, F.count(F.lit(1)).alias("rows")), "line", folder, partition_by=[SOURCE] if by_source else []
+            lines.observe(counted, F.count(F.lit(1)).alias("rows")),
+            "line",
+            folder,
+            partition_by=[SOURCE] if by_source else [],
+            compression="gzip",
         )
         files = list(self.spark.read.text(folder).inputFiles())
         self._written[folder] = files
@@ -89,7 +96,7 @@ class Layers:
         """``df`` written to a working table of this run, which ``remove_unused`` removes."""
         self._written[self._working] = []
         folder = os.path.join(self._working, f"{name}-{uuid.uuid4().hex[:12]}")
-        df.write.parquet(folder)
+        df.write.option("compression", "zstd").parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def files(self) -> dict[str, list[str]]:

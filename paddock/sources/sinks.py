@@ -27,10 +27,16 @@ def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def write_json_text(
-    df: DataFrame, column: str, path: str, mode: str = "errorifexists", partition_by: Iterable[str] = ()
+    df: DataFrame,
+    column: str,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: Iterable[str] = (),
+    compression: str = "none",
 ) -> None:
     """Write a column that already holds JSON texts, one per line, under ``path``."""
-    df.select(F.col(column).alias("value"), *partition_by).write.mode(mode).partitionBy(*partition_by).text(path)
+    texts = df.select(F.col(column).alias("value"), *partition_by)
+    texts.write.mode(mode).option("compression", compression).partitionBy(*partition_by).text(path)
 
 
 def read_jsonl(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paddock.operators import ingest
 from paddock.plans import dimension, enrichment, jobs, landing
 from paddock.sources import tables
+from paddock.sources.layers import Layers
 from tests import bruteforce as bf
 
 
@@ -220,3 +221,13 @@ def test_deep_objects_keep_their_keys(spark):
     assert [r.record for r in cleaned.collect()] == ['{"p":' + deep + ',"RaceID":"Cup 07","RaceID":"cup07"}']
     (record,) = [r.record for r in enriched.collect()]
     assert record.startswith('{"p":' + deep) and '"LocationData":{' in record and record.endswith('"}}')
+
+
+def test_layers_store_records_compressed(spark, small_dir):
+    layers = Layers(spark, _new_dir())
+    lines, countries = tables.fan_lines(spark, small_dir), tables.country_lines(spark, small_dir)
+    jobs.run_selected_stages(spark, lines, countries, layers.root, layers=layers)
+    for name in ("raw_events", "cleaned_events", "enriched_events"):
+        stored = layers.lines(jobs.dataset_path(name))
+        size = stored.select("path", "bytes").distinct().agg(F.sum("bytes")).first()[0]
+        assert 0 < size * 4 < stored.agg(F.sum(F.octet_length("line"))).first()[0]

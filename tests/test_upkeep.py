@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import gzip
 import os
 import tempfile
 from collections import Counter
@@ -28,7 +29,7 @@ def _stored_text(root):
     """Everything under the layers that could hold a record."""
     for folder, _, files in os.walk(root):
         for name in files:
-            with open(os.path.join(folder, name), "rb") as file:
+            with (gzip.open if name.endswith(".gz") else open)(os.path.join(folder, name), "rb") as file:
                 yield file.read()
 
 
