@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from paddock.functions.text import device_is_excluded, norm_race
 from paddock.functions.timestamps import is_standard_time, standard_time
 from paddock.operators import ingest
+from paddock.operators.broadcast import bounded_broadcast
 from paddock.operators.clean import clean_events
 from paddock.operators.lookup import enrich_with_location
 from paddock.operators.running import running_aggregates
@@ -227,11 +228,14 @@ def watermark_drops_by_race(spark: SparkSession, source_dir: str, lateness_secon
         F.timestamp_diff("SECOND", epoch, standard_time(F.col("record.Timestamp"))).alias("_t"),
         F.timestamp_diff("SECOND", epoch, F.col("file_time").cast("timestamp_ntz")).alias("_arrival"),
     ).where(F.col("_t").isNotNull())
+    # Both steps below read these few columns, so the lines are parsed once.
+    timed = scratch_table(timed, "timed-records")
     per_arrival = timed.groupBy("_arrival").agg(F.max("_t").alias("_latest")).withColumn("_all", F.lit(""))
     marks = running_aggregates(per_arrival, ["_all"], "_arrival", maxes=["_latest"], exclusive=True).select(
         "_arrival", (F.col("run__latest") - lateness_seconds).alias("_watermark")
     )
-    judged = timed.join(marks, "_arrival")
+    # Written first, so that the few marks are broadcast and never the records.
+    judged = timed.join(bounded_broadcast(scratch_table(marks, "watermarks")), "_arrival")
     dropped = F.coalesce(F.col("_t") < F.col("_watermark"), F.lit(False))
     return (
         judged.groupBy("race")

@@ -219,3 +219,9 @@ def test_last_of_repeated_keys_counts(spark):
         (None, None, None, None),
         (None, None, True, None),
     ]
+
+
+def test_watermark_drops_parse_the_lines_once(spark, small_dir):
+    # The report reads the written times alone; no plan of it holds the lines, to parse or to broadcast.
+    read = landing.watermark_drops_by_race(spark, small_dir).inputFiles()
+    assert read and not [path for path in read if "fan_lines" in path]
