@@ -3,6 +3,8 @@ without fan identifiers, and locations for events that came without one."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from paddock.schemas import FAN_EVENT_COLUMNS
 from paddock.session import scratch_path
 
 SUGGESTIONS = 3
+# Distinct sets of watched races whose scores one task adds up.
+TASTES_PER_TASK = 4_000
 LIKENESS_SCALE = 1_000_000
 CREDIT_SECONDS = 86_400
 SMALLEST_GROUP = 10
@@ -50,9 +54,11 @@ def suggest_races(fan_races: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     sets = scratch_table(
         fan_races.groupBy("FanID").agg(watched.alias("races")).withColumn("taste", F.sha2(F.to_json("races"), 256)), "tastes"
     )
+    # A small row per set of races grows into a score for almost every race, so the sets are dealt to
+    # tasks by their number, not by their size. All scores of a set stay in its task.
+    tastes = scratch_table(sets.groupBy("taste").agg(F.first("races").alias("races")), "distinct-tastes")
     scores = (
-        sets.groupBy("taste")
-        .agg(F.first("races").alias("races"))
+        tastes.repartition(max(1, math.ceil(tastes.count() / TASTES_PER_TASK)), "taste")
         .select("taste", "races", F.explode("races").alias("race"))
         .join(bounded_broadcast(likeness), "race")
         .where(~F.array_contains("races", F.col("other")))

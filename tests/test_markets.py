@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from paddock.plans import offers
 from paddock.plans.markets import nearest_names, peak_viewers
 
 
@@ -45,3 +46,12 @@ def test_nearest_names_equal_all_distances(spark):
     found = {r.name: (r.distance, r.known_name) for r in nearest_names(*tables).collect()}
     assert found == {n: min((_distance(n, k), k) for k in known) for n in names}
     assert {(r.known_name, r.distance) for r in nearest_names(tables[0], tables[1].limit(0)).collect()} == {(None, None)}
+
+
+def test_suggestions_do_not_depend_on_how_sets_are_dealt(spark, monkeypatch):
+    rng = random.Random(5)
+    watched = {(f"f{fan}", f"r{rng.randrange(9)}") for fan in range(60) for _ in range(rng.randrange(1, 6))}
+    table = spark.createDataFrame(sorted(watched), "FanID string, RaceID string")
+    whole = sorted(map(tuple, offers.suggest_races(table).collect()))
+    monkeypatch.setattr(offers, "TASTES_PER_TASK", 5)
+    assert whole and sorted(map(tuple, offers.suggest_races(table).collect())) == whole
