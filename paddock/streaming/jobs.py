@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -60,6 +60,12 @@ def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id:012d}")
 
 
+def _write_counts(spark: SparkSession, counted: Observation, schema: str, out_dir: str, batch_id: int) -> None:
+    """Write what was counted while a micro-batch was written, as one row under ``out_dir/_counters``."""
+    row = spark.createDataFrame([counted.get], schema).coalesce(1)
+    row.write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "_counters"), batch_id))
+
+
 def land_raw_stream(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -71,16 +77,13 @@ def land_raw_stream(
     classified = ingest.classify_event_lines(lines)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            ingest.valid_event_lines(batch).write.mode("overwrite").parquet(
-                _batch_path(os.path.join(out_dir, "lines"), batch_id)
-            )
-            batch.agg(F.count_if(F.col("outcome") == ingest.OUTCOME_INVALID).alias("invalid_json")).write.mode(
-                "overwrite"
-            ).parquet(_batch_path(os.path.join(out_dir, "_counters"), batch_id))
-        finally:
-            batch.unpersist()
+        # Counted while the lines are written, so no task holds its lines in memory for a second pass.
+        counted = Observation()
+        invalid = F.count_if(F.col("outcome") == ingest.OUTCOME_INVALID).alias("invalid_json")
+        ingest.valid_event_lines(batch.observe(counted, invalid)).write.mode("overwrite").parquet(
+            _batch_path(os.path.join(out_dir, "lines"), batch_id)
+        )
+        _write_counts(batch.sparkSession, counted, "invalid_json bigint", out_dir, batch_id)
 
     writer = classified.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
@@ -117,16 +120,16 @@ def enrich_stream(
     classified = ingest.with_records(ingest.classify_event_lines(lines))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            lookup = fixed_lookup if fixed_lookup is not None else static_lookup(spark, country_dir)
-            cleaned = clean_events(ingest.event_records(batch))
-            cleaned.write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "cleaned"), batch_id))
-            enriched = enrich_with_location(cleaned, lookup)
-            enriched.write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "enriched"), batch_id))
-            counters(batch).write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "_counters"), batch_id))
-        finally:
-            batch.unpersist()
+        lookup = fixed_lookup if fixed_lookup is not None else static_lookup(spark, country_dir)
+        # One parse writes the cleaned events and counts the lines; the cleaned events are then read back.
+        counted = Observation()
+        cleaned = clean_events(ingest.event_records(batch.observe(counted, *line_counters())))
+        cleaned_path = _batch_path(os.path.join(out_dir, "cleaned"), batch_id)
+        cleaned.write.mode("overwrite").parquet(cleaned_path)
+        written = spark.read.schema(cleaned.schema).parquet(cleaned_path)
+        enriched = enrich_with_location(written, lookup)
+        enriched.write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "enriched"), batch_id))
+        _write_counts(batch.sparkSession, counted, ", ".join(f"{name} bigint" for name in LINE_COUNTERS), out_dir, batch_id)
 
     writer = classified.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
@@ -137,18 +140,25 @@ def read_layer(spark: SparkSession, out_dir: str, layer: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, layer)).drop("batch_id")
 
 
+LINE_COUNTERS = ["lines", "blank_lines", "invalid_json", "non_object", "device_other"]
+
+
+def line_counters() -> list[Column]:
+    """The aggregates named in ``LINE_COUNTERS``, over classified lines with records."""
+    outcome = F.col("outcome")
+    counts = [
+        F.count(F.lit(1)),
+        F.count_if(outcome == ingest.OUTCOME_BLANK),
+        F.count_if(outcome == ingest.OUTCOME_INVALID),
+        F.count_if(outcome == ingest.OUTCOME_NON_OBJECT),
+        F.count_if((outcome == ingest.OUTCOME_OBJECT) & device_is_excluded(F.col("record.DeviceType"))),
+    ]
+    return [count.alias(name) for name, count in zip(LINE_COUNTERS, counts)]
+
+
 def counters(classified: DataFrame) -> DataFrame:
     """One row of line counters over classified lines."""
-    outcome = F.col("outcome")
-    return classified.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(outcome == ingest.OUTCOME_BLANK).alias("blank_lines"),
-        F.count_if(outcome == ingest.OUTCOME_INVALID).alias("invalid_json"),
-        F.count_if(outcome == ingest.OUTCOME_NON_OBJECT).alias("non_object"),
-        F.count_if((outcome == ingest.OUTCOME_OBJECT) & device_is_excluded(F.col("record.DeviceType"))).alias(
-            "device_other"
-        ),
-    )
+    return classified.agg(*line_counters())
 
 
 def quality_counter_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
