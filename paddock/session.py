@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SPLIT_CONF = "spark.sql.files.maxPartitionBytes"
+# A task reads at most so many bytes of compressed columns. Event rows take some twenty times that in memory.
+SPLIT_BYTES = 16 << 20
 
 
 def local_session(cores: int = 8, app_name: str = "paddock") -> SparkSession:
@@ -31,6 +34,20 @@ def local_session(cores: int = 8, app_name: str = "paddock") -> SparkSession:
     return spark
 
 
+def scan_session(spark: SparkSession) -> SparkSession:
+    """A new session with the settings of ``spark`` whose tasks each read a small part of a table.
+
+    With Spark's own limit, a task's input grows with the table up to 128 MB, and what it aggregates, sorts
+    or shuffles in memory grows to gigabytes. A lower limit set by the caller stays."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    session.conf.set(SPLIT_CONF, str(min(limit, SPLIT_BYTES)))
+    return session
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     configured = spark.conf.get(CHECKPOINT_CONF, None)

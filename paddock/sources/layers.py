@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.session import scan_session
 from paddock.sources.sinks import read_jsonl, record_json, write_json_text
 from paddock.sources.versions import VERSION_PREFIX, committed_versions, file_system
 
@@ -43,26 +44,15 @@ class Written:
     rows: int
 
 
-def observing_session(spark: SparkSession) -> SparkSession:
-    """A session with the settings of ``spark`` for writes that count their rows.
-
-    A session that has observed a query can no longer be sent to tasks, which some ML evaluators do
-    with theirs; so the caller's own session never observes."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
-
-
 class Layers:
-    """The datasets under ``root``. Jobs on them run in a session of their own, ``spark``; what is handed
-    back to the caller should be read in the caller's. An object removes only files that it wrote itself; files of
+    """The datasets under ``root``. Jobs on them run in a session of their own, ``spark``, as a session that
+    has observed a query can no longer be sent to tasks, which some ML evaluators do with theirs. What is
+    handed back to the caller should be read in the caller's. An object removes only files that it wrote itself; files of
     earlier runs that no version needs any more are left to the owner of the storage."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.caller = spark
-        self.spark = observing_session(spark)
+        self.spark = scan_session(spark)
         self.root = root
         self._working = os.path.join(root, f"_working-{uuid.uuid4().hex[:12]}")
         self._written: dict[str, list[str]] = {}

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.session import scan_session
+
 FAN_EVENTS = "fan_events"
 FAN_LINES = "fan_lines"
 COUNTRY_LINES = "country_lines"
@@ -17,13 +19,13 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def fan_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed fan event table."""
-    return read_table(spark, source_dir, FAN_EVENTS)
+    """The typed fan event table, read in tasks of bounded size."""
+    return read_table(scan_session(spark), source_dir, FAN_EVENTS)
 
 
 def fan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw event lines: (file_name, line_no, file_time, line)."""
-    return read_table(spark, source_dir, FAN_LINES)
+    """Raw event lines: (file_name, line_no, file_time, line), read in tasks of bounded size."""
+    return read_table(scan_session(spark), source_dir, FAN_LINES)
 
 
 def country_lines(spark: SparkSession, source_dir: str) -> DataFrame:
