@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -233,7 +233,7 @@ def land_partitioned_enriched(spark: SparkSession, source_dir: str, path: str |
     return read_partitioned_enriched(spark, path)
 
 
-def _last_value(entries: Column, key: str) -> Column:
+def _last_value(entries: Column, key: str | Column) -> Column:
     """Value of the last entry named ``key`` (JSON objects may repeat a key)."""
     return F.try_element_at(F.filter(entries, lambda e: e["key"] == key), F.lit(-1))["value"]
 
@@ -256,21 +256,22 @@ def _json_string(text: Column) -> Column:
 def _variant_json(v: Column) -> Column:
     """JSON text of a variant value; NaN and infinite numbers are written unquoted, as
     they arrived, and a missing value as null."""
-    kind = F.schema_of_variant(v)
     number = F.try_variant_get(v, "$", "double")
-    special = F.when(kind.isin("DOUBLE", "FLOAT") & F.isnan(number), F.lit("NaN")).when(
-        kind.isin("DOUBLE", "FLOAT") & (number == float("inf")), F.lit("Infinity")
-    ).when(kind.isin("DOUBLE", "FLOAT") & (number == float("-inf")), F.lit("-Infinity"))
-    return F.coalesce(special, F.to_json(v), F.lit("null"))
+    special = (
+        F.when(F.isnan(number), F.lit("NaN"))
+        .when(number == float("inf"), F.lit("Infinity"))
+        .when(number == float("-inf"), F.lit("-Infinity"))
+    )
+    return F.coalesce(F.when(F.schema_of_variant(v).isin("DOUBLE", "FLOAT"), special), F.to_json(v), F.lit("null"))
 
 
-def open_schema_layers(classified: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Raw, cleaned and enriched layers that keep every key of each event object. The raw layer also
-    has the valid lines that hold other values.
+def open_records(classified: DataFrame) -> DataFrame:
+    """The cleaned objects with every key they came with, as JSON texts.
 
-    Objects are read as ordered ``map<string, variant>``; a repeated key keeps its first
-    position and its last value, as do RaceID and LocationData when they are replaced, and
-    a new key goes last. Returns three DataFrames with one column ``record`` (JSON text).
+    Objects are read as ordered ``map<string, variant>``; a repeated key keeps its first position and
+    its last value, RaceID keeps its position when it is replaced, and a missing one goes last. Returns
+    ``record``, ``country_text`` and, for objects that already have LocationData, ``pairs``, the texts
+    of their keys and values, and ``location_at``, its position among them.
     """
     objects = classified.where(F.col("outcome") == ingest.OUTCOME_OBJECT)
     parsed = with_columns_once(
@@ -278,57 +279,66 @@ def open_schema_layers(classified: DataFrame, lookup: DataFrame) -> tuple[DataFr
         m=F.from_json("text", "map<string,variant>"),
         deep=F.when(is_deep(F.col("text")), read_deep_object(F.col("text"), FAN_EVENT_SCHEMA)),
     ).select("m", "deep", "text")
-    entries = F.map_entries(F.col("m"))
-    keys = F.array_distinct(F.map_keys(F.col("m")))
-    with_fields = parsed.select(
-        "m",
-        "text",
-        F.col("deep").isNotNull().alias("is_deep"),
-        keys.alias("keys"),
-        *[
-            F.coalesce(_variant_text(_last_value(entries, key)), F.col("deep")[key]).alias(name)
-            for name, key in (("race_text", "RaceID"), ("device_text", "DeviceType"), ("country_text", "ViewerLocationCountry"))
-        ],
+    keys, entries = F.array_distinct(F.map_keys("m")), F.map_entries("m")
+    last = F.transform(keys, lambda k: F.struct(k.alias("key"), _last_value(entries, k).alias("value")))
+    unique = with_columns_once(parsed, entries=F.when(F.size(keys) == F.size("m"), entries).otherwise(last))
+    fields = {"race_text": "RaceID", "device_text": "DeviceType", "country_text": "ViewerLocationCountry"}
+    valued = with_columns_once(unique, **{f"_{name}": _last_value(F.col("entries"), key) for name, key in fields.items()})
+    named = with_columns_once(
+        valued, **{name: F.coalesce(_variant_text(F.col(f"_{name}")), F.col("deep")[key]) for name, key in fields.items()}
+    )
+    kept = with_columns_once(
+        named.where(~device_is_excluded(F.col("device_text"))),
+        race=F.coalesce(_json_string(norm_race(F.col("race_text"))), F.lit("null")),
+    )
+    race_pair = F.concat(F.lit('"RaceID":'), F.col("race"))
+    pairs = F.transform(
+        "entries",
+        lambda e: F.when(e["key"] == "RaceID", race_pair).otherwise(F.concat(_json_string(e["key"]), F.lit(":"), _variant_json(e["value"]))),
+    )
+    new_pair = F.when(F.exists("entries", lambda e: e["key"] == "RaceID"), F.array().cast("array<string>")).otherwise(F.array(race_pair))
+    written = with_columns_once(kept, pairs=F.when(F.col("deep").isNull(), F.concat(pairs, new_pair)))
+    # Objects too deep for variants keep their text. A key repeated at its end sets the value.
+    body = F.translate(F.substring("text", F.lit(1), F.length("text") - 1), "\r\n", "  ")
+    record = F.when(F.col("deep").isNotNull(), F.concat(body, F.lit(","), race_pair, F.lit("}"))).otherwise(_object_text(F.col("pairs")))
+    location_at = F.array_position(F.transform("entries", lambda e: e["key"]), "LocationData")
+    return written.select(
+        record.alias("record"),
+        "country_text",
+        F.when(location_at > 0, F.col("pairs")).alias("pairs"),
+        location_at.cast("int").alias("location_at"),
     )
 
-    def to_record(extra: dict[str, Column]) -> Column:
-        all_keys = F.col("keys")
-        for k in extra:
-            all_keys = F.when(F.array_contains(all_keys, k), all_keys).otherwise(F.array_append(all_keys, F.lit(k)))
-        m_entries = F.map_entries(F.col("m"))
 
-        def value_of(k: Column) -> Column:
-            expr = F.try_element_at(F.filter(m_entries, lambda e: e["key"] == k), F.lit(-1))["value"]
-            for name, value in extra.items():
-                expr = F.when(k == name, value).otherwise(expr)
-            return expr
+def _object_text(pairs: Column) -> Column:
+    """The JSON object of ``pairs``, texts of a key and its value each."""
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
-        def entry_json(k: Column) -> Column:
-            return F.concat(_json_string(k), F.lit(":"), _variant_json(value_of(k)))
 
-        record = F.concat(F.lit("{"), F.array_join(F.transform(all_keys, entry_json), ","), F.lit("}"))
-        # Objects too deep for variants keep their text. A key repeated at its end sets the value.
-        added = [F.concat(F.lit(","), _json_string(F.lit(k)), F.lit(":"), _variant_json(v)) for k, v in extra.items()]
-        body = F.translate(F.substring("text", F.lit(1), F.length("text") - 1), "\r\n", "  ")
-        return F.when(F.col("is_deep"), F.concat(body, *added, F.lit("}"))).otherwise(record)
+def with_open_location(records: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``record`` of the ``open_records`` with LocationData set: in its place if the object has it, else last."""
+    places = location_entries(lookup).select(
+        F.col("country_key").alias("_lookup_key"), _variant_json(F.to_variant_object(F.col("LocationData"))).alias("_location")
+    )
+    joined = records.join(bounded_broadcast(places), country_key(F.col("country_text")) == F.col("_lookup_key"), "left")
+    location = F.concat(F.lit('"LocationData":'), F.coalesce("_location", F.lit("null")))
+    replaced = _object_text(F.transform("pairs", lambda pair, i: F.when(i + 1 == F.col("location_at"), location).otherwise(pair)))
+    appended = F.concat(F.substring("record", F.lit(1), F.length("record") - 1), F.lit(","), location, F.lit("}"))
+    return joined.select(F.when(F.col("pairs").isNotNull(), replaced).otherwise(appended).alias("record"))
+
 
+def open_schema_layers(
+    classified: DataFrame, lookup: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda records: records
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Raw, cleaned and enriched layers that keep every key of each event object. The raw layer also
+    has the valid lines that hold other values.
+
+    Reading objects with all their keys is costly: ``keep`` may store the records that the cleaned and
+    the enriched layer share. Returns three DataFrames with one column ``record`` (JSON text).
+    """
     raw = ingest.valid_event_lines(classified).select(F.col("line").alias("record"))
-    normalized_race = norm_race(F.col("race_text")).cast("variant")
-    cleaned_fields = with_fields.where(~device_is_excluded(F.col("device_text"))).withColumn(
-        "_race", F.when(F.col("race_text").isNull(), F.lit(None).cast("variant")).otherwise(normalized_race)
-    )
-    cleaned = cleaned_fields.select(to_record({"RaceID": F.col("_race")}).alias("record"))
-    entries_lookup = location_entries(lookup).withColumnRenamed("country_key", "_lookup_key")
-    keyed = cleaned_fields.withColumn("_event_key", country_key(F.col("country_text")))
-    joined = keyed.join(
-        bounded_broadcast(entries_lookup), keyed["_event_key"] == entries_lookup["_lookup_key"], "left"
-    )
-    enriched = joined.select(
-        to_record(
-            {"RaceID": F.col("_race"), "LocationData": F.to_variant_object(F.col("LocationData"))}
-        ).alias("record")
-    )
-    return raw, cleaned, enriched
+    records = keep(open_records(classified))
+    return raw, records.select("record"), with_open_location(records, lookup)
 
 
 OPEN_LAYERS = {"raw": "raw/open_events", "cleaned": "clean/open_events", "enriched": "enrich/open_events"}
@@ -339,7 +349,7 @@ def write_open_schema_layers(layers: Layers, fan_lines: DataFrame, lookup: DataF
     try:
         classified = layers.keep(ingest.classify_event_lines(fan_lines).select("file_name", "line_no", "text", "outcome"), "lines")
         known = layers.keep(lookup, "lookup")
-        records = zip(OPEN_LAYERS.values(), open_schema_layers(classified, known))
+        records = zip(OPEN_LAYERS.values(), open_schema_layers(classified, known, lambda records: layers.keep(records, "open-records")))
         layers.publish({path: layers.write(df.select(F.col("record").alias("line")), path).files for path, df in records})
     finally:
         layers.remove_unused()

@@ -223,6 +223,23 @@ def test_deep_objects_keep_their_keys(spark):
     assert record.startswith('{"p":' + deep) and '"LocationData":{' in record and record.endswith('"}}')
 
 
+def test_open_layers_share_one_reading_of_the_objects(spark):
+    # Lines made up for the test.
+    lines = ['{"a":1,"LocationData":7,"RaceID":"Cup 7","a":2}', '{"a":NaN,"ViewerLocationCountry":" nowhere"}']
+    table = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string")
+    lookup = spark.createDataFrame([("nowhere", "Nowhere", "", "", "", "")], "country_key string, Country string, Capital string, Continent string, main_official_language string, Currency string")
+    kept = []
+    _, cleaned, enriched = jobs.open_schema_layers(ingest.classify_event_lines(table), lookup, lambda records: kept.append(records) or records)
+    assert len(kept) == 1
+    assert [r.record for r in cleaned.collect()] == [
+        '{"a":2,"LocationData":7,"RaceID":"cup7"}',
+        '{"a":NaN,"ViewerLocationCountry":" nowhere","RaceID":null}',
+    ]
+    first, second = [r.record for r in enriched.collect()]
+    assert first == '{"a":2,"LocationData":null,"RaceID":"cup7"}'
+    assert second.startswith('{"a":NaN,"ViewerLocationCountry":" nowhere","RaceID":null,"LocationData":{') and '"Country":"Nowhere"' in second
+
+
 def test_layers_store_records_compressed(spark, small_dir):
     layers = Layers(spark, _new_dir())
     lines, countries = tables.fan_lines(spark, small_dir), tables.country_lines(spark, small_dir)
