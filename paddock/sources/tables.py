@@ -18,14 +18,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
+def _read_in_parts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Table ``name`` read in small parts. The result follows the settings of ``spark``, to whose empty
+    read the rows are added; Spark leaves that read out of the plan."""
+    return read_table(spark, source_dir, name).where("false").union(read_table(scan_session(spark), source_dir, name))
+
+
 def fan_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed fan event table, read in tasks of bounded size."""
-    return read_table(scan_session(spark), source_dir, FAN_EVENTS)
+    return _read_in_parts(spark, source_dir, FAN_EVENTS)
 
 
 def fan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw event lines: (file_name, line_no, file_time, line), read in tasks of bounded size."""
-    return read_table(scan_session(spark), source_dir, FAN_LINES)
+    return _read_in_parts(spark, source_dir, FAN_LINES)
 
 
 def country_lines(spark: SparkSession, source_dir: str) -> DataFrame:
